@@ -13,21 +13,21 @@ def json_object(text: Column) -> Column:
     """The top-level members of a JSON object as a map of texts; null for anything else.
 
     A repeated key stays repeated, in the order sent. Spark stops reading after the first value and
-    would accept `{} junk`. So the text is read as the first item of a list whose second item is
-    the text's own digest, which it cannot forge: only exactly one object leaves that in place.
+    would accept `{} junk`. So the text is read as the middle of a list, between two seals that hold
+    its own digest. It cannot forge those, and only exactly one object leaves both in place.
     """
     seal = F.md5(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
     parsed = F.from_json(
-        wrapped,
+        F.concat(F.lit('{"items":['), F.concat_ws(",", marker, text, marker), F.lit("]}")),
         "items array<map<string,string>>, broken string",
         {**_STRICT, "columnNameOfCorruptRecord": "broken"},
     )
 
     def only_object(result: Column) -> Column:
-        items = result["items"]
-        intact = result["broken"].isNull() & (F.size(items) == 2)
-        return F.when(intact & (F.get(items, 1)["seal"] == seal), F.get(items, 0))
+        first, middle, last = (F.get(result["items"], place) for place in range(3))
+        complete = result["broken"].isNull() & (F.size(result["items"]) == 3)
+        return F.when(complete & (first["seal"] == seal) & (last["seal"] == seal), middle)
 
     # Passing the result through a lambda parses the text once, however often it is used.
     return F.transform(F.array(parsed), only_object)[0]

@@ -60,14 +60,14 @@ def holdout_range(
 def _with_draw(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add `_draw`, uniform in [0, 1), which neither row order nor partitioning nor retries change.
 
-    It is a hash of the keys. Rows that share their keys are numbered first, so that each gets a
-    draw of its own and many repeats cannot tilt the shares.
+    It is a hash of the keys and of `repeat_no`, which numbers the rows that share their keys. So
+    each row has a draw of its own, and many repeats cannot tilt the shares.
     """
     hashed = df.withColumn("_content", F.xxhash64("*"))
-    numbered = number_rows(hashed, keys, ["_content"], "_repeat")
+    numbered = number_rows(hashed, keys, ["_content"], "repeat_no")
     steps = 2**32
-    draw = F.pmod(F.xxhash64(F.lit(seed), *keys, "_repeat"), F.lit(steps)) / steps
-    return numbered.withColumn("_draw", draw).drop("_content", "_repeat")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *keys, "repeat_no"), F.lit(steps)) / steps
+    return numbered.withColumn("_draw", draw).drop("_content")
 
 
 def random_split(
@@ -76,7 +76,7 @@ def random_split(
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add `split`, which is `test` for about `test_fraction` of the rows and else `train`."""
+    """Add `repeat_no` and `split`: `test` for about `test_fraction` of the rows, else `train`."""
     split = F.when(F.col("_draw") < test_fraction, "test").otherwise("train")
     return _with_draw(df, keys, seed).withColumn("split", split).drop("_draw")
 
@@ -84,7 +84,7 @@ def random_split(
 def random_folds(
     df: DataFrame, folds: int, keys: Sequence[str] = STATION_HOUR, seed: int = SEED
 ) -> DataFrame:
-    """Add `fold`, from 0, dividing the rows into `folds` parts of about equal size."""
+    """Add `repeat_no` and `fold`, from 0, dividing the rows into parts of about equal size."""
     fold = F.floor(F.col("_draw") * folds).cast("int")
     return _with_draw(df, keys, seed).withColumn("fold", fold).drop("_draw")
 

@@ -3,34 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.operators.features import features_from_flow, standard_layout
-from flowcast.operators.flows import COUNT_KEYS, flow_series, hourly_counts, hourly_net_flow, join_stations
-from flowcast.operators.frames import table_shapes, union_all
+from flowcast.operators.features import STANDARD_COLUMNS, features_from_flow, standard_layout
+from flowcast.operators.flows import COUNT_KEYS, flow_series, hourly_counts, join_stations
+from flowcast.operators.frames import project_columns, table_shapes, union_all
 from flowcast.operators.quality import assert_complete
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period, history_before, holdout_range
 from flowcast.operators.weather import clean_weather
 from flowcast.plans.layout import RunFolder
 from flowcast.sources.csv_files import read_dataset, write_dataset
-from flowcast.sources.outputs import write_report
+from flowcast.sources.outputs import read_report, write_report
 from flowcast.sources.tables import Inputs
 from flowcast.workspace import materialize
 
+SHAPES = "stage string, row_count bigint, column_count int"
 
-def prepare_datasets(inputs: Inputs, out_dir: str, holdout: Period = DEFAULT_HOLDOUT) -> None:
-    """Write the feature rows before and within `holdout` as two CSV folders, and a size report.
+
+def prepare_datasets(inputs: Inputs, out_dir: str, holdout: Period = DEFAULT_HOLDOUT) -> DataFrame:
+    """Write the feature rows before and within `holdout` as two CSV folders.
 
     The datasets have the measures that survive cleaning and an indicator for every event found.
     Lags are taken before the split, so the first holdout rows see the end of the history.
+    Returns the stored report of row and column counts.
     """
     folder = RunFolder.at(out_dir)
     weather = assert_complete(materialize(clean_weather(inputs.weather)))
-    flow = hourly_net_flow(inputs.trips, inputs.stations)
+    flow = flow_series(hourly_counts(inputs.trips, inputs.stations))
     features = features_from_flow(flow, weather, categories=None).drop("row_no")
     write_dataset(history_before(features, holdout.start), folder.history)
     write_dataset(holdout_range(features, holdout), folder.holdout)
     joined = join_stations(inputs.trips, inputs.stations)
     stages = {"joined_trips": joined, "weather": weather, "features": features}
     write_report(table_shapes(stages), folder.shapes)
+    return read_report(features.sparkSession, folder.shapes, SHAPES)
 
 
 def read_datasets(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -43,11 +47,12 @@ def read_datasets(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def preparation_stages(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> dict[str, DataFrame]:
-    """Every intermediate table of the preparation, by name, for inspection."""
+    """Every intermediate table of the preparation, by name, with standard features only."""
     counts = materialize(hourly_counts(inputs.trips, inputs.stations))
     flow = flow_series(counts)
     weather = clean_weather(inputs.weather)
-    features = features_from_flow(flow, weather).drop("row_no")
+    described = features_from_flow(flow, weather)
+    features = project_columns(described, [n for n in described.columns if n in STANDARD_COLUMNS])
     return {
         "trips": inputs.trips,
         "weather": inputs.weather,

@@ -15,6 +15,20 @@ from flowcast.schema import FEATURES, STATION_HOUR
 from flowcast.sources.tables import read_inputs, read_table
 from flowcast.workspace import materialize, output_folder
 
+__all__ = [
+    "build_features",
+    "prepare_datasets",
+    "history_preview",
+    "latest_station_lags",
+    "time_split_coverage",
+    "train_test_split",
+    "feature_vectors",
+    "feature_flow_correlation",
+    "approx_feature_quantiles",
+    "seasonal_baseline_forecast",
+    "baseline_leaderboard",
+]
+
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as the models see it: features spelled as in requests, plus `row_no`."""
@@ -61,7 +75,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = weather.join_weather(*_flow_and_report_keys(spark, data_dir))
     divided = splits.random_split(materialize(history_before(rows).select(*STATION_HOUR, "flow")))
     offset = divided.where("split = 'train'").agg(target_offset(F.col("flow"))).first()[0]
-    return divided.withColumns(
+    return divided.drop("repeat_no").withColumns(
         {"target_offset": F.lit(offset).cast("long"), "label": shift_target(F.col("flow"), offset)}
     )
 

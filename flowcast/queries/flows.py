@@ -8,6 +8,23 @@ from flowcast.schema import STATION_HOUR
 from flowcast.sources.tables import read_network, read_table
 from flowcast.workspace import output_folder
 
+__all__ = [
+    "trips_with_stations",
+    "trip_calendar",
+    "hourly_departures",
+    "hourly_arrivals",
+    "daily_station_departures",
+    "hourly_net_flow",
+    "net_flow_with_one_sided_hours",
+    "net_flow_by_arrival_time",
+    "flow_lags",
+    "flow_clock_lags",
+    "station_rebalancing_need",
+    "sorted_flow_export",
+    "approx_flow_quantiles",
+    "approx_monthly_distinct_counts",
+]
+
 
 def trips_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip between known stations, with typed times and the details of both stations."""

@@ -21,6 +21,25 @@ from flowcast.schema import FEATURES, STATION_HOUR
 from flowcast.sources.tables import read_inputs
 from flowcast.workspace import materialize, output_folder
 
+__all__ = [
+    "run_forecast",
+    "train_and_select",
+    "validate_holdout",
+    "fit_random_forest",
+    "fit_boosted_trees",
+    "select_among_custom_candidates",
+    "tune_boosted_trees",
+    "boosting_round_curve",
+    "rolling_backtest",
+    "retrain_on_degradation",
+    "score_holdout",
+    "holdout_error_breakdown",
+    "monitor_forecast_error",
+    "recursive_forecast",
+    "per_station_models",
+    "feature_importance",
+]
+
 BACKTEST_MONTHS = tuple(Period(date(2015, m, 1), date(2015, m + 1, 1)) for m in (6, 7, 8))
 
 

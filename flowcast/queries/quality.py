@@ -11,6 +11,8 @@ from flowcast.sources.outputs import store
 from flowcast.sources.tables import read_inputs, read_network, read_table
 from flowcast.workspace import materialize, output_folder
 
+__all__ = ["null_profile", "completeness_gate", "trip_loss_audit", "stage_shapes"]
+
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in every column of trips, stations and weather."""

@@ -17,6 +17,15 @@ from flowcast.sources.outputs import write_lines
 from flowcast.sources.tables import read_table
 from flowcast.workspace import materialize, output_folder
 
+__all__ = [
+    "validate_requests",
+    "parse_requests",
+    "score_records",
+    "export_scoring_records",
+    "request_feature_drift",
+    "scoring_path_parity",
+]
+
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, and the first feature at fault."""

@@ -13,6 +13,18 @@ from flowcast.sources.tables import read_table
 from flowcast.sources.weather_files import parse_weather_files
 from flowcast.workspace import materialize, output_folder
 
+__all__ = [
+    "read_weather_files",
+    "clean_weather",
+    "weather_gap_fill",
+    "weather_dropped_measures",
+    "weather_event_one_hot",
+    "zip_coverage",
+    "flow_weather_mismatches",
+    "flow_by_weather_event",
+    "flow_with_latest_weather",
+]
+
 
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files as one typed table, repeats kept."""
