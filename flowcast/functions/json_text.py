@@ -1,36 +1,50 @@
 """JSON text from callers that cannot be trusted, and the JSON sent back to them."""
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from flowcast.functions.columns import quoted
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
-def json_object(text: Column) -> Column:
-    """The top-level members of a JSON object as a map of texts; null for anything else.
+def json_members(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the text of each of `keys`; null unless `text` is exactly one JSON object.
+
+    Of a repeated key the last value counts, and an absent key is null.
 
-    A repeated key stays repeated, in the order sent. Spark stops reading after the first value and
-    would accept `{} junk`. So the text is read as the middle of a list, between two seals that hold
-    its own digest. It cannot forge those, and only exactly one object leaves both in place.
+    Spark stops reading after the first value and would accept `{} junk`. So the text is read as the
+    middle of a list, between two seals that hold its own digest. It cannot forge those, and only
+    exactly one object leaves both in place.
     """
-    seal = F.md5(text)
-    marker = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-    parsed = F.from_json(
-        F.concat(F.lit('{"items":['), F.concat_ws(",", marker, text, marker), F.lit("]}")),
-        "items array<map<string,string>>, broken string",
-        {**_STRICT, "columnNameOfCorruptRecord": "broken"},
-    )
+    fields = ", ".join(f"{quoted(key)}: string" for key in (*keys, "_seal"))
+    schema = f"items array<struct<{fields}>>, broken string"
+
+    def read_between(seal: Column) -> Column:
+        marker = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", marker, text, marker), F.lit("]}"))
+
+        def only_object(parsed: Column) -> Column:
+            first, middle, last = (F.get(parsed["items"], place) for place in range(3))
+            complete = parsed["broken"].isNull() & (F.size(parsed["items"]) == 3)
+            return F.when(complete & (first["_seal"] == seal) & (last["_seal"] == seal), middle)
+
+        return _using(F.from_json(sealed, schema, _STRICT), only_object)
+
+    return _using(F.md5(text), read_between)
 
-    def only_object(result: Column) -> Column:
-        first, middle, last = (F.get(result["items"], place) for place in range(3))
-        complete = result["broken"].isNull() & (F.size(result["items"]) == 3)
-        return F.when(complete & (first["seal"] == seal) & (last["seal"] == seal), middle)
 
-    # Passing the result through a lambda parses the text once, however often it is used.
-    return F.transform(F.array(parsed), only_object)[0]
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def json_number(text: Column) -> Column:

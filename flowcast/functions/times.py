@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# d/M/yyyy, optionally followed by H:mm or H:mm:ss. The second branch swallows any other text,
-# so one pass of the pattern both checks the form and reorders the parts.
-_DAY_FIRST = r"(?s)\A(?:(\d\d?)/(\d\d?)/((?!0000)\d{4})( \d\d?:\d\d(?::\d\d)?)?|.*)\z"
+# d/M/yyyy, optionally followed by H:mm or H:mm:ss. The groups are day, month, year, hour and the
+# rest. The second branch swallows any other text, so one pass both checks and reorders.
+_DAY_FIRST = r"(?s)\A(?:(\d\d?)/(\d\d?)/((?!0000)\d{4})(?:( \d\d?)((?::[0-5]\d){1,2}))?|.*)\z"
 
 _SATURDAY = 5
 
@@ -27,7 +27,7 @@ def parse_dayfirst(text: Column, formats: Sequence[str] = (), strict: bool = Fal
     `formats` are further Spark datetime patterns to try. Text that fits no form, or names an
     impossible day or time, gives null, or fails the job if `strict`. Null always stays null.
     """
-    attempts = [parse_iso(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4"))]
+    attempts = [parse_iso(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4$5"))]
     for pattern in map(F.lit, formats):
         fits = F.try_to_timestamp(text, pattern).isNotNull()
         attempts.append(F.when(fits, F.to_timestamp_ntz(text, pattern)))
@@ -37,6 +37,11 @@ def parse_dayfirst(text: Column, formats: Sequence[str] = (), strict: bool = Fal
     return F.coalesce(*attempts)
 
 
+def parse_dayfirst_hour(text: Column) -> Column:
+    """`hour_bucket` of day-first text, at less cost: the minutes are checked and then left out."""
+    return parse_iso(F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1$4"))
+
+
 def day_key(time: Column) -> Column:
     """The calendar day of a time."""
     return time.cast("date")

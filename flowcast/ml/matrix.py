@@ -4,23 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import number_sql
-
-
-def mean_values(features: Sequence[str]) -> Column:
-    """Aggregate: an array with each feature's mean, 0 for one without any value.
-
-    The mean is held within the observed range. Otherwise rounding could set the filled rows of a
-    constant feature apart from the others, and a tree could split on that.
-    """
-    means = [
-        f"coalesce(least(greatest(avg({value}), min({value})), max({value})), 0D)"
-        for value in map(number_sql, features)
-    ]
-    return F.expr(f"array({', '.join(means)})").alias("mean_values")
+from flowcast.operators.profiles import feature_ranges
 
 
 @dataclass(frozen=True)
@@ -36,7 +24,17 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureSpace":
         """Let each feature's mean over `rows` stand in for its missing values."""
-        return cls(tuple(features), tuple(rows.agg(mean_values(features)).first()[0]))
+        return cls.from_ranges(feature_ranges(rows, features).collect(), features)
+
+    @classmethod
+    def from_ranges(cls, ranges: Sequence[Row], features: Sequence[str]) -> "FeatureSpace":
+        """Take the means from `feature_ranges`, or 0 for a feature without any value.
+
+        A mean is held within the observed range. Otherwise rounding could set the filled rows of a
+        constant feature apart from the others, and a tree could split on that.
+        """
+        means = {r.feature: min(max(r.mean, r.lowest), r.highest) for r in ranges if r.value_count}
+        return cls(tuple(features), tuple(means.get(name, 0.0) for name in features))
 
     def values(self, sources: Sequence[str] | None = None) -> Column:
         """The complete array of doubles, from the feature columns or from SQL for each value."""

@@ -12,12 +12,12 @@ from flowcast.concurrency import side_by_side
 from flowcast.functions import metrics
 from flowcast.ml.bundle import ModelBundle
 from flowcast.ml.candidates import Candidates, standard_candidates
-from flowcast.ml.matrix import FeatureSpace, mean_values
+from flowcast.ml.matrix import FeatureSpace
 from flowcast.operators.evaluation import leaderboard
 from flowcast.operators.features import feature_names
-from flowcast.operators.frames import small_table
+from flowcast.operators.frames import partition_count, small_table
+from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import random_split
-from flowcast.schema import STATION_HOUR
 from flowcast.workspace import cached, materialize
 
 # Every task sends a full set of split histograms at every tree level, so training wants one task
@@ -41,12 +41,13 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Summarize `rows` in one pass."""
-        summary = rows.agg(F.count("*"), metrics.target_offset(F.col("flow")), mean_values(features))
-        row_count, offset, means = summary.first()
-        if not row_count:
+        """Summarize `rows`, which should come from a stored table, in one pass."""
+        ranges = feature_ranges(rows, ["flow", *features]).collect()
+        if not ranges:
             raise NoTrainingRowsError("There are no rows to train on")
-        return cls(rows, row_count, offset, FeatureSpace(tuple(features), tuple(means)))
+        flow = next(found for found in ranges if found.feature == "flow")
+        space = FeatureSpace.from_ranges(ranges, features)
+        return cls(rows, flow.value_count, int(abs(flow.lowest)), space)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Any feature rows as MLlib takes them: `features` and the shifted `label`."""
@@ -64,14 +65,18 @@ class TrainingSet:
             return side_by_side(self.rows.sparkSession, fit_one, candidates)
 
     def _arranged(self) -> DataFrame:
-        """Even tasks with a fixed row order, so that a recomputed task draws the same resample."""
+        """The rows in a fitting number of tasks. Only a table in too few parts is shuffled.
+
+        A task that is recomputed must meet its rows in the same order, or it would draw another
+        resample. Stored rows keep their order; shuffled ones have to be sorted.
+        """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         fewest = math.ceil(self.row_count / MAX_TASK_ROWS)
-        most = math.ceil(self.row_count / MIN_TASK_ROWS)
-        content = F.xxhash64("*")
-        hashed = self.rows.withColumn("_content", content)
-        spread = hashed.repartition(max(fewest, min(cores, most)), "_content")
-        return spread.sortWithinPartitions(*STATION_HOUR, "_content")
+        tasks = max(fewest, min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)))
+        if partition_count(self.rows) >= tasks:
+            return self.rows.coalesce(tasks)
+        hashed = self.rows.withColumn("_content", F.xxhash64("*"))
+        return hashed.repartition(tasks, "_content").sortWithinPartitions("_content")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.times import day_key
-from flowcast.operators.calendar import parse_times
+from flowcast.operators.calendar import day_of, hour_of
 from flowcast.operators.flows import join_stations
 from flowcast.operators.frames import normalize_columns, one_row_each, small_table
 from flowcast.operators.quality import Completeness, IncompleteTableError, assert_complete
@@ -31,7 +31,7 @@ _GATE_REPORT = (
 def trip_outcomes(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Every trip as it came, with its `outcome`: `counted`, or why the flow counts lose it."""
     trips = normalize_columns(trips)
-    timed = parse_times(trips.withColumn("_start", F.col("start_date")), "_start")
+    timed = trips.withColumn("_start", hour_of(trips, "start_date"))
     cases = " ".join(f"WHEN {condition} THEN '{loss}'" for loss, condition in _LOSSES.items())
     outcome = F.expr(f"CASE {cases} ELSE '{COUNTED}' END").alias("outcome")
     return join_stations(timed, stations, "left").select(*trips.columns, outcome)
@@ -60,8 +60,9 @@ def gate_report(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def zip_coverage(stations: DataFrame, raw_weather: DataFrame) -> DataFrame:
     """Every zip of either table with its stations, and the span and holes of its weather."""
-    timed = parse_times(normalize_columns(raw_weather), "date")
-    days = timed.groupBy("zip", day_key(F.col("date")).alias("day")).agg(F.count("date").alias("n"))
+    feed = normalize_columns(raw_weather)
+    dated = feed.withColumn("day", day_of(feed, "date"))
+    days = dated.groupBy("zip", "day").agg(F.count("day").alias("n"))
     reported = days.groupBy("zip").agg(
         F.sum("n").alias("weather_rows"),
         F.count("day").alias("weather_days"),

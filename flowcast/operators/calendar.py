@@ -1,31 +1,44 @@
 """Typed times and the calendar fields that follow from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from flowcast.functions.times import calendar_parts, day_key, day_types, hour_bucket, parse_dayfirst
+from flowcast.functions import times
 
 
-def parse_times(df: DataFrame, *cols: str, strict: bool = False) -> DataFrame:
-    """Turn day-first text columns into wall-clock times. Columns already typed keep their value."""
+def time_of(df: DataFrame, col: str, strict: bool = False) -> Column:
+    """A column as wall-clock times, whether it holds day-first text or is already typed."""
+    if isinstance(df.schema[col].dataType, StringType):
+        return times.parse_dayfirst(F.col(col), strict=strict)
+    return F.col(col).cast("timestamp_ntz")
+
+
+def hour_of(df: DataFrame, col: str) -> Column:
+    """`time_of` a column, rounded down to the hour."""
+    if isinstance(df.schema[col].dataType, StringType):
+        return times.parse_dayfirst_hour(F.col(col))
+    return times.hour_bucket(time_of(df, col))
 
-    def typed(name: str):
-        if isinstance(df.schema[name].dataType, StringType):
-            return parse_dayfirst(F.col(name), strict=strict)
-        return F.col(name).cast("timestamp_ntz")
 
-    return df.withColumns({name: typed(name) for name in cols})
+def day_of(df: DataFrame, col: str) -> Column:
+    """`time_of` a column, as a calendar day."""
+    return times.day_key(time_of(df, col))
+
+
+def parse_times(df: DataFrame, *cols: str, strict: bool = False) -> DataFrame:
+    """Replace each of `cols` by its wall-clock times."""
+    return df.withColumns({col: time_of(df, col, strict) for col in cols})
 
 
 def add_day_type(df: DataFrame, time_col: str = "date") -> DataFrame:
     """Add `is_weekend` and `is_workingday`."""
-    return df.withColumns(day_types(F.col(time_col)))
+    return df.withColumns(times.day_types(F.col(time_col)))
 
 
 def add_calendar_parts(df: DataFrame, time_col: str = "date") -> DataFrame:
     """Add `hour`, `dow`, `month` and `woy`."""
-    return df.withColumns(calendar_parts(F.col(time_col)))
+    return df.withColumns(times.calendar_parts(F.col(time_col)))
 
 
 def trip_calendar(trips: DataFrame, strict: bool = False) -> DataFrame:
@@ -38,7 +51,7 @@ def trip_calendar(trips: DataFrame, strict: bool = False) -> DataFrame:
         "trip_id",
         start.alias("start_time"),
         F.col("end_date").alias("end_time"),
-        day_key(start).alias("start_day"),
-        hour_bucket(start).alias("start_hour"),
+        times.day_key(start).alias("start_day"),
+        times.hour_bucket(start).alias("start_hour"),
     )
     return add_day_type(add_calendar_parts(timed, "start_time"), "start_time")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.metrics import net_flow
-from flowcast.functions.times import day_key, hour_bucket
-from flowcast.operators.calendar import parse_times
+from flowcast.functions.times import day_key
+from flowcast.operators.calendar import day_of, hour_of
 from flowcast.operators.frames import compute_once, normalize_columns, project_columns
 
 COUNT_KEYS = ("station", "date", "zip")
@@ -41,7 +41,7 @@ def join_stations(trips: DataFrame, stations: DataFrame, how: str = "inner") ->
 
 
 def _count_side(joined: DataFrame, side: str, time_col: str, name: str) -> DataFrame:
-    hours = compute_once(parse_times(joined, time_col), _hour=hour_bucket(F.col(time_col)))
+    hours = compute_once(joined, _hour=hour_of(joined, time_col))
     visits = hours.selectExpr(
         f"{side}_station AS station", "_hour AS date", f"{side}_zip AS zip", "trip_id"
     )
@@ -71,8 +71,9 @@ def hourly_counts(
     A side without any trip is null rather than 0. Counts in this form can be summed over batches
     of trips without losing track of which hours are one-sided.
     """
-    timed = parse_times(join_stations(trips, stations), "start_date", arrival_time)
-    hours = timed.withColumns({time: hour_bucket(F.col(time)) for time in ("start_date", arrival_time)})
+    trips = normalize_columns(trips)
+    timed = trips.withColumns({col: hour_of(trips, col) for col in {"start_date", arrival_time}})
+    hours = join_stations(timed, stations)
     counted = F.col("trip_id").isNotNull().cast("int")
     absent = F.lit(None).cast("int")
 
@@ -127,7 +128,7 @@ def hourly_net_flow(
 
 def daily_departures(joined: DataFrame) -> DataFrame:
     """Trips leaving each station per calendar day, whether or not the station has a zip."""
-    days = compute_once(parse_times(joined, "start_date"), day=day_key(F.col("start_date")))
+    days = compute_once(joined, day=day_of(joined, "start_date"))
     return (
         days.where(F.col("day").isNotNull())
         .groupBy(F.col("start_station").alias("station"), "day")

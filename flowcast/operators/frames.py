@@ -54,6 +54,21 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that read a stored table."""
+    return df.rdd.getNumPartitions()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if its files would keep less than half of them busy.
+
+    Text compresses so well that a small file can hold minutes of parsing. Large tables have enough
+    parts of their own and are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * partition_count(df) < cores else df
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. A column that one lacks is null there."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

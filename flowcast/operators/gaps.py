@@ -67,9 +67,9 @@ def _for_each(count: int, *templates: str, **windows: str) -> list[str]:
     return [template.format(i=i, **windows) for template in templates for i in range(count)]
 
 
-def _running(keys: Sequence[str], order: str, up_to: str) -> str:
-    partition = ", ".join(map(quoted, keys))
-    return f"(PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to})"
+def _window(keys: Sequence[str], order: str, up_to: str | None = None) -> str:
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}" if up_to else ""
+    return f"(PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order} {frame})"
 
 
 def _with_neighbours(
@@ -81,8 +81,8 @@ def _with_neighbours(
 ) -> DataFrame:
     """Add each row's `_position` in its series and four columns for the i-th of `cols`.
 
-    `_value_i` is the row's own value. `_previous_i` and `_next_i` are the nearest observed values
-    at or around the row, and `_seen_at_i` is the position of the previous one, 0 if there is none.
+    `_value_i` is the row's own value and `_next_i` the first one observed after it. `_previous_i` is
+    the last one observed up to the row, and `_seen_at_i` its position, 0 if there is none.
     """
     values = df.selectExpr(
         "*", *[f"nanvl(double({quoted(name)}), NULL) AS _value_{i}" for i, name in enumerate(cols)]
@@ -111,15 +111,16 @@ def _with_neighbours(
 def _look_around(
     numbered: DataFrame, count: int, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    # Looking ahead is a running frame in reverse order. Spark would evaluate a frame that ends at
-    # the last row anew for every row.
+    # `lead` looks ahead within the same sort and in linear time. A frame that ends at the last row
+    # would be evaluated anew for every row.
+    order = ", ".join(map(quoted, order_by))
     around = _for_each(
         count,
-        "last(_value_{i}, true) OVER {forward} AS _previous_{i}",
-        "max(nvl2(_value_{i}, _position, 0)) OVER {forward} AS _seen_at_{i}",
-        "last(_value_{i}, true) OVER {backward} AS _next_{i}",
-        forward=_running(keys, ", ".join(map(quoted, order_by)), "CURRENT ROW"),
-        backward=_running(keys, "_position DESC", "CURRENT ROW"),
+        "last(_value_{i}, true) OVER {so_far} AS _previous_{i}",
+        "max(nvl2(_value_{i}, _position, 0)) OVER {so_far} AS _seen_at_{i}",
+        "lead(_value_{i}) IGNORE NULLS OVER {in_order} AS _next_{i}",
+        so_far=_window(keys, order, "CURRENT ROW"),
+        in_order=_window(keys, order),
     )
     return numbered.selectExpr("*", *around)
 
@@ -137,8 +138,8 @@ def _beyond_blocks(numbered: DataFrame, count: int, keys: Sequence[str]) -> Data
         "last(_last_{i}, true) OVER {earlier} AS _before_{i}",
         "max(_last_at_{i}) OVER {earlier} AS _before_at_{i}",
         "last(_first_{i}, true) OVER {later} AS _after_{i}",
-        earlier=_running(keys, BLOCK, "1 PRECEDING"),
-        later=_running(keys, f"{BLOCK} DESC", "1 PRECEDING"),
+        earlier=_window(keys, BLOCK, "1 PRECEDING"),
+        later=_window(keys, f"{BLOCK} DESC", "1 PRECEDING"),
     )
     summary = numbered.groupBy(*keys, BLOCK).agg(*map(F.expr, edges))
     return summary.selectExpr(*map(quoted, keys), BLOCK, *beyond)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import number_sql
-from flowcast.functions.times import hour_number
-from flowcast.operators.calendar import add_calendar_parts, add_day_type, parse_times
+from flowcast.operators.calendar import add_calendar_parts, add_day_type, hour_of
 from flowcast.operators.frames import compute_once, one_row_each, small_table
 from flowcast.operators.requests import check_requests
 from flowcast.operators.weather import fill_events, join_weather
@@ -32,6 +31,24 @@ def _one_value_per_row(
     return spread.withColumn("feature", F.get(F.lit(list(features)), "feature"))
 
 
+def feature_ranges(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Each feature's `value_count`, `mean`, `lowest` and `highest`; nothing for an empty table.
+
+    Four aggregates over one long column run three times as fast as four for each of many columns,
+    whose generated code is too large for the JVM to compile.
+    """
+    return (
+        _one_value_per_row(rows, features)
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.avg("value").alias("mean"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+    )
+
+
 def flow_correlations(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's mean, spread and Pearson correlation with flow, over its non-null values."""
     values = _one_value_per_row(rows, features, keep=["flow"]).where("value IS NOT NULL")
@@ -85,14 +102,8 @@ def request_drift(
 
     Trees cannot extrapolate, so values beyond the history's range are counted as `out_of_range`.
     """
-    learned = (
-        _one_value_per_row(history, features)
-        .groupBy("feature")
-        .agg(
-            F.avg("value").alias("history_mean"),
-            F.min("value").alias("history_min"),
-            F.max("value").alias("history_max"),
-        )
+    learned = feature_ranges(history, features).selectExpr(
+        "feature", "mean AS history_mean", "lowest AS history_min", "highest AS history_max"
     )
     # One row per feature: small enough to keep and to broadcast, whatever the history's size.
     ranges = small_table(history.sparkSession, learned.collect(), learned.schema)
@@ -143,14 +154,12 @@ def monthly_distinct_counts(trips: DataFrame) -> DataFrame:
 
     More rows than ids reveal repeated loads. The total merges the months' sketches.
     """
-    timed = compute_once(parse_times(trips, "start_date"), _start=F.col("start_date"))
+    timed = compute_once(trips, _start=hour_of(trips, "start_date"))
     station = F.col("start_station")
     counted = {
         "trip_ids": F.col("trip_id"),
         "start_stations": station,
-        "station_hours": F.when(
-            station.isNotNull(), F.xxhash64(station, hour_number(F.col("_start")))
-        ),
+        "station_hours": F.when(station.isNotNull(), F.xxhash64(station, "_start")),
     }
     months = (
         timed.where("_start IS NOT NULL")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import quoted
-from flowcast.functions.json_text import json_number, json_object
+from flowcast.functions.json_text import json_members, json_number
 from flowcast.functions.times import hour_bucket
 from flowcast.operators.frames import compute_once
 from flowcast.schema import FEATURES
@@ -29,33 +29,23 @@ def check_requests(
     the order of `features`, and is null unless the request is `ok`.
     """
     names = F.lit(list(features))
-    parsed = compute_once(requests, _members=json_object(F.col(json_col)))
-    last_first = compute_once(
-        parsed, _keys=F.reverse(F.map_keys("_members")), _texts=F.reverse(F.map_values("_members"))
-    )
-    placed = compute_once(
-        last_first, _places=F.transform(names, lambda name: F.array_position("_keys", name))
-    )
-    numbers = F.transform("_places", lambda at: json_number(F.get("_texts", (at - 1).cast("int"))))
-    valued = compute_once(placed, _numbers=numbers)
+    parsed = compute_once(requests, _members=json_members(F.col(json_col), features))
+    texts = F.expr(f"slice(array(_members.*), 1, {len(features)})")
+    valued = compute_once(parsed, _numbers=F.transform(texts, json_number))
+    # Only a null can stand for an absent key, so most requests are not read a second time.
+    has_null = F.expr("_members IS NOT NULL AND exists(_numbers, x -> x IS NULL)")
+    absent = F.when(has_null, F.get(F.array_except(names, F.json_object_keys(json_col)), 0))
     # NaN sorts above infinity, so one comparison finds both.
-    faults = compute_once(
-        valued,
-        _absent=F.expr("int(array_position(_places, 0L))"),
-        _unusable=F.expr(
-            "int(array_position(transform(_numbers, x -> abs(x) >= double('inf')), true))"
-        ),
-    )
-    status = (
-        F.when(F.col("_keys").isNull(), "malformed")
-        .when(F.col("_absent") > 0, "missing_feature")
-        .when(F.col("_unusable") > 0, "bad_value")
-        .otherwise("ok")
+    unusable = F.expr("int(array_position(transform(_numbers, x -> abs(x) >= double('inf')), true))")
+    faults = compute_once(valued, _absent=absent, _unusable=F.get(names, unusable - 1))
+    status = F.expr(
+        "CASE WHEN _members IS NULL THEN 'malformed' WHEN _absent IS NOT NULL THEN 'missing_feature' "
+        "WHEN _unusable IS NOT NULL THEN 'bad_value' ELSE 'ok' END"
     )
     return faults.select(
         *map(quoted, requests.columns),
         status.alias("status"),
-        F.get(names, F.expr("if(_absent > 0, _absent, _unusable) - 1")).alias("feature"),
+        F.coalesce("_absent", "_unusable").alias("feature"),
         F.when(status == "ok", F.col("_numbers")).alias("feature_values"),
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql.types import NumericType
 from flowcast.functions.columns import quoted
 from flowcast.functions.times import day_key
 from flowcast.operators import series
-from flowcast.operators.calendar import parse_times
-from flowcast.operators.frames import fill_constant, normalize_columns, one_row_each
+from flowcast.operators.calendar import day_of
+from flowcast.operators.frames import compute_once, fill_constant, normalize_columns, one_row_each
 from flowcast.operators.gaps import fill_gaps, list_gaps
 from flowcast.operators.quality import drop_incomplete_columns
 from flowcast.schema import NO_EVENT
@@ -24,9 +24,9 @@ REPORT_KEYS = ("row_no", "date", "zip")
 
 def weather_reports(raw: DataFrame) -> DataFrame:
     """The feed's rows that have a zip and a readable date, with `date` as a calendar day."""
-    timed = parse_times(normalize_columns(raw), "date")
-    dated = timed.withColumn("date", day_key(F.col("date")))
-    return dated.where("zip IS NOT NULL AND date IS NOT NULL")
+    feed = normalize_columns(raw).where("zip IS NOT NULL")
+    dated = compute_once(feed, _day=day_of(feed, "date")).where("_day IS NOT NULL")
+    return dated.withColumn("date", F.col("_day")).drop("_day")
 
 
 def fill_events(weather: DataFrame) -> DataFrame:

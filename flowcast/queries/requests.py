@@ -8,7 +8,7 @@ from flowcast.ml.bundle import ModelBundle, load_model, save_model
 from flowcast.ml.candidates import compact_candidates
 from flowcast.ml.training import train_and_select
 from flowcast.operators import profiles, requests
-from flowcast.operators.frames import plain_names, union_all
+from flowcast.operators.frames import plain_names, spread, union_all
 from flowcast.operators.splits import history_before, holdout_range
 from flowcast.queries.features import feature_rows
 from flowcast.queries.models import save_compact_model, stored_history
@@ -27,21 +27,25 @@ __all__ = [
 ]
 
 
+def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "score_requests"))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's status, and the first feature at fault."""
-    checked = requests.check_requests(read_table(spark, data_dir, "score_requests"))
+    checked = requests.check_requests(_read_requests(spark, data_dir))
     return checked.select("request_id", "status", "feature")
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acceptable requests as a numeric table in the model's feature order."""
-    return plain_names(requests.read_json_records(read_table(spark, data_dir, "score_requests")))
+    return plain_names(requests.read_json_records(_read_requests(spark, data_dir)))
 
 
 def score_records(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Answer every request with a predicted flow or an error."""
     bundle = load_model(spark, model_path or save_compact_model(stored_history(spark, data_dir)))
-    answers = scoring.score_records(read_table(spark, data_dir, "score_requests"), bundle)
+    answers = scoring.score_records(_read_requests(spark, data_dir), bundle)
     return answers.drop("received_at", "body")
 
 
@@ -58,7 +62,7 @@ def export_scoring_records(
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature values that callers send, against those of the history."""
     history = history_before(feature_rows(spark, data_dir))
-    return profiles.request_drift(history, read_table(spark, data_dir, "score_requests"))
+    return profiles.request_drift(history, _read_requests(spark, data_dir))
 
 
 def scoring_path_parity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

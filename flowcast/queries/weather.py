@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowcast.operators import audits, encoding, profiles, weather
 from flowcast.operators.flows import COUNT_KEYS
+from flowcast.operators.frames import spread
 from flowcast.operators.quality import assert_complete
 from flowcast.queries.flows import hourly_net_flow
 from flowcast.schema import FEED_MEASURES, MEASURES, WEATHER
@@ -28,7 +29,7 @@ __all__ = [
 
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files as one typed table, repeats kept."""
-    records = parse_weather_files(read_table(spark, data_dir, "weather_files"))
+    records = parse_weather_files(spread(read_table(spark, data_dir, "weather_files")))
     return records.drop("delivered_at", "record_no")
 
 

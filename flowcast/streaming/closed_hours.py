@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowcast.functions.times import hour_bucket
-from flowcast.operators.calendar import parse_times
+from flowcast.operators.calendar import hour_of
 from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
 from flowcast.operators.splits import Period, holdout_range, wall_clock
 from flowcast.plans.flow_store import COUNT_COLUMNS
@@ -49,7 +48,7 @@ class ClosedHours:
         """Take in one micro-batch. Doing so again changes nothing."""
         if self.open_hours.has_batch(batch):
             return
-        timed = parse_times(trips.withColumn("_start", F.col("start_date")), "_start")
+        timed = trips.withColumn("_start", hour_of(trips, "start_date"))
         with cached(timed.withColumn("_late", self._is_late(F.col("_start")))) as judged:
             store_batch(judged.where("_late").select(*trips.columns), f"{self.out_dir}/late", batch)
             on_time = judged.where("NOT _late").withColumn("start_date", F.col("_start"))
@@ -95,8 +94,7 @@ class ClosedHours:
         noted = self.open_hours.notes().get("closed_before")
         return datetime.fromisoformat(noted) if noted else datetime.min
 
-    def _is_late(self, start: Column) -> Column:
-        hour = hour_bucket(start)
+    def _is_late(self, hour: Column) -> Column:
         late = (F.col("loaded_at") > hour + self.wait) | (hour < wall_clock(self._closed_before()))
         return F.coalesce(late, F.lit(False))
 

@@ -2,7 +2,6 @@ import math
 import random
 from datetime import date
 
-import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -45,6 +44,12 @@ def test_the_fill_equals_the_step_by_step_rule_and_is_idempotent(spark, many_ser
     assert_same_rows(fill(filled), expected)
 
 
+def test_a_series_too_long_for_the_window_buffer(spark):
+    dice = random.Random(5)
+    long_series = [[dice.choice([None, None, dice.random()]) for _ in range(6000)] + [None] * 9]
+    assert_same_rows(fill(table(spark, long_series)), numbered(map(brute_force.fill_gaps, long_series)))
+
+
 def test_blocks_give_the_same_result_when_gaps_span_whole_blocks(spark):
     dice = random.Random(3)
     patchy = [dice.choice([None, None, dice.random()]) for _ in range(300)]

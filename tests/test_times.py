@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from flowcast.functions.times import parse_dayfirst, parse_iso
+from flowcast.functions.times import parse_dayfirst, parse_dayfirst_hour, parse_iso
 from flowcast.operators.calendar import parse_times, trip_calendar
 from flowcast.operators.frames import small_table
 from tests import brute_force
@@ -27,8 +27,11 @@ def test_day_first_text_is_read_exactly_by_the_rule(spark):
     times = ["", " 0:00", " 23:59:59", " 24:00", " 8:5", " 8:60", " 8:05:60", " 8:05:1", " 8:", " 8"]
     times += ["  8:05", " 8:05 ", "\n", "T08:05", " 8:05:01.5", " 8:05Z", " 008:05"]
     cases = [day + time for day, time in product(days, times)] + [None, "", " 1/8/2015", "now"]
-    parsed = texts(spark, *cases).select("text", parse_dayfirst(F.col("text")))
-    assert_same_rows(parsed, [(text, brute_force.day_first(text)) for text in cases])
+    parsed = texts(spark, *cases).select(
+        "text", parse_dayfirst(F.col("text")), parse_dayfirst_hour(F.col("text"))
+    )
+    expected = [(text, brute_force.day_first(text)) for text in cases]
+    assert_same_rows(parsed, [(text, t, t and t.replace(minute=0, second=0)) for text, t in expected])
 
 
 def test_further_formats_are_tried_in_turn(spark):
