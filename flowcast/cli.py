@@ -20,6 +20,7 @@ from flowcast.sources.outputs import store
 from flowcast.sources.tables import Inputs, read_network, read_table
 from flowcast.sources.weather_files import read_weather_csv
 from flowcast.streaming.requests import LiveScoring
+from flowcast.workspace import materialize
 
 # Credentials come from the environment, so that they show up in no process list or shell history.
 _CREDENTIALS = {"user": "FLOWCAST_DB_USER", "password": "FLOWCAST_DB_PASSWORD"}
@@ -44,7 +45,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """write the history and holdout datasets"""
-    return preparation.prepare_datasets(_inputs(spark, options), options.out, Period(*options.holdout))
+    inputs, holdout = _inputs(spark, options), Period(*options.holdout)
+    return preparation.prepare_datasets(inputs, options.out, holdout)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,7 +86,9 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if options.jdbc_url:
         login = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
         database = Database(options.jdbc_url, login)
-        network = read_jdbc(spark, database, "trips", "trip_id"), read_jdbc(spark, database, "stations")
+        # Copying the tables spares the database a second read and tells Spark their sizes.
+        keys = {"trips": "trip_id", "stations": "id"}
+        network = [materialize(read_jdbc(spark, database, *table)) for table in keys.items()]
     else:
         network = read_network(spark, options.data)
     if options.weather_csv:

@@ -12,6 +12,8 @@ from flowcast.functions.metrics import unshift_prediction
 from flowcast.ml.matrix import FeatureSpace
 from flowcast.sources import files
 
+_MANIFEST = "manifest.json"
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -33,35 +35,43 @@ class ModelBundle:
         """
         scored = self.model.transform(df.select("*", self.space.vector(sources)))
         kept = scored.selectExpr(*map(quoted, df.columns), "prediction AS raw_prediction")
-        return kept.withColumn("flow_pred", unshift_prediction(F.col("raw_prediction"), self.offset))
+        flow = unshift_prediction(F.col("raw_prediction"), self.offset)
+        return kept.withColumn("flow_pred", flow)
 
 
 def save_model(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
-    """Store the model in MLlib's format, with a manifest of its offset and ordered features."""
+    """Store the model in MLlib's format, with a manifest of its offset and ordered features.
+
+    The manifest is emptied first and filled last. A save that is cut short thus leaves no model,
+    rather than new trees with an old offset.
+    """
+    files.write_json(spark, f"{path}/{_MANIFEST}", {})
     bundle.model.write().overwrite().save(f"{path}/regressor")
     manifest = {
         "name": bundle.name,
-        "regressor_id": bundle.model.stages[-1].uid,
         "target_offset": bundle.offset,
         "features": bundle.space.names,
         "fill_values": bundle.space.fill_values,
         "test_mae": bundle.test_mae,
     }
-    files.write_json(spark, f"{path}/manifest.json", manifest)
+    files.write_json(spark, f"{path}/{_MANIFEST}", manifest)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
-    """Whether a model has been saved at `path`."""
-    return files.exists(spark, f"{path}/manifest.json")
+    """Whether a complete model is stored at `path`."""
+    manifest = f"{path}/{_MANIFEST}"
+    return files.exists(spark, manifest) and bool(files.read_json(spark, manifest))
 
 
 def load_model(spark: SparkSession, path: str) -> ModelBundle:
     """Restore a model stored by `save_model`."""
-    manifest = files.read_json(spark, f"{path}/manifest.json")
-    model = PipelineModel.load(f"{path}/regressor")
-    if model.stages[-1].uid != manifest["regressor_id"]:
-        raise ValueError(f"The manifest in {path} belongs to another model; saving was cut short")
-    space = FeatureSpace(tuple(manifest["features"]), tuple(manifest["fill_values"]))
+    if not has_model(spark, path):
+        raise FileNotFoundError(f"There is no complete model at {path}")
+    manifest = files.read_json(spark, f"{path}/{_MANIFEST}")
     return ModelBundle(
-        manifest["name"], model, space, manifest["target_offset"], manifest["test_mae"]
+        name=manifest["name"],
+        model=PipelineModel.load(f"{path}/regressor"),
+        space=FeatureSpace(tuple(manifest["features"]), tuple(manifest["fill_values"])),
+        offset=manifest["target_offset"],
+        test_mae=manifest["test_mae"],
     )

@@ -45,7 +45,9 @@ def score_records(
     return answered.withColumn("response", response_json(prediction, F.col("error")))
 
 
-def compare_scoring_paths(rows: DataFrame, bundle: ModelBundle, tolerance: float = 1e-9) -> DataFrame:
+def compare_scoring_paths(
+    rows: DataFrame, bundle: ModelBundle, tolerance: float = 1e-9
+) -> DataFrame:
     """Score each row as a table row and again from its JSON text, and tell whether they `agree`."""
     exported = export_json_records(score_table(rows, bundle), bundle.space.names)
     requests = exported.selectExpr("station", "date", "flow", "flow_pred AS table_pred", "record")

@@ -18,7 +18,7 @@ from flowcast.operators.features import feature_names
 from flowcast.operators.frames import partition_count, small_table
 from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import random_split
-from flowcast.workspace import cached, materialize
+from flowcast.workspace import checkpoint, materialize
 
 # Every task sends a full set of split histograms at every tree level, so training wants one task
 # per core and no more, within these bounds on the rows of a task.
@@ -55,28 +55,26 @@ class TrainingSet:
         return rows.select(self.space.vector(), label.alias("label"))
 
     def fit(self, candidates: Candidates) -> list[ModelBundle]:
-        """Fit all candidates side by side on one cached copy of the rows."""
-        with cached(self.labelled(self._arranged())) as matrix:
+        """Fit all candidates side by side on one checkpoint of the rows.
 
-            def fit_one(name: str) -> ModelBundle:
-                model = Pipeline(stages=[candidates[name]]).fit(matrix)
-                return ModelBundle(name, model, self.space, self.offset)
+        A task that is lost finds its rows there in the same order, and so draws the same resample.
+        The checkpoint also keeps the plan out of the hundreds of stages that boosting submits.
+        """
+        matrix = checkpoint(self.labelled(self._in_training_tasks()))
 
-            return side_by_side(self.rows.sparkSession, fit_one, candidates)
+        def fit_one(name: str) -> ModelBundle:
+            model = Pipeline(stages=[candidates[name].copy()]).fit(matrix)
+            return ModelBundle(name, model, self.space, self.offset)
 
-    def _arranged(self) -> DataFrame:
-        """The rows in a fitting number of tasks. Only a table in too few parts is shuffled.
+        return side_by_side(self.rows.sparkSession, fit_one, candidates)
 
-        A task that is recomputed must meet its rows in the same order, or it would draw another
-        resample. Stored rows keep their order; shuffled ones have to be sorted.
-        """
+    def _in_training_tasks(self) -> DataFrame:
+        """The rows in a fitting number of parts. Only a table that has too few is shuffled."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         fewest = math.ceil(self.row_count / MAX_TASK_ROWS)
         tasks = max(fewest, min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)))
-        if partition_count(self.rows) >= tasks:
-            return self.rows.coalesce(tasks)
-        hashed = self.rows.withColumn("_content", F.xxhash64("*"))
-        return hashed.repartition(tasks, "_content").sortWithinPartitions("_content")
+        has_enough = partition_count(self.rows) >= tasks
+        return self.rows.coalesce(tasks) if has_enough else self.rows.repartition(tasks)
 
 
 @dataclass(frozen=True)
@@ -104,7 +102,14 @@ def train_and_select(
     twice, so it should be a stored table.
     """
     rows = materialize(random_split(history))
-    training = TrainingSet.of(rows.where("split = 'train'"), features or feature_names(history))
+    return select_on_split(rows, features or feature_names(history), candidates)
+
+
+def select_on_split(
+    rows: DataFrame, features: Sequence[str], candidates: Candidates | None = None
+) -> Selection:
+    """`train_and_select` for stored rows that have been through `random_split` already."""
+    training = TrainingSet.of(rows.where("split = 'train'"), features)
     fitted = training.fit(standard_candidates() if candidates is None else candidates)
     scored, forecasts = score_with_each(rows.where("split = 'test'"), fitted)
     board = leaderboard(scored, forecasts, training.offset).selectExpr(
@@ -121,7 +126,7 @@ def train_and_select(
     results = sorted(board.collect(), key=lambda result: result.position)
     bundles = [replace(b, test_mae=result.mae) for b, result in zip(fitted, results, strict=True)]
     winner = next(bundles[result.position - 1] for result in results if result.selected)
-    board = small_table(history.sparkSession, results, board.schema)
+    board = small_table(rows.sparkSession, results, board.schema)
     return Selection(rows, training, bundles, board, winner)
 
 

@@ -1,4 +1,4 @@
-"""Estimating accuracy by training more than once: over random folds, and over successive periods."""
+"""Estimating accuracy by training more than once: over random folds or successive periods."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -42,17 +42,21 @@ def tune_boosted_trees(
 
     def errors_on(fold: int) -> Sequence[float]:
         candidates = {
-            f"depth {depth}, rate {rate}": boosted_trees(maxIter=trees, maxDepth=depth, stepSize=rate)
+            f"{depth}/{rate}": boosted_trees(maxIter=trees, maxDepth=depth, stepSize=rate)
             for depth, rate in grid
         }
         held_out = F.col("fold") == fold
         bundles = TrainingSet.of(rows.where(~held_out), features).fit(candidates)
         scored, forecasts = score_with_each(rows.where(held_out), bundles)
-        return scored.agg(*[mae(F.col("flow"), forecast) for forecast in forecasts.values()]).first()
+        errors = [mae(F.col("flow"), forecast) for forecast in forecasts.values()]
+        return scored.agg(*errors).first()
 
     by_setting = zip(*side_by_side(spark, errors_on, range(folds)), strict=True)
     size = rows.count()
-    results = [(*setting, size, trees, list(e)) for setting, e in zip(grid, by_setting, strict=True)]
+    results = [
+        (*setting, size, trees, list(errors))
+        for setting, errors in zip(grid, by_setting, strict=True)
+    ]
     mean = F.expr("aggregate(fold_maes, 0D, (total, error) -> total + error) / size(fold_maes)")
     board = small_table(spark, results, _TUNING).withColumn("mae", mean)
     return select_best(board, ties=["max_depth", "learning_rate"])
@@ -70,7 +74,9 @@ def rolling_backtest(
     def test_on(period: Period) -> tuple:
         holdout = holdout_range(features, period)
         try:
-            training = TrainingSet.of(history_before(features, period.start), feature_names(features))
+            training = TrainingSet.of(
+                history_before(features, period.start), feature_names(features)
+            )
         except NoTrainingRowsError:
             known_rows, offset = 0, None
             scored = holdout.withColumn("flow_pred", F.lit(None).cast("double"))

@@ -45,6 +45,31 @@ def count_outcomes(outcomes: DataFrame) -> DataFrame:
     return one_row_each(summary, "outcome", [*_LOSSES, COUNTED]).fillna(0)
 
 
+def repeated_trips(trips: DataFrame) -> DataFrame:
+    """One row per trip id with several rows, all of which the flow counts take for rides.
+
+    `kind` is `conflicting` if the rows tell different `versions` of the ride, `reloaded` if only
+    their load times differ, and else `copied`.
+    """
+    ride = [name for name in trips.columns if name != "loaded_at"]
+    versions = trips.groupBy(*ride).agg(
+        F.count("*").alias("copies"),
+        F.min("loaded_at").alias("first_loaded"),
+        F.max("loaded_at").alias("last_loaded"),
+    )
+    ids = versions.groupBy("trip_id").agg(
+        F.sum("copies").alias("trip_rows"),
+        F.count("*").alias("versions"),
+        F.min("first_loaded").alias("first_loaded"),
+        F.max("last_loaded").alias("last_loaded"),
+    )
+    kind = F.expr(
+        "CASE WHEN versions > 1 THEN 'conflicting' "
+        "WHEN first_loaded < last_loaded THEN 'reloaded' ELSE 'copied' END"
+    )
+    return ids.where("trip_id IS NOT NULL AND trip_rows > 1").withColumn("kind", kind)
+
+
 def gate_report(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Put each stage through `assert_complete`, reporting a refusal instead of failing on it."""
     rows = []

@@ -46,7 +46,9 @@ def _folded(name: str) -> str:
     return name.upper().casefold()
 
 
-def one_hot(df: DataFrame, col: str = "events", categories: Sequence[str] | None = None) -> DataFrame:
+def one_hot(
+    df: DataFrame, col: str = "events", categories: Sequence[str] | None = None
+) -> DataFrame:
     """Replace `col` by one boolean column per category, comparing values exactly.
 
     Without `categories`, a Spark job finds them. With them, any other value is false everywhere.

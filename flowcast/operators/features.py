@@ -1,17 +1,26 @@
 """The feature table: hourly flow with weather, day type, events, earlier flows and calendar."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import quoted
+from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import add_calendar_parts, add_day_type
 from flowcast.operators.encoding import find_categories, indicator_names, one_hot
 from flowcast.operators.flows import COUNT_KEYS, hourly_net_flow
 from flowcast.operators.frames import project_columns
-from flowcast.operators.lags import add_lags
-from flowcast.operators.weather import REPORT_KEYS, clean_weather, join_weather, measure_columns
+from flowcast.operators.lags import add_lags, add_next_lags, recent_flows
+from flowcast.operators.splits import history_before
+from flowcast.operators.weather import (
+    REPORT_KEYS,
+    clean_weather,
+    join_latest_weather,
+    join_weather,
+    measure_columns,
+)
 from flowcast.schema import (
     CALENDAR_PARTS,
     DAY_TYPES,
@@ -63,12 +72,27 @@ def features_from_flow(
     if categories is None:
         rows = materialize(rows)
         categories = find_categories(rows, "events")
-    rows = add_calendar_parts(one_hot(add_day_type(rows), "events", categories))
+    rows = _add_day_features(rows, categories)
     indicators = indicator_names("events", categories).values()
     described = [*measure_columns(weather), *DAY_TYPES, *indicators, *LAG_FEATURES, *CALENDAR_PARTS]
     return project_columns(rows, [*flow.columns, *described, "row_no"])
 
 
+def _add_day_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    return add_calendar_parts(one_hot(add_day_type(rows), "events", categories))
+
+
+def upcoming_features(features: DataFrame, weather: DataFrame, hour: datetime) -> DataFrame:
+    """One feature row per known station for an `hour` that has not been observed.
+
+    The lags continue the station's rows before that hour, which end at `last_date`. The weather is
+    the zip's latest cleaned report, that of `weather_day`.
+    """
+    stations = add_next_lags(recent_flows(history_before(features, hour))).drop("recent")
+    rows = join_latest_weather(stations.withColumn("date", wall_clock(hour)), weather)
+    return with_standard_features(_add_day_features(rows, EVENTS))
+
+
 def with_standard_features(features: DataFrame) -> DataFrame:
     """Add the standard features that the data lacked: null measures and false event indicators."""
     stand_ins = dict.fromkeys(MEASURES, "double(NULL)") | dict.fromkeys(EVENT_FEATURES, "false")

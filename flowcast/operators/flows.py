@@ -72,9 +72,10 @@ def hourly_counts(
     of trips without losing track of which hours are one-sided.
     """
     trips = normalize_columns(trips)
-    timed = trips.withColumns({col: hour_of(trips, col) for col in {"start_date", arrival_time}})
-    hours = join_stations(timed, stations)
-    counted = F.col("trip_id").isNotNull().cast("int")
+    # Trips are cut down to hours and a flag first, in case the station joins have to shuffle them.
+    hours = {col: hour_of(trips, col) for col in ("start_date", arrival_time)}
+    slim = trips.withColumns({**hours, "counted": F.expr("int(trip_id IS NOT NULL)")})
+    counted = F.col("counted")
     absent = F.lit(None).cast("int")
 
     def visit(side: str, time_col: str, departures: Column, arrivals: Column) -> Column:
@@ -89,7 +90,8 @@ def hourly_counts(
     both = F.array(
         visit("start", "start_date", counted, absent), visit("end", arrival_time, absent, counted)
     )
-    return sum_counts(hours.select(F.inline(both)).dropna(subset=COUNT_KEYS))
+    visits = join_stations(slim, stations).select(F.inline(both))
+    return sum_counts(visits.dropna(subset=COUNT_KEYS))
 
 
 def sum_counts(counts: DataFrame, *also: Column) -> DataFrame:

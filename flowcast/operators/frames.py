@@ -102,7 +102,9 @@ def table_shapes(stages: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few rows that are already at hand, such as a report, as a table of known size.
 
     Unlike a list given to `createDataFrame`, this needs no Python workers to be read.

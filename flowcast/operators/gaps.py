@@ -81,7 +81,7 @@ def _with_neighbours(
 ) -> DataFrame:
     """Add each row's `_position` in its series and four columns for the i-th of `cols`.
 
-    `_value_i` is the row's own value and `_next_i` the first one observed after it. `_previous_i` is
+    `_value_i` is the row's own value and `_next_i` the next one observed. `_previous_i` is
     the last one observed up to the row, and `_seen_at_i` its position, 0 if there is none.
     """
     values = df.selectExpr(

@@ -27,6 +27,26 @@ def add_lags(
     )
 
 
+def lag_ages(flow: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
+    """Per `lag`: the mean and greatest age of its value in hours, and the share that is on time.
+
+    A lag of k rows is on time if its row lies exactly k hours back.
+    """
+    hours = add_lags(flow.withColumn("hour", hour_number(F.col("date"))), "hour", lags=lags)
+    ages = ", ".join(f"{lag}, hour - bigint(last_{lag}_hour)" for lag in lags)
+    return (
+        hours.selectExpr(f"stack({len(lags)}, {ages}) AS (lag, age)")
+        .where("age IS NOT NULL")
+        .groupBy("lag")
+        .agg(
+            F.count("*").alias("lagged_rows"),
+            F.expr("avg(int(age = lag))").alias("on_time_share"),
+            F.avg("age").alias("mean_age_hours"),
+            F.max("age").alias("max_age_hours"),
+        )
+    )
+
+
 def add_clock_lags(flow: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add `flow_<k>h_ago`: the flow exactly k clock hours earlier, 0 if that hour was idle."""
     by_clock = Window.partitionBy("station").orderBy("_hour")
@@ -44,7 +64,8 @@ def recent_flows(flow: DataFrame, depth: int = max(LAGS)) -> DataFrame:
     Each task passes on at most `depth` rows per station.
     """
     newest_first = Window.partitionBy("station").orderBy(F.desc("date"))
-    newest = flow.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= depth)
+    ranked = flow.withColumn("_rank", F.row_number().over(newest_first))
+    newest = ranked.where(F.col("_rank") <= depth)
     recent = F.sort_array(F.collect_list(F.struct("date", "flow")), asc=False)
     return newest.groupBy("station", "zip").agg(recent.alias("recent"))
 

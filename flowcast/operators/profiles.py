@@ -107,7 +107,8 @@ def request_drift(
     )
     # One row per feature: small enough to keep and to broadcast, whatever the history's size.
     ranges = small_table(history.sparkSession, learned.collect(), learned.schema)
-    sent = _one_value_per_row(check_requests(requests, features=features), features, "feature_values")
+    checked = check_requests(requests, features=features)
+    sent = _one_value_per_row(checked, features, "feature_values")
     excess = F.expr("greatest(history_min - value, value - history_max)")
     received = (
         sent.join(F.broadcast(ranges), "feature", "left")

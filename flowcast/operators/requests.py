@@ -36,10 +36,12 @@ def check_requests(
     has_null = F.expr("_members IS NOT NULL AND exists(_numbers, x -> x IS NULL)")
     absent = F.when(has_null, F.get(F.array_except(names, F.json_object_keys(json_col)), 0))
     # NaN sorts above infinity, so one comparison finds both.
-    unusable = F.expr("int(array_position(transform(_numbers, x -> abs(x) >= double('inf')), true))")
+    not_finite = F.expr("transform(_numbers, x -> abs(x) >= double('inf'))")
+    unusable = F.array_position(not_finite, True).cast("int")
     faults = compute_once(valued, _absent=absent, _unusable=F.get(names, unusable - 1))
     status = F.expr(
-        "CASE WHEN _members IS NULL THEN 'malformed' WHEN _absent IS NOT NULL THEN 'missing_feature' "
+        "CASE WHEN _members IS NULL THEN 'malformed' "
+        "WHEN _absent IS NOT NULL THEN 'missing_feature' "
         "WHEN _unusable IS NOT NULL THEN 'bad_value' ELSE 'ok' END"
     )
     return faults.select(
@@ -74,7 +76,7 @@ def error_message(status: Column, feature: Column) -> Column:
 def export_json_records(
     rows: DataFrame, features: Sequence[str] = FEATURES, json_col: str = "record"
 ) -> DataFrame:
-    """Add each feature row as a request. Nulls are spelled out, as leaving a key out is an error."""
+    """Add each feature row as a request. Nulls are spelled out, as an absent key is an error."""
     record = F.expr(f"struct({', '.join(map(quoted, features))})")
     return rows.withColumn(json_col, F.to_json(record, {"ignoreNullFields": "false"}))
 

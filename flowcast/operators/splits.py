@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions.times import wall_clock
 from flowcast.operators.series import number_rows
 from flowcast.schema import STATION_HOUR
 
@@ -14,11 +15,6 @@ SEED = 42
 TEST_FRACTION = 0.3
 
 
-def wall_clock(moment: date) -> Column:
-    """A day or a naive datetime as a literal that no time zone can move."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
 @dataclass(frozen=True)
 class Period:
     """The time from `start` up to but excluding `end`."""
@@ -45,7 +41,9 @@ def history_before(
     return df.where(F.col(time_col) < wall_clock(start))
 
 
-def rows_from(df: DataFrame, start: date = DEFAULT_HOLDOUT.start, time_col: str = "date") -> DataFrame:
+def rows_from(
+    df: DataFrame, start: date = DEFAULT_HOLDOUT.start, time_col: str = "date"
+) -> DataFrame:
     """The rows from `start` on."""
     return df.where(F.col(time_col) >= wall_clock(start))
 

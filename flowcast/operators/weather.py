@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flowcast.functions.columns import quoted
+from flowcast.functions.columns import number_sql, quoted
 from flowcast.functions.times import day_key
 from flowcast.operators import series
 from flowcast.operators.calendar import day_of
@@ -118,6 +118,34 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def fill_accuracy(raw: DataFrame) -> DataFrame:
+    """How far off the midpoint fill would be, tried on values that were in fact observed.
+
+    Uses each day's last report, wherever the reports before and after it have the value too. The
+    error of repeating the previous value and the measure's own spread are given for comparison.
+    """
+    reports = latest_reports(weather_reports(raw))
+    measures = measure_columns(reports)
+    values = F.expr(f"array({', '.join(map(number_sql, measures))})")
+    by_day = Window.partitionBy("zip").orderBy("date")
+    triples = reports.withColumn("own", values).select(
+        "own", F.lag("own").over(by_day).alias("before"), F.lead("own").over(by_day).alias("after")
+    )
+    cells = triples.selectExpr("posexplode(arrays_zip(own, before, after)) AS (place, cell)")
+    errors = (
+        cells.select("place", "cell.*")
+        .dropna()
+        .groupBy("place")
+        .agg(
+            F.expr("count(*) AS checked_values"),
+            F.expr("avg(abs(own - (before + after) / 2)) AS midpoint_mae"),
+            F.expr("avg(abs(own - before)) AS previous_value_mae"),
+            F.expr("stddev(own) AS std_value"),
+        )
+    )
+    return errors.select(F.get(F.lit(measures), "place").alias("measure"), *errors.columns[1:])
+
+
 def join_weather(flow: DataFrame, weather: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each station-hour with every weather row of its zip and calendar day.
 

@@ -1,13 +1,16 @@
-"""Exporting a table in one total order."""
+"""Jobs that hand rows over to people or other systems."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.operators.audits import COUNTED, count_outcomes, trip_outcomes
 from flowcast.operators.frames import sort_series
 from flowcast.operators.series import BLOCK, number_across_blocks
 from flowcast.sources.csv_files import read_dataset, write_dataset
+from flowcast.sources.outputs import store
+from flowcast.workspace import materialize
 
 
 def export_sorted(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
@@ -19,3 +22,14 @@ def export_sorted(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     write_dataset(sort_series(df, keys), path)
     by_file = read_dataset(df.sparkSession, path).withColumn(BLOCK, F.col("_metadata.file_name"))
     return number_across_blocks(by_file, [], keys, "position").select("position", *df.columns)
+
+
+def quarantine_lost_trips(trips: DataFrame, stations: DataFrame, path: str) -> DataFrame:
+    """Set aside the trips that the flow counts lose, each with its reason, and count all outcomes.
+
+    The joins run once. Of a counted trip only the id is kept in between.
+    """
+    lost_trip = F.when(F.col("outcome") != COUNTED, F.struct("*")).alias("lost_trip")
+    outcomes = materialize(trip_outcomes(trips, stations).select("outcome", "trip_id", lost_trip))
+    store(outcomes.where("lost_trip IS NOT NULL").select("lost_trip.*"), path)
+    return count_outcomes(outcomes)

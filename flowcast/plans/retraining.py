@@ -9,11 +9,13 @@ from flowcast.functions.times import day_key
 from flowcast.ml.bundle import ModelBundle, load_model, save_model
 from flowcast.ml.candidates import Candidates
 from flowcast.ml.scoring import score_table
-from flowcast.ml.training import train_and_select
+from flowcast.ml.training import select_on_split
 from flowcast.operators.evaluation import error_summary
+from flowcast.operators.features import feature_names
 from flowcast.operators.frames import small_table
-from flowcast.operators.splits import Period, history_before, holdout_range, rows_from
+from flowcast.operators.splits import Period, history_before, holdout_range, random_split, rows_from
 from flowcast.sources import files
+from flowcast.workspace import materialize
 
 _IN_FORCE = "in_force.json"
 _REPORT = (
@@ -49,12 +51,14 @@ def retrain_on_degradation(
     next period then gets a new version, with a new offset, trained on all rows before it.
     `features` is read many times, so it should be a stored table.
     """
-    spark = features.sparkSession
+    spark, names = features.sparkSession, feature_names(features)
+    # A row's side of the split does not depend on the other rows, so one split serves all versions.
+    divided = materialize(random_split(features))
     report, version, needs_model = [], 0, True
     for period in _periods_with_rows(features, start, period_days):
         if needs_model:
             version += 1
-            selection = train_and_select(history_before(features, period.start), candidates)
+            selection = select_on_split(history_before(divided, period.start), names, candidates)
             bundle, known_rows = selection.winner, selection.board.first().history_rows
             deploy_model(spark, bundle, out_dir, version, period.start)
         scored = score_table(holdout_range(features, period), bundle)

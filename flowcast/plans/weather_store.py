@@ -53,7 +53,7 @@ class WeatherStore(KeyedTable):
 
     def current(self) -> DataFrame:
         """The weather with its `file_id`, and `change`: `kept`, `replaced` or `inserted`."""
-        change = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_feed THEN 'replaced' ELSE 'inserted' END"
+        change = "if(file_id IS NULL, 'kept', if(in_feed, 'replaced', 'inserted'))"
         return self.read().selectExpr(*_KEYS, *_VALUES, "file_id", f"{change} AS change")
 
 

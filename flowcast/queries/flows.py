@@ -15,9 +15,11 @@ __all__ = [
     "hourly_arrivals",
     "daily_station_departures",
     "hourly_net_flow",
+    "join_counts",
     "net_flow_with_one_sided_hours",
     "net_flow_by_arrival_time",
     "flow_lags",
+    "flow_lag_ages",
     "flow_clock_lags",
     "station_rebalancing_need",
     "sorted_flow_export",
@@ -57,6 +59,11 @@ def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.hourly_net_flow(*read_network(spark, data_dir))
 
 
+def join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separately made departure and arrival counts side by side, with the flow between them."""
+    return flows.join_counts(hourly_departures(spark, data_dir), hourly_arrivals(spark, data_dir))
+
+
 def net_flow_with_one_sided_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net flow including the hours that have only departures or only arrivals."""
     return flows.add_flow(flows.hourly_counts(*read_network(spark, data_dir)), how="full")
@@ -73,6 +80,11 @@ def flow_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.add_lags(hourly_net_flow(spark, data_dir))
 
 
+def flow_lag_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours back each row lag really reaches, given that idle hours have no row."""
+    return lags.lag_ages(hourly_net_flow(spark, data_dir))
+
+
 def flow_clock_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active station-hour with the flow 1, 2, 4 and 5 clock hours earlier."""
     flow = flows.hourly_net_flow(*read_network(spark, data_dir), how="full")

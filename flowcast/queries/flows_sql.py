@@ -71,7 +71,7 @@ def lag_columns(order: str) -> str:
 def next_lags(rows: str) -> str:
     """SQL for the lags of one further row of each station."""
     lags = ", ".join(f"list(flow ORDER BY date DESC)[{k}]::DOUBLE AS last_{k}_flow" for k in LAGS)
-    return f"SELECT station, zip, max(date) AS last_date, {lags} FROM ({rows}) GROUP BY station, zip"
+    return f"SELECT station, zip, max(date) AS last_date, {lags} FROM ({rows}) GROUP BY ALL"
 
 
 HOURLY_DEPARTURES = _side_counts("start", "departures")
@@ -80,6 +80,8 @@ HOURLY_ARRIVALS = _side_counts("end", "arrivals")
 
 HOURLY_NET_FLOW = net_flow()
 
+JOIN_COUNTS = two_sided_counts()
+
 NET_FLOW_BY_ARRIVAL_TIME = two_sided_counts("end_date")
 
 DAILY_STATION_DEPARTURES = f"""
@@ -96,6 +98,20 @@ FROM ({HOURLY_DEPARTURES}) d FULL JOIN ({HOURLY_ARRIVALS}) a USING (station, dat
 
 FLOW_LAGS = f"SELECT *, {lag_columns('date')} FROM ({HOURLY_NET_FLOW})"
 
+FLOW_LAG_AGES = f"""
+WITH hours AS MATERIALIZED (
+    SELECT station, date, row_number() OVER (PARTITION BY station ORDER BY date) AS place
+    FROM ({HOURLY_NET_FLOW})
+), ages AS (
+    SELECT lag, date_diff('hour', earlier.date, h.date) AS age
+    FROM (SELECT *, unnest({list(LAGS)}) AS lag FROM hours) h
+    JOIN hours earlier ON earlier.station = h.station AND earlier.place = h.place - lag
+)
+SELECT lag, count(*) AS lagged_rows, avg((age = lag)::INT) AS on_time_share,
+       avg(age) AS mean_age_hours, max(age) AS max_age_hours
+FROM ages GROUP BY lag
+"""
+
 _HOURS_AGO = ", ".join(
     f"""coalesce((SELECT flow FROM hours earlier WHERE earlier.station = h.station
                   AND earlier.date = h.date - INTERVAL {k} HOUR), 0) AS flow_{k}h_ago"""

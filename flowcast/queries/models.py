@@ -4,21 +4,30 @@ Queries about a saved model take its `model_path`. Without one they first train
 forest on the history.
 """
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.ml import candidates, inspection, per_station, scoring, training, validation
-from flowcast.ml.bundle import ModelBundle, load_model, save_model
+from flowcast.ml.bundle import ModelBundle, has_model, load_model, save_model
 from flowcast.operators import evaluation
-from flowcast.operators.splits import DEFAULT_HOLDOUT, Period, history_before, holdout_range, rows_from
+from flowcast.operators.features import features_from_flow, standard_layout, upcoming_features
+from flowcast.operators.splits import (
+    DEFAULT_HOLDOUT,
+    Period,
+    history_before,
+    holdout_range,
+    rows_from,
+)
+from flowcast.operators.weather import clean_weather
 from flowcast.plans import forecast, modelling, retraining
 from flowcast.plans.layout import RunFolder
 from flowcast.plans.preparation import prepare_datasets
 from flowcast.queries.features import feature_rows
-from flowcast.schema import FEATURES, STATION_HOUR
-from flowcast.sources.tables import read_inputs
+from flowcast.queries.flows import hourly_net_flow
+from flowcast.schema import FEATURES, LAG_FEATURES, STATION_HOUR
+from flowcast.sources.tables import read_inputs, read_table
 from flowcast.workspace import materialize, output_folder
 
 __all__ = [
@@ -36,6 +45,7 @@ __all__ = [
     "holdout_error_breakdown",
     "monitor_forecast_error",
     "recursive_forecast",
+    "next_hour_forecast",
     "per_station_models",
     "feature_importance",
 ]
@@ -48,6 +58,12 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history_before(feature_rows(spark, data_dir)))
 
 
+def stored_features(spark: SparkSession, data_dir: str, weather: DataFrame) -> DataFrame:
+    """All feature rows, computed once, for a caller that has cleaned the weather already."""
+    features = features_from_flow(hourly_net_flow(spark, data_dir), weather)
+    return materialize(standard_layout(features, also=["row_no"]))
+
+
 def save_compact_model(history: DataFrame, path: str | None = None) -> str:
     """Train the compact forest on the standard features, save it and return its path."""
     spark = history.sparkSession
@@ -77,10 +93,11 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Prepare the datasets, save a compact forest, and report its errors on the holdout."""
+    """The holdout errors of the model in `out_dir`; a new folder first gets a compact forest."""
     out_dir = output_folder(spark, out_dir)
-    prepare_datasets(read_inputs(spark, data_dir), out_dir)
-    modelling.train_model(spark, out_dir, candidates.compact_forest())
+    if not has_model(spark, RunFolder.at(out_dir).model):
+        prepare_datasets(read_inputs(spark, data_dir), out_dir)
+        modelling.train_model(spark, out_dir, candidates.compact_forest())
     return modelling.validate_holdout(spark, out_dir)
 
 
@@ -133,7 +150,8 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate for three successive months, to see whether accuracy holds."""
-    results = validation.rolling_backtest(materialize(feature_rows(spark, data_dir)), BACKTEST_MONTHS)
+    rows = materialize(feature_rows(spark, data_dir))
+    results = validation.rolling_backtest(rows, BACKTEST_MONTHS)
     return results.withColumnRenamed("period_start", "month_start")
 
 
@@ -184,6 +202,18 @@ def recursive_forecast(
     return scoring.forecast_ahead(holdout_range(rows), bundle)
 
 
+def next_hour_forecast(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, hour: datetime | None = None
+) -> DataFrame:
+    """Every station's predicted flow for `hour`, by default the one after the last observed."""
+    weather = materialize(clean_weather(read_table(spark, data_dir, "weather")))
+    rows = stored_features(spark, data_dir, weather)
+    bundle = load_model(spark, model_path or save_compact_model(history_before(rows)))
+    hour = hour or rows.agg(F.max("date")).first()[0] + timedelta(hours=1)
+    scored = scoring.score_table(upcoming_features(rows, weather, hour), bundle)
+    return scored.select(*STATION_HOUR, "last_date", "weather_day", *LAG_FEATURES, "flow_pred")
+
+
 def per_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout forecast from each busy station's own model, and a shared one for the rest."""
     rows = materialize(feature_rows(spark, data_dir))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from flowcast.operators import audits, quality
 from flowcast.operators.frames import table_shapes, union_all
 from flowcast.operators.weather import fill_weather
+from flowcast.plans.exports import quarantine_lost_trips
 from flowcast.plans.preparation import preparation_stages
-from flowcast.sources.outputs import store
 from flowcast.sources.tables import read_inputs, read_network, read_table
 from flowcast.workspace import materialize, output_folder
 
-__all__ = ["null_profile", "completeness_gate", "trip_loss_audit", "stage_shapes"]
+__all__ = ["null_profile", "completeness_gate", "trip_loss_audit", "repeated_trips", "stage_shapes"]
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +32,13 @@ def completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_loss_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many trips the flow counts lose and why; those trips go to a quarantine folder."""
-    outcomes = audits.trip_outcomes(*read_network(spark, data_dir))
-    lost = outcomes.where(F.col("outcome") != audits.COUNTED)
-    store(lost, f"{output_folder(spark, out_dir)}/quarantine")
-    return audits.count_outcomes(outcomes)
+    quarantine = f"{output_folder(spark, out_dir)}/quarantine"
+    return quarantine_lost_trips(*read_network(spark, data_dir), quarantine)
+
+
+def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip ids that occur more than once and so inflate flows, and how their rows differ."""
+    return audits.repeated_trips(read_table(spark, data_dir, "trips"))
 
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

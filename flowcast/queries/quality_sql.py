@@ -72,3 +72,12 @@ WITH features AS MATERIALIZED ({BUILD_FEATURES}), widths AS MATERIALIZED (
 )
 SELECT stage, row_count, column_count::INT AS column_count FROM shapes
 """
+
+REPEATED_TRIPS = """
+SELECT trip_id, count(*) AS trip_rows,
+       count(DISTINCT (start_date, end_date, start_station, end_station, rider_type)) AS versions,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+       CASE WHEN versions > 1 THEN 'conflicting'
+            WHEN count(DISTINCT loaded_at) > 1 THEN 'reloaded' ELSE 'copied' END AS kind
+FROM trips WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING trip_rows > 1
+"""

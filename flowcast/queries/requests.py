@@ -65,7 +65,9 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.request_drift(history, _read_requests(spark, data_dir))
 
 
-def scoring_path_parity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scoring_path_parity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """For both kinds of model, saved and loaded, whether table and request scoring agree."""
     out_dir = output_folder(spark, out_dir)
     rows = materialize(feature_rows(spark, data_dir))

@@ -13,6 +13,7 @@ STREAM_REQUEST_HEALTH = f"""
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS requests,
        count(*) FILTER (status = 'ok') AS ok, count(*) FILTER (status = 'malformed') AS malformed,
        count(*) FILTER (status = 'missing_feature') AS missing_feature,
-       count(*) FILTER (status = 'bad_value') AS bad_value, avg((status != 'ok')::INT) AS error_share
+       count(*) FILTER (status = 'bad_value') AS bad_value,
+       avg((status != 'ok')::INT) AS error_share
 FROM (SELECT DISTINCT request_id, received_at, status FROM ({CHECKED_REQUESTS})) GROUP BY 1
 """

@@ -22,6 +22,7 @@ _EARLIER_FLOW = net_flow("loaded_at < '2015-08-01'")
 
 REFRESH_FLOW_LAGS = f"""
 WITH earlier AS MATERIALIZED (SELECT *, {lag_columns("date")} FROM ({_EARLIER_FLOW}))
-SELECT changed.*, if(earlier.flow IS NULL, 'inserted', 'updated') AS change, earlier.flow AS old_flow
+SELECT changed.*, if(earlier.flow IS NULL, 'inserted', 'updated') AS change,
+       earlier.flow AS old_flow
 FROM ({FLOW_LAGS} EXCEPT SELECT * FROM earlier) changed LEFT JOIN earlier USING (station, date)
 """

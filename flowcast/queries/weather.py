@@ -18,6 +18,7 @@ __all__ = [
     "read_weather_files",
     "clean_weather",
     "weather_gap_fill",
+    "weather_fill_accuracy",
     "weather_dropped_measures",
     "weather_event_one_hot",
     "zip_coverage",
@@ -47,6 +48,11 @@ def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.select("row_no", "measure", "zip", "date", "gap_position", *values)
 
 
+def weather_fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, how well the midpoint of two reports predicts the report between them."""
+    return weather.fill_accuracy(read_table(spark, data_dir, "weather"))
+
+
 def weather_dropped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measures are dropped as incomplete, and how many zips cause it."""
     return weather.dropped_measures(read_table(spark, data_dir, "weather"))

@@ -34,11 +34,24 @@ SELECT row_no, measure, zip, date, gap_position, previous_value, next_value, fil
 FROM ({CELLS}) WHERE value IS NULL
 """
 
+WEATHER_FILL_ACCURACY = f"""
+WITH days AS (
+    SELECT * FROM ({CELLS}) QUALIFY row_no = max(row_no) OVER (PARTITION BY zip, date)
+), triples AS (
+    SELECT measure, value, lag(value) OVER series AS earlier, lead(value) OVER series AS later
+    FROM days WINDOW series AS (PARTITION BY zip, measure ORDER BY date)
+)
+SELECT measure, count(*) AS checked_values, avg(abs(value - (earlier + later) / 2)) AS midpoint_mae,
+       avg(abs(value - earlier)) AS previous_value_mae, stddev_samp(value) AS std_value
+FROM triples WHERE value + earlier + later IS NOT NULL GROUP BY measure
+"""
+
 WEATHER_DROPPED_MEASURES = f"""
 SELECT measure, count(row_no) AS missing_before,
        count(row_no) FILTER (filled_value IS NULL) AS missing_after,
        count(DISTINCT zip) FILTER (filled_value IS NULL) AS blocking_zips, missing_after = 0 AS kept
-FROM (SELECT unnest({list(FEED_MEASURES)}) AS measure) LEFT JOIN ({WEATHER_GAP_FILL}) USING (measure)
+FROM (SELECT unnest({list(FEED_MEASURES)}) AS measure)
+LEFT JOIN ({WEATHER_GAP_FILL}) USING (measure)
 GROUP BY measure
 """
 
@@ -57,7 +70,7 @@ JOIN weather USING (row_no)
 
 WEATHER_EVENT_ONE_HOT = """
 WITH named AS (SELECT row_no, coalesce(events, 'sunny') AS event FROM weather),
-     listed AS (SELECT *, (SELECT list(DISTINCT event ORDER BY event) FROM named) AS found FROM named)
+listed AS (SELECT *, (SELECT list(DISTINCT event ORDER BY event) FROM named) AS found FROM named)
 SELECT row_no, event, (list_position(found, event) - 1)::INT AS category_index,
        [category = event FOR category IN found] AS indicators
 FROM listed

@@ -45,16 +45,13 @@ def _typed_field(index: int, field: StructField) -> Column:
     return (day_key(parse_dayfirst(value)) if field.name == "date" else value).alias(field.name)
 
 
-def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_weather_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a whole weather feed from CSV, in the form that `clean_weather` takes.
 
-    The feed may have any measures. `row_no` follows the order of the lines within each file split.
+    The feed may have any measures. `row_no` rises along each file split, and the result is stored
+    so that every reader sees the same numbers.
     """
-    inferred = normalize_columns(read_csv(spark, path))
-    declared = {
-        field.name: csv_value(F.col(field.name).cast("string"), field.dataType)
-        for field in _DELIVERED
-        if field.name in inferred.columns
-    }
-    typed = inferred.withColumns(declared)
-    return materialize(typed.select(F.monotonically_increasing_id().alias("row_no"), "*"))
+    feed = normalize_columns(read_csv(spark, path, WEATHER, multiline))
+    if "row_no" in feed.columns:
+        return feed
+    return materialize(feed.select(F.monotonically_increasing_id().alias("row_no"), "*"))

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import hour_of
 from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
-from flowcast.operators.splits import Period, holdout_range, wall_clock
+from flowcast.operators.splits import Period, holdout_range
 from flowcast.plans.flow_store import COUNT_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
 from flowcast.sources import files

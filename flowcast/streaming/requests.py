@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_records
+from flowcast.operators.frames import spread
 from flowcast.operators.requests import STATUSES, hourly_health, request_statuses
 from flowcast.schema import FEATURES
 from flowcast.sources.keyed_table import KeyedTable, by_period
@@ -77,7 +78,7 @@ class RequestHealth:
 
     def apply(self, requests: DataFrame, batch: int) -> None:
         """Take in one micro-batch. Doing so again changes nothing."""
-        with cached(request_statuses(requests, self.features).distinct()) as arrived:
+        with cached(request_statuses(spread(requests), self.features).distinct()) as arrived:
             self.seen.upsert(arrived, batch)
             with cached(hourly_health(self.seen.lookup(arrived, on=["hour_start"]))) as recounted:
                 self.hours.upsert(recounted, batch)

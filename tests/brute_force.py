@@ -12,7 +12,8 @@ from flowcast.schema import FEATURES, FEED_MEASURES
 
 
 def day_first(text: str | None) -> datetime | None:
-    found = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4})(?: (\d\d?):(\d\d)(?::(\d\d))?)?", text or "", re.A)
+    form = r"(\d\d?)/(\d\d?)/(\d{4})(?: (\d\d?):(\d\d)(?::(\d\d))?)?"
+    found = re.fullmatch(form, text or "", re.ASCII)
     if not found:
         return None
     day, month, year, *time = map(int, found.groups("0"))
@@ -39,7 +40,8 @@ def weather_records(content: str | None) -> list[tuple]:
 
     def field(line: list[str], name: str) -> str | None:
         text = line[header.index(name)] if name in header[: len(line)] else ""
-        return None if text in ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None") else text
+        null_words = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+        return None if text in null_words else text
 
     def number(text: str | None, kind: type) -> float | None:
         try:

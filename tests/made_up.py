@@ -64,7 +64,7 @@ def trips() -> list[tuple]:
     rows = []
     for number in range(1500):
         day = datetime.combine(dice.choice(DAYS), datetime.min.time())
-        start = day + timedelta(hours=dice.choice([0, 1, 7, 8, 12, 22, 23]), minutes=dice.randrange(60))
+        start = day.replace(hour=dice.choice([0, 1, 7, 8, 12, 22, 23]), minute=dice.randrange(60))
         end = start + timedelta(minutes=dice.choice([-90, 5, 20, 45, 3000]))
         loaded = start.replace(minute=0) + timedelta(hours=dice.choice([1] * 8 + [-2, 24, 25, 900]))
         trip_id = None if dice.random() < 0.1 else number % 1400
@@ -101,8 +101,8 @@ def weather_files() -> list[tuple]:
         "Date,Zip\n",
         "Date,Max TemperatureF,Events,Zip\r\n30/6/2015,71,Rain,100\r\n\r\n2/7/2015,T,,100\r\n",
         "\nzip,DATE,EVENTS,events, CloudCover\n100,30/06/2015,NA,Fog,3\n100,30/6/2015,na,Fog,4",
-        'Note,"Date",Zip,Events\n"a, ""b""\nc","1/7/2015",200,"Fog, ""thick"""\n5" rain,3/7/2015,200\n',
-        "Date,Zip,CloudCover\n1/8/2015\n1/8/2015,100.0,1\n1/8/2015,+300,-.5,x,y\n8/13/2015,100, 2\n,,",
+        'Note,"Date",Zip,Events\n"a, ""b""\nc","1/7/2015",200,"Fog, ""x"""\n5" rain,3/7/2015,200\n',
+        "Date,Zip,CloudCover\n1/8/2015\n1/8/2015,100.0,1\n1/8/2015,+300,-.5,x\n8/13/2015,1, 2\n,,",
         "Date,Zip,CloudCover\n2/7/2015,100,1e2\n2/7/2015,100,Infinity\n4/7/2015,100,5d\n \n",
     ]
     return [

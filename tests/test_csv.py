@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from flowcast.operators.frames import small_table
@@ -52,11 +53,17 @@ def test_types_are_inferred_after_null_words_are_removed(spark, feed):
     assert rows_of(table)[1] == ("2/7/2015", None, "T", False, 'Fog, "thick"', 100)
 
 
-def test_a_schema_picks_columns_by_name(spark, feed):
-    table = read_csv(spark, feed, StructType.fromDDL("zip long, precipitationin double"))
-    assert rows_of(table) == [(100, 0.5), (100, None), (100, 1.5)]
-    with pytest.raises(ValueError, match="cloudcover"):
-        read_csv(spark, feed, StructType.fromDDL("cloudcover double"))
+def test_a_schema_types_columns_by_name(spark, feed):
+    table = read_csv(spark, feed, StructType.fromDDL("zip string, precipitationin double"))
+    expected = [("100", 0.5), ("100", None), ("100", 1.5)]
+    assert rows_of(table.select("Zip", "PrecipitationIn")) == expected
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Zip,CloudCover\n100,1\n")
+    (tmp_path / "b.csv").write_text("CloudCover,Zip\n2,200\n")
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def test_a_csv_feed_can_be_cleaned(spark, feed):
@@ -70,7 +77,9 @@ def test_a_dataset_keeps_names_types_values_and_nulls(spark, settings, tmp_path)
         (None, datetime(2015, 8, 1, 0, 0, 1, 5), None, None, ""),
         (-1, None, 1e-300, False, None),
     ]
-    table = small_table(spark, rows, 'n long, t timestamp_ntz, x double, `a, "b" ` boolean, s string')
+    table = small_table(
+        spark, rows, 'n long, t timestamp_ntz, x double, `a, "b" ` boolean, s string'
+    )
     with settings({"spark.sql.session.timeZone": "America/Los_Angeles"}):
         write_dataset(table, str(tmp_path))
         restored = read_dataset(spark, str(tmp_path))
@@ -78,8 +87,16 @@ def test_a_dataset_keeps_names_types_values_and_nulls(spark, settings, tmp_path)
         assert set(rows_of(restored)) == set(rows)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, feed, tmp_path):
+    with pytest.raises(FileExistsError, match="weather.csv"):
+        write_dataset(spark.range(1), str(tmp_path))
+    assert read_csv(spark, feed).count() == 3
+
+
 def test_parquet_tables_may_have_raw_names_but_must_have_every_column(spark, tmp_path):
-    raw = small_table(spark, [(7, None, "{}")], "`Request ID` long, Received_At timestamp_ntz, BODY string")
+    raw = small_table(
+        spark, [(7, None, "{}")], "`Request ID` long, Received_At timestamp_ntz, BODY string"
+    )
     raw.write.parquet(str(tmp_path / "score_requests.parquet"))
     raw.write.parquet(str(tmp_path / "weather_files.parquet"))
     table = read_table(spark, str(tmp_path), "score_requests")

@@ -93,10 +93,13 @@ def test_the_split_covers_the_history_and_shifts_by_the_training_minimum(spark,
 
 
 def test_the_split_ignores_partitioning_and_draws_each_copy_apart(spark):
-    rows = spark.range(4000).selectExpr("if(id < 2000, 0, id) AS station", "1 AS date", "id % 2 AS x")
+    rows = spark.range(4000).selectExpr(
+        "if(id < 2000, 0, id) AS station", "1 AS date", "id % 2 AS x"
+    )
     divided = rows_of(random_split(rows))
     assert_same_rows(random_split(rows.repartition(5).sortWithinPartitions("x")), divided)
-    assert np.mean([row[-1] == "test" for row in divided if row[0] == 0]) == pytest.approx(0.3, abs=0.05)
+    copies_tested = [row[-1] == "test" for row in divided if row[0] == 0]
+    assert np.mean(copies_tested) == pytest.approx(0.3, abs=0.05)
     assert sorted(rows_of(random_split(rows, seed=1))) != sorted(divided)
     sizes = dict(rows_of(random_folds(rows, 3).groupBy("fold").count()))
     assert sizes == pytest.approx({0: 1333, 1: 1333, 2: 1333}, rel=0.1)

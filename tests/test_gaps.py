@@ -30,7 +30,8 @@ def fill(df, in_blocks=False):
 
 
 def test_gaps_close_by_halves_and_ends_stay_open(spark):
-    before = [[10, None, 20], [10, None, math.nan, None, 26], [None, 5, 7], [5, 7, None], [None] * 2]
+    before = [[10, None, 20], [10, None, math.nan, None, 26]]
+    before += [[None, 5, 7], [5, 7, None], [None] * 2]
     after = [[10, 15, 20], [10, 18, 22, 24, 26], [None, 5, 7], [5, 7, None], [None] * 2]
     assert_same_rows(fill(table(spark, before)), numbered(after))
 
@@ -47,7 +48,9 @@ def test_the_fill_equals_the_step_by_step_rule_and_is_idempotent(spark, many_ser
 def test_a_series_too_long_for_the_window_buffer(spark):
     dice = random.Random(5)
     long_series = [[dice.choice([None, None, dice.random()]) for _ in range(6000)] + [None] * 9]
-    assert_same_rows(fill(table(spark, long_series)), numbered(map(brute_force.fill_gaps, long_series)))
+    assert_same_rows(
+        fill(table(spark, long_series)), numbered(map(brute_force.fill_gaps, long_series))
+    )
 
 
 def test_blocks_give_the_same_result_when_gaps_span_whole_blocks(spark):
@@ -95,7 +98,10 @@ def test_one_open_gap_drops_a_column_for_every_zip(spark):
         (5, "no date", 200, None, 1.0, "ok", None),
         (6, "1/7/2015", None, None, 1.0, "ok", None),
     ]
-    schema = "row_no long, Date string, Zip long, `Max Heat` int, Gust double, Note string, Events string"
+    schema = (
+        "row_no long, Date string, Zip long, `Max Heat` int, Gust double, Note string, "
+        "Events string"
+    )
     cleaned = clean_weather(small_table(spark, rows, schema))
     assert cleaned.columns == ["row_no", "date", "zip", "max_heat", "events"]
     expected = [(1, 1, "sunny"), (2, 3, "Fog"), (3, 2, "sunny"), (4, 7, "")]

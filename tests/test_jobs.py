@@ -42,14 +42,16 @@ def test_the_files_hold_what_the_data_gave_and_a_rerun_replaces_them(spark, awkw
 
 def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny):
     folder = RunFolder.at(str(tmp_path))
-    (summary,) = forecast.run_forecast(read_inputs(spark, awkward_dir), str(tmp_path), candidates=tiny).collect()
+    inputs = read_inputs(spark, awkward_dir)
+    (summary,) = forecast.run_forecast(inputs, str(tmp_path), candidates=tiny).collect()
     series = read_dataset(spark, folder.prediction_series).toPandas()
     board = spark.read.csv(folder.candidate_metrics, header=True, inferSchema=True).toPandas()
     bundle = load_model(spark, folder.model)
     split = train_test_split(spark, awkward_dir).toPandas()
     assert summary.history_rows == read_dataset(spark, folder.history).count()
     assert summary.holdout_rows == read_dataset(spark, folder.holdout).count() == len(series)
-    assert (summary.zero_mae, summary.mae) == pytest.approx((series.flow.abs().mean(), series.residual.abs().mean()))
+    assert summary.zero_mae == pytest.approx(series.flow.abs().mean())
+    assert summary.mae == pytest.approx(series.residual.abs().mean())
     assert (summary.model, summary.test_mae) == (board.model[board.mae.idxmin()], board.mae.min())
     assert (summary.model, summary.target_offset) == (bundle.name, bundle.offset)
     assert set(board.test_rows) == {(split.split == "test").sum()}
@@ -76,7 +78,9 @@ def stages(monkeypatch):
     return calls, failing
 
 
-def test_a_failing_stage_ends_the_run_and_a_restart_goes_on_from_it(spark, awkward_dir, tmp_path, stages, tiny):
+def test_a_failing_stage_ends_the_run_and_a_restart_goes_on_from_it(
+    spark, awkward_dir, tmp_path, stages, tiny
+):
     calls, failing = stages
     inputs = read_inputs(spark, awkward_dir)
 
@@ -100,15 +104,18 @@ def test_a_failing_stage_ends_the_run_and_a_restart_goes_on_from_it(spark, awkwa
 
 def test_a_degraded_week_brings_a_new_version(spark, awkward_dir, tmp_path, tiny):
     rows = feature_rows(spark, awkward_dir)
-    surge_then_calm = "CASE WHEN date < '2015-08-01' THEN flow WHEN date < '2015-08-08' THEN flow * 50 ELSE 0 END"
+    surge_then_calm = "flow * if(date < '2015-08-01', 1, if(date < '2015-08-08', 50, 0))"
     rows = materialize(rows.withColumn("flow", F.expr(surge_then_calm)))
     forest = {"random_forest": tiny["random_forest"]}
-    weeks = retraining.retrain_on_degradation(rows, str(tmp_path), DEFAULT_HOLDOUT.start, forest).collect()
+    report = retraining.retrain_on_degradation(rows, str(tmp_path), DEFAULT_HOLDOUT.start, forest)
+    weeks = report.collect()
     assert [week.period_start.day for week in weeks] == [1, 15, 29]
-    assert [(week.model_version, week.degraded) for week in weeks] == [(1, True), (2, False), (2, False)]
+    assert [week.model_version for week in weeks] == [1, 2, 2]
+    assert [week.degraded for week in weeks] == [True, False, False]
     assert all(week.degraded == (week.mae > week.threshold) for week in weeks)
     for before, week in pairwise(weeks):
-        known = history_before(rows, week.period_start).count() if before.degraded else before.known_rows
+        earlier = history_before(rows, week.period_start)
+        known = earlier.count() if before.degraded else before.known_rows
         assert week.known_rows == known
     assert weeks[1].target_offset > weeks[0].target_offset
     assert load_model(spark, str(tmp_path / "versions" / "1")).offset == weeks[0].target_offset
@@ -123,8 +130,10 @@ def test_the_command_line_goes_from_tables_to_answers(spark, awkward_dir, tmp_pa
     cli.main(["export", *out, *requests])
     cli.main(["score", *out, *requests, "--answers", str(tmp_path / "batch")])
     cli.main(["follow", *out, *requests, "--answers", str(tmp_path / "stream")])
-    batch, stream = (spark.read.parquet(str(tmp_path / way / "answers")) for way in ("batch", "stream"))
+    batch, stream = (
+        spark.read.parquet(str(tmp_path / way / "answers")) for way in ("batch", "stream")
+    )
     assert_same_rows(stream, rows_of(batch))
     series = read_dataset(spark, RunFolder.at(str(tmp_path / "run")).prediction_series)
-    served = [json.loads(response)["prediction"] for (response,) in rows_of(batch.select("response"))]
+    served = [json.loads(answer.response)["prediction"] for answer in batch.collect()]
     assert_same_rows(served, rows_of(series.select("flow_pred")))

@@ -3,13 +3,14 @@
 import json
 import math
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flowcast.functions import metrics
+from flowcast.functions.times import wall_clock
 from flowcast.ml import candidates, inspection, per_station, scoring, training, validation
 from flowcast.ml.bundle import load_model, save_model
 from flowcast.operators import evaluation
@@ -66,7 +67,8 @@ def test_the_first_listed_wins_a_tie(spark):
 
 def test_the_standard_candidates_have_their_full_size():
     forest, boosted = candidates.standard_candidates().values()
-    assert (forest.getNumTrees(), forest.getSeed(), forest.getFeatureSubsetStrategy()) == (100, 42, "all")
+    assert (forest.getNumTrees(), forest.getSeed()) == (100, 42)
+    assert forest.getFeatureSubsetStrategy() == "all"
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 5, 0.1)
 
 
@@ -79,7 +81,8 @@ def test_the_board_describes_the_test_rows_and_picks_the_lowest_error(selection)
         train, test = scored[scored.split == "train"], scored[scored.split == "test"]
         error = (test.flow - test.flow_pred).abs()
         label = (test.flow + row.target_offset).abs().clip(lower=metrics.EPSILON)
-        assert (row.history_rows, row.train_rows, row.test_rows) == (len(scored), len(train), len(test))
+        assert row.history_rows == len(scored)
+        assert (row.train_rows, row.test_rows) == (len(train), len(test))
         assert row.target_offset == abs(train.flow.min())
         assert (row.mae, row.mape) == pytest.approx((error.mean(), (error / label).mean()))
         assert row.mae < 0.95 * test.flow.abs().mean()
@@ -98,15 +101,18 @@ def test_either_model_survives_saving_and_beats_zero(spark, rows, selection, pos
     save_model(spark, fitted, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
     assert replace(loaded, model=None) == replace(fitted, model=None)
-    before, after = (scoring.score_table(holdout_range(rows), bundle) for bundle in (fitted, loaded))
+    before, after = (
+        scoring.score_table(holdout_range(rows), bundle) for bundle in (fitted, loaded)
+    )
     assert rows_of(after) == rows_of(before)
     assert relative_error(after) < 0.95
 
 
-def test_a_half_replaced_model_is_refused(spark, selection, tmp_path):
-    save_model(spark, selection.bundles[0], str(tmp_path))
-    selection.bundles[1].model.write().overwrite().save(str(tmp_path / "regressor"))
-    with pytest.raises(ValueError, match="another model"):
+def test_a_save_that_is_cut_short_leaves_no_model(spark, selection, tmp_path):
+    save_model(spark, selection.winner, str(tmp_path))
+    with pytest.raises(AttributeError):
+        save_model(spark, replace(selection.winner, model=None), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
         load_model(spark, str(tmp_path))
 
 
@@ -123,16 +129,18 @@ def test_importance_finds_the_hour_and_ignores_constants(spark, selection, awkwa
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
     assert ranked.importance_rank["hour"] <= 5
-    shares = dict(rows_of(models.feature_importance(spark, "", awkward_model).select("feature", "importance")))
+    of_awkward_model = inspection.feature_importance(spark, load_model(spark, awkward_model))
+    shares = dict(rows_of(of_awkward_model.select("feature", "importance")))
     assert shares["cloudcover"] == shares["max_visibilitymiles"] == 0
 
 
 def test_the_boosting_curve_falls_and_ends_at_the_model(selection):
     boosted = selection.bundles[1]
-    curve = inspection.boosting_curve(replace(selection, winner=boosted)).toPandas().sort_values("round")
+    curve = inspection.boosting_curve(replace(selection, winner=boosted)).sort("round").toPandas()
     assert list(curve["round"]) == list(range(1, 11))
     assert curve.train_mse.is_monotonic_decreasing
-    assert curve.train_mse.iloc[-1] == pytest.approx(dict(rows_of(training.training_errors(selection)))[boosted.name])
+    train_mse = dict(rows_of(training.training_errors(selection)))
+    assert curve.train_mse.iloc[-1] == pytest.approx(train_mse[boosted.name])
     assert curve.test_mae.iloc[-1] == pytest.approx(boosted.test_mae)
     assert list(curve[curve.best].test_mae) == [curve.test_mae.min()]
 
@@ -148,12 +156,15 @@ def test_any_regressor_can_compete_and_be_served(spark, awkward_dir, tmp_path):
     assert all(math.isfinite(flow) for (flow,) in rows_of(answers.select("flow_pred")))
 
 
-def test_every_request_gets_a_prediction_or_an_error(spark, awkward_dir, awkward_model, awkward_bundle):
+def test_every_request_gets_a_prediction_or_an_error(
+    spark, awkward_dir, awkward_model, awkward_bundle
+):
     bodies = {number: body for number, _, body in made_up.score_requests()}
     answers = score_records(spark, awkward_dir, awkward_model).collect()
     assert len(answers) == len(made_up.score_requests())
     for answer in answers:
-        assert (answer.status, answer.feature) == brute_force.check_request(bodies[answer.request_id])[:2]
+        status, feature, _ = brute_force.check_request(bodies[answer.request_id])
+        assert (answer.status, answer.feature) == (status, feature)
         if answer.status == "ok":
             assert answer.error is None
             assert answer.flow_pred == answer.raw_prediction - awkward_bundle.offset
@@ -176,21 +187,46 @@ def test_table_and_request_scoring_agree(spark, awkward_dir, awkward_rows):
     assert_same_rows(verdicts, [("random_forest", True, size), ("boosted_trees", True, size)])
 
 
-def test_forecasts_ahead_feed_on_themselves(spark, awkward_dir, awkward_model, awkward_rows, awkward_bundle):
+def test_forecasts_ahead_feed_on_themselves(
+    spark, awkward_dir, awkward_model, awkward_rows, awkward_bundle
+):
     steps = models.recursive_forecast(spark, awkward_dir, awkward_model).collect()
     forecast = {(row.station, row.step): row for row in steps}
     given, seen = [], {}
     for row in holdout_range(awkward_rows).orderBy("date", "row_no").collect():
         step = seen[row.station] = seen.get(row.station, 0) + 1
         if step <= 12:
-            fed = {f"last_{k}_flow": forecast[row.station, step - k].flow_pred for k in LAGS if k < step}
+            fed = {
+                f"last_{k}_flow": forecast[row.station, step - k].flow_pred
+                for k in LAGS
+                if k < step
+            }
             given.append((*(row.asDict() | fed).values(), step))
     replayed = small_table(spark, given, awkward_rows.withColumn("step", F.lit(0)).schema)
     expected = scoring.score_table(replayed, awkward_bundle).select(*steps[0].asDict())
     assert_same_rows(steps, rows_of(expected))
 
 
-def test_error_reports_equal_sums_over_the_scored_rows(spark, awkward_dir, awkward_model, awkward_rows, awkward_bundle):
+def test_the_next_hour_is_forecast_as_its_row_will_be_scored(
+    spark, learning_dir, rows, awkward_model
+):
+    hour = datetime(2015, 8, 12, 8)
+    forecast = models.next_hour_forecast(spark, learning_dir, awkward_model, hour)
+    assert forecast.count() == history_before(rows, hour).select("station").distinct().count()
+    observed = rows.where(F.col("date") == wall_clock(hour))
+    unrepeated = observed.groupBy("station").count().where("count = 1").select("station")
+    scored = scoring.score_table(
+        observed.join(unrepeated, "station"), load_model(spark, awkward_model)
+    )
+    columns = ["station", "date", *LAG_FEATURES, "flow_pred"]
+    expected = rows_of(scored.select(*columns))
+    assert len(expected) > 5
+    assert_same_rows(forecast.join(unrepeated, "station").select(*columns), expected)
+
+
+def test_error_reports_equal_sums_over_the_scored_rows(
+    spark, awkward_dir, awkward_model, awkward_rows, awkward_bundle
+):
     scored = scoring.score_table(rows_from(awkward_rows), awkward_bundle).toPandas()
     scored["residual"] = scored.flow - scored.flow_pred
     holdout = scored[scored.month == 8]
@@ -209,11 +245,12 @@ def test_error_reports_equal_sums_over_the_scored_rows(spark, awkward_dir, awkwa
         ],
     )
     limit, days = awkward_bundle.test_mae, scored.date.dt.date
+    daily = {day: summary(group) for day, group in scored.groupby(days)}
     assert_same_rows(
         models.monitor_forecast_error(spark, awkward_dir, awkward_model),
         [
-            (day, *summary(group), summary(scored[days <= day])[2], limit, summary(group)[2] > limit)
-            for day, group in scored.groupby(days)
+            (day, size, zero_mae, mae, summary(scored[days <= day])[2], limit, mae > limit)
+            for day, (size, zero_mae, mae) in daily.items()
         ],
     )
 
@@ -221,7 +258,8 @@ def test_error_reports_equal_sums_over_the_scored_rows(spark, awkward_dir, awkwa
 def test_a_station_model_equals_ridge_regression_on_its_rows(awkward_rows):
     history = history_before(awkward_rows)
     own = history.where("station = 1").toPandas()
-    design = np.hstack([np.eye(48)[own.hour + 24 * own.is_weekend], own[list(LAG_FEATURES)].fillna(0)])
+    slots = np.eye(48)[own.hour + 24 * own.is_weekend]
+    design = np.hstack([slots, own[list(LAG_FEATURES)].fillna(0)])
     penalty = np.diag([per_station.LEVEL_PENALTY] * 48 + [per_station.WEIGHT_PENALTY] * 4)
     expected = np.linalg.solve(design.T @ design + penalty, design.T @ own.flow)
     fitted = per_station.fit_station_models(history, min_rows=len(own)).where("station = 1")
@@ -250,7 +288,8 @@ def test_the_backtest_learns_only_from_earlier_rows(rows):
     first = Period(date(2014, 12, 1), date(2015, 1, 1))
     june = Period(date(2015, 6, 1), date(2015, 7, 1))
     without_history, tested = validation.rolling_backtest(rows, [first, june]).collect()
-    assert (without_history.history_rows, without_history.target_offset, without_history.mae) == (0, None, None)
+    assert without_history.history_rows == 0
+    assert without_history.target_offset is None and without_history.mae is None
     assert without_history.zero_mae > 0
     known = history_before(rows, june.start).selectExpr("count(*)", "abs(min(flow))").first()
     assert (tested.history_rows, tested.target_offset) == tuple(known)

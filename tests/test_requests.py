@@ -55,7 +55,9 @@ def test_nothing_may_surround_the_object(spark):
     tails = ["x", ",", "}", "]", "]}", good, f",{good}", ',{"seal":"x"}]}', '],"items":[' + good]
     tails += [" \r\n\t", "\0", "// note", '],"other":[1', ',{"seal":null}],"x":[0']
     heads = ["", " ", "[", ",", "null,", "\N{BYTE ORDER MARK}"]
-    assert_judged_by_the_rules(spark, [head + good + tail for head in heads for tail in ["", *tails]])
+    assert_judged_by_the_rules(
+        spark, [head + good + tail for head in heads for tail in ["", *tails]]
+    )
 
 
 def test_randomly_damaged_requests(spark):
@@ -86,7 +88,7 @@ def test_exported_records_are_acceptable_and_hold_the_holdout(spark, request, ta
     values = ", ".join(f"{name}::DOUBLE" for name in features_sql.FEATURE_COLUMNS)
     holdout = connect(data_dir).sql(features_sql.BUILD_FEATURES).filter(features_sql.IN_HOLDOUT)
     assert_same_rows(
-        [(station, hour, brute_force.check_request(record)[2]) for station, hour, record in exported],
+        [(*key, brute_force.check_request(record)[2]) for *key, record in exported],
         holdout.select(f"station, date, [{values}]").fetchall(),
     )
     lines = spark.read.text(str(tmp_path / "scoring_records"))

@@ -76,7 +76,9 @@ def test_forecasts_are_revised_until_they_equal_table_scoring(
     forecast = run_in_parts(
         streams.stream_trips_to_forecast, "trips", dies_in="predictions", model_path=awkward_model
     )
-    scored = score_table(rows_from(feature_rows(spark, awkward_dir)), load_model(spark, awkward_model))
+    scored = score_table(
+        rows_from(feature_rows(spark, awkward_dir)), load_model(spark, awkward_model)
+    )
     assert_same_rows(forecast, rows_of(scored.select(*forecast.columns)))
 
 
@@ -90,7 +92,9 @@ def test_no_requests_give_no_answers(spark, empty_dir, awkward_model):
     assert streams.score_stream(spark, empty_dir, model_path=awkward_model).count() == 0
 
 
-def test_a_stopped_backfill_goes_on_and_sets_late_trips_aside(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_backfill_goes_on_and_sets_late_trips_aside(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(files, "write_json", dying_writer("/open/commits/0000000001"))
         streams.stream_closed_hour_flow(spark, awkward_dir, str(tmp_path))

@@ -23,15 +23,19 @@ def trips(spark, *starts):
 
 def test_day_first_text_is_read_exactly_by_the_rule(spark):
     days = ["1/8/2015", "01/08/2015", "29/2/2015", "29/2/2016", "31/4/2015", "0/1/2015", "1/1/0000"]
-    days += ["6/25/2015", "1/8/15", "001/8/2015", "1/8/02015", "2015-08-01", "١/8/2015", "5/10/1582"]
-    times = ["", " 0:00", " 23:59:59", " 24:00", " 8:5", " 8:60", " 8:05:60", " 8:05:1", " 8:", " 8"]
+    days += ["6/25/2015", "1/8/15", "001/8/2015", "1/8/02015", "2015-08-01", "١/8/2015"]
+    days += ["5/10/1582"]
+    times = ["", " 0:00", " 23:59:59", " 24:00", " 8:5", " 8:60", " 8:05:60", " 8:05:1"]
+    times += [" 8:", " 8"]
     times += ["  8:05", " 8:05 ", "\n", "T08:05", " 8:05:01.5", " 8:05Z", " 008:05"]
     cases = [day + time for day, time in product(days, times)] + [None, "", " 1/8/2015", "now"]
     parsed = texts(spark, *cases).select(
         "text", parse_dayfirst(F.col("text")), parse_dayfirst_hour(F.col("text"))
     )
     expected = [(text, brute_force.day_first(text)) for text in cases]
-    assert_same_rows(parsed, [(text, t, t and t.replace(minute=0, second=0)) for text, t in expected])
+    assert_same_rows(
+        parsed, [(text, t, t and t.replace(minute=0, second=0)) for text, t in expected]
+    )
 
 
 def test_further_formats_are_tried_in_turn(spark):

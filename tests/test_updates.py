@@ -68,11 +68,14 @@ def test_merging_the_same_trips_again_changes_nothing(spark, awkward_dir, tmp_pa
     assert_matches_sql(again, updates_sql.MERGE_LATE_TRIPS, awkward_dir)
 
 
-def test_the_refreshed_lag_table_equals_a_fresh_one_also_after_a_rerun(spark, awkward_dir, tmp_path):
+def test_the_refreshed_lag_table_equals_a_fresh_one_also_after_a_rerun(
+    spark, awkward_dir, tmp_path
+):
     for _ in range(2):
         changes = updates.refresh_flow_lags(spark, awkward_dir, str(tmp_path))
         assert_matches_sql(changes, updates_sql.REFRESH_FLOW_LAGS, awkward_dir)
-        assert_matches_sql(LagStore(spark, str(tmp_path)).lags.read(), flows_sql.FLOW_LAGS, awkward_dir)
+        stored = LagStore(spark, str(tmp_path)).lags.read()
+        assert_matches_sql(stored, flows_sql.FLOW_LAGS, awkward_dir)
 
 
 def expected_weather(data_dir):
@@ -80,7 +83,9 @@ def expected_weather(data_dir):
     for row in pq.read_table(f"{data_dir}/weather.parquet").sort_by("row_no").to_pylist():
         time = brute_force.day_first(row["date"])
         if time and row["zip"] is not None:
-            measures = [None if row[m] is None or math.isnan(row[m]) else row[m] for m in FEED_MEASURES]
+            measures = [
+                None if row[m] is None or math.isnan(row[m]) else row[m] for m in FEED_MEASURES
+            ]
             feed[row["zip"], time.date()] = (*measures, row["events"], None, "kept")
     current = dict(feed)
     deliveries = pq.read_table(f"{data_dir}/weather_files.parquet").to_pylist()
