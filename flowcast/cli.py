@@ -1,6 +1,7 @@
 """Forecast the hourly net flow of bikes at each station."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Sequence
@@ -14,7 +15,9 @@ from flowcast.ml.scoring import score_records
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period
 from flowcast.plans import forecast, modelling, preparation
 from flowcast.plans.layout import RunFolder
+from flowcast.queries.catalog import all_queries
 from flowcast.schema import FEATURES
+from flowcast.session import session_builder
 from flowcast.sources.database import Database, read_jdbc
 from flowcast.sources.outputs import store
 from flowcast.sources.tables import Inputs, read_network, read_table
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowcast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("flowcast").getOrCreate()
+    spark = session_builder().getOrCreate()
     options.command(spark, options).show(truncate=False)
 
 
@@ -80,6 +83,14 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.read().groupBy("status").count()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """run a ready-made query and keep its result as Parquet"""
+    query, folder = all_queries()[options.name], f"{options.out}/queries/{options.name}"
+    writes_files = "out_dir" in inspect.signature(query).parameters
+    result = query(spark, options.data, **({"out_dir": folder} if writes_files else {}))
+    return store(result, f"{folder}/result")
+
+
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     if not options.data and not (options.jdbc_url and options.weather_csv):
         raise SystemExit("Give --data, or both --jdbc-url and --weather-csv")
@@ -147,4 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     add("follow", _follow, requests, answers).add_argument(
         "--every", help="keep running, and look for new files this often, e.g. '10 seconds'"
     )
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data", required=True, help="folder with the input tables as Parquet")
     return parser

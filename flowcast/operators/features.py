@@ -11,7 +11,7 @@ from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import add_calendar_parts, add_day_type
 from flowcast.operators.encoding import find_categories, indicator_names, one_hot
 from flowcast.operators.flows import COUNT_KEYS, hourly_net_flow
-from flowcast.operators.frames import project_columns
+from flowcast.operators.frames import project_columns, union_all
 from flowcast.operators.lags import add_lags, add_next_lags, recent_flows
 from flowcast.operators.splits import history_before
 from flowcast.operators.weather import (
@@ -39,13 +39,17 @@ NOT_FEATURES = ("date", "flow", "row_no")
 STANDARD_COLUMNS = tuple(dict.fromkeys((*COUNT_KEYS, "flow", *FEATURES)))
 
 
-def lagged_weather_rows(flow: DataFrame, weather: DataFrame) -> DataFrame:
+def lagged_weather_rows(
+    flow: DataFrame, weather: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Pair station-hours with their day's weather rows and add the lags of the paired series.
 
     Lags count paired rows in the order of date and `row_no`, so a repeated weather day shifts them.
     A day may be repeated without limit, but from the sixth copy on all lags lie within the hour
     itself. The window therefore sees six narrow copies of an hour at most, and the sixth stands
     for all later ones when the weather is joined in.
+
+    `earlier` can hold rows of the paired series from before `flow`. They only supply lags.
     """
     last_copy = max(LAGS) + 1
     copy = F.row_number().over(Window.partitionBy("zip", "date").orderBy("row_no"))
@@ -54,21 +58,26 @@ def lagged_weather_rows(flow: DataFrame, weather: DataFrame) -> DataFrame:
         .where(F.col("_copy") <= last_copy)
         .withColumnRenamed("row_no", "_row_no")
     )
-    lagged = add_lags(join_weather(flow, leading), order_by=("date", "_copy"))
+    paired = join_weather(flow, leading)
+    series = paired if earlier is None else union_all([paired, earlier])
+    lagged = add_lags(series, order_by=("date", "_copy"))
     stands_for = f"row_no = _row_no OR (_copy = {last_copy} AND row_no > _row_no)"
     return join_weather(lagged, weather).where(stands_for).drop("_copy", "_row_no")
 
 
 def features_from_flow(
-    flow: DataFrame, weather: DataFrame, categories: Sequence[str] | None = EVENTS
+    flow: DataFrame,
+    weather: DataFrame,
+    categories: Sequence[str] | None = EVENTS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """The feature rows for a flow series and cleaned weather.
+    """The feature rows for a flow series and cleaned weather, lagged by `lagged_weather_rows`.
 
     There is a column for each measure of `weather` and for each event in `categories`. With
     `categories=None` the paired rows are stored first and their own events are used. The last
     column, the weather's `row_no`, tells the repeats of a station-hour apart.
     """
-    rows = lagged_weather_rows(flow, weather)
+    rows = lagged_weather_rows(flow, weather, earlier)
     if categories is None:
         rows = materialize(rows)
         categories = find_categories(rows, "events")

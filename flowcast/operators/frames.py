@@ -90,6 +90,12 @@ def first_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     return sort_series(df, order_by).limit(n).select(position.alias("position"), "*")
 
 
+def last_rows(df: DataFrame, keys: Sequence[str], order_by: str, n: int) -> DataFrame:
+    """The last `n` rows of each key. Each task drops its other rows before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order_by)))
+    return df.withColumn("_rank", rank).where(f"_rank <= {n}").drop("_rank")
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with the table's `row_count` and `column_count`."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))

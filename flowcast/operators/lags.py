@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.times import hour_number
+from flowcast.operators.frames import last_rows
 from flowcast.schema import LAGS
 
 
@@ -63,9 +64,7 @@ def recent_flows(flow: DataFrame, depth: int = max(LAGS)) -> DataFrame:
 
     Each task passes on at most `depth` rows per station.
     """
-    newest_first = Window.partitionBy("station").orderBy(F.desc("date"))
-    ranked = flow.withColumn("_rank", F.row_number().over(newest_first))
-    newest = ranked.where(F.col("_rank") <= depth)
+    newest = last_rows(flow, ["station"], "date", depth)
     recent = F.sort_array(F.collect_list(F.struct("date", "flow")), asc=False)
     return newest.groupBy("station", "zip").agg(recent.alias("recent"))
 

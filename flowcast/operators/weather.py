@@ -5,6 +5,7 @@ A zip should report once a day, but nothing here assumes so: days may be absent
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,13 @@ from flowcast.functions.columns import number_sql, quoted
 from flowcast.functions.times import day_key
 from flowcast.operators import series
 from flowcast.operators.calendar import day_of
-from flowcast.operators.frames import compute_once, fill_constant, normalize_columns, one_row_each
+from flowcast.operators.frames import (
+    compute_once,
+    fill_constant,
+    last_rows,
+    normalize_columns,
+    one_row_each,
+)
 from flowcast.operators.gaps import fill_gaps, list_gaps
 from flowcast.operators.quality import drop_incomplete_columns
 from flowcast.schema import NO_EVENT
@@ -112,10 +119,13 @@ def dropped_measures(raw: DataFrame) -> DataFrame:
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
-    """The last report of each zip and day. Tasks drop their outdated ones before the shuffle."""
-    newest_first = Window.partitionBy("zip", "date").orderBy(F.desc("row_no"))
-    ranked = reports.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    """The last report of each zip and day."""
+    return last_rows(reports, ["zip", "date"], "row_no", 1)
+
+
+def reports_from(reports: DataFrame, day: date) -> DataFrame:
+    """The reports of `day` and later."""
+    return reports.where(F.col("date") >= F.lit(str(day)).cast("date"))
 
 
 def fill_accuracy(raw: DataFrame) -> DataFrame:

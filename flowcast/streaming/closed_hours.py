@@ -15,7 +15,7 @@ from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import hour_of
 from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
 from flowcast.operators.splits import Period, holdout_range
-from flowcast.plans.flow_store import COUNT_COLUMNS
+from flowcast.plans.flow_store import COUNT_COLUMNS, FLOW_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
 from flowcast.sources import files
 from flowcast.sources.keyed_table import Batch, KeyedTable, by_period
@@ -84,8 +84,7 @@ class ClosedHours:
 
     def read(self) -> DataFrame:
         """The flow of all closed hours."""
-        schema = "station bigint, date timestamp_ntz, zip bigint, flow bigint"
-        return read_batches(self.spark, f"{self.out_dir}/closed", schema)
+        return read_batches(self.spark, f"{self.out_dir}/closed", FLOW_COLUMNS)
 
     def read_late_trips(self) -> DataFrame:
         """The trips that came too late to be counted."""

@@ -28,16 +28,19 @@ class LiveScoring:
         self.out_dir = out_dir
         self.answers = f"{out_dir}/answers"
         self.json_col = json_col
+        self._reader = spark.read
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of requests from where the last run on this folder stopped."""
         answers = score_records(requests, self.bundle, self.json_col).drop(self.json_col)
+        # Until there are answers, their schema cannot be found from the files.
+        self._reader = self.spark.read.schema(answers.schema)
         writer = answers.writeStream.format("parquet").option("path", self.answers)
         return start(writer, self.out_dir, every)
 
     def read(self) -> DataFrame:
         """All answers so far."""
-        return self.spark.read.parquet(self.answers)
+        return self._reader.parquet(self.answers)
 
 
 class RequestHealth:

@@ -2,10 +2,10 @@ import os
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
 
 from flowcast.queries.models import save_compact_model, stored_history
 from flowcast.schema import TABLES
+from flowcast.session import session_builder
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")
@@ -14,12 +14,12 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

@@ -58,6 +58,14 @@ def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny):
     assert "events_rain_3" in bundle.space.names
 
 
+def test_an_empty_holdout_gives_a_report_of_nulls(spark, awkward_dir, tmp_path, tiny):
+    next_year = Period(date(2016, 1, 1), date(2016, 2, 1))
+    inputs = read_inputs(spark, awkward_dir)
+    (summary,) = forecast.run_forecast(inputs, str(tmp_path), next_year, tiny).collect()
+    assert summary.holdout_rows == 0
+    assert {summary.zero_mae, summary.mae, summary.mape, summary.shifted_mape} == {None}
+
+
 @pytest.fixture
 def stages(monkeypatch):
     """Replaces the stages by stand-ins that note their calls. Those in `failing` raise."""
@@ -137,3 +145,10 @@ def test_the_command_line_goes_from_tables_to_answers(spark, awkward_dir, tmp_pa
     series = read_dataset(spark, RunFolder.at(str(tmp_path / "run")).prediction_series)
     served = [json.loads(answer.response)["prediction"] for answer in batch.collect()]
     assert_same_rows(served, rows_of(series.select("flow_pred")))
+
+
+def test_the_command_line_runs_a_query_by_name(spark, awkward_dir, tmp_path):
+    cli.main(["query", "trip_loss_audit", "--data", awkward_dir, "--out", str(tmp_path)])
+    folder = tmp_path / "queries" / "trip_loss_audit"
+    assert spark.read.parquet(str(folder / "result")).count() == 6
+    assert (folder / "quarantine").is_dir()

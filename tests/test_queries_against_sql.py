@@ -1,23 +1,19 @@
 """Every query that has a statement in SQL, against that statement."""
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from flowcast import queries
+from flowcast.queries.catalog import all_queries
 from tests.compare import assert_matches_sql
 
 
 def stated_queries():
-    for module in pkgutil.iter_modules(queries.__path__, prefix="flowcast.queries."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            functions = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(functions).items():
-                is_own = getattr(query, "__module__", None) == functions.__name__
-                if is_own and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

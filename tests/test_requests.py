@@ -74,6 +74,18 @@ def test_randomly_damaged_requests(spark):
     assert_judged_by_the_rules(spark, bodies)
 
 
+def test_monstrous_requests_get_a_verdict_and_do_not_fail_the_job(spark):
+    form = '{"station": 1, "last_1_flow": null, "hour": %s, "note": %s}'
+    bodies = [
+        form % (8, json.dumps("x" * 3_000_000)),
+        form % (json.dumps("1" * 100_000), 0),
+        form % (8, "[" * 100_000),
+    ]
+    requests = small_table(spark, [(body,) for body in bodies], "body string")
+    statuses = check_requests(requests, features=NEEDED).select("status")
+    assert rows_of(statuses) == [("ok",), ("bad_value",), ("malformed",)]
+
+
 def test_the_given_requests(spark, learning_dir):
     requests = read_table(spark, learning_dir, "score_requests").select("body")
     for body, *verdict in rows_of(check_requests(requests)):

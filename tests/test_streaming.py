@@ -1,6 +1,6 @@
 """The streams must end with the batch result, whatever the order, batching and interruptions."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,13 +9,17 @@ from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_table
 from flowcast.operators.frames import small_table
 from flowcast.operators.splits import rows_from
+from flowcast.operators.weather import clean_weather
 from flowcast.queries import flows_sql, streams, streams_sql
 from flowcast.queries.features import feature_rows
 from flowcast.queries.requests import score_records
 from flowcast.schema import STATIONS, TRIPS
 from flowcast.sources import files
+from flowcast.sources.tables import read_inputs, stream_table
 from flowcast.streaming.closed_hours import ClosedHours
-from tests import made_up
+from flowcast.streaming.flows import LiveForecast
+from flowcast.workspace import materialize
+from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -35,7 +39,7 @@ def run_in_parts(spark, tmp_path, monkeypatch):
         for part in range(3):
             made_up.add_file(data_dir, table, rows[part::3])
             if part == 1 and dies_in:
-                with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+                with monkeypatch.context() as broken, dying():
                     broken.setattr(files, "write_json", dying_writer(f"/{dies_in}/commits/"))
                     query(spark, data_dir, out_dir, **options)
             result = query(spark, data_dir, out_dir, **options)
@@ -44,6 +48,10 @@ def run_in_parts(spark, tmp_path, monkeypatch):
     return run
 
 
+def dying():
+    return pytest.raises(StreamingQueryException, match="machine lost")
+
+
 def dying_writer(fatal_path):
     write_json = files.write_json
 
@@ -82,6 +90,23 @@ def test_forecasts_are_revised_until_they_equal_table_scoring(
     assert_same_rows(forecast, rows_of(scored.select(*forecast.columns)))
 
 
+def test_forecasts_take_lags_from_earlier_periods(spark, awkward_dir, awkward_model, tmp_path):
+    def start_of(trip):
+        return brute_force.day_first(trip[1]) or datetime.min
+
+    in_order = sorted(made_up.trips(), key=start_of)
+    for part in (in_order[:1100], in_order[1100:1500], in_order[1500:], []):
+        made_up.add_file(tmp_path, "trips", part)
+    _, stations, weather = read_inputs(spark, awkward_dir)
+    since, out_dir = date(2015, 7, 1), str(tmp_path / "out")
+    cleaned = materialize(clean_weather(weather))
+    job = LiveForecast(stations, cleaned, awkward_model, out_dir, since, period="day")
+    job.start(stream_table(spark, str(tmp_path), "trips", files_per_batch=1)).awaitTermination()
+    assert job.predictions.version() == 4
+    scored = score_table(rows_from(feature_rows(spark, awkward_dir), since), job.bundle)
+    assert_same_rows(job.read(), rows_of(scored.select(*job.read().columns)))
+
+
 def test_every_request_is_answered_once(spark, run_in_parts, awkward_dir, awkward_model):
     answers = run_in_parts(streams.score_stream, "score_requests", model_path=awkward_model)
     expected = score_records(spark, awkward_dir, awkward_model).drop("raw_prediction", "error")
@@ -95,8 +120,8 @@ def test_no_requests_give_no_answers(spark, empty_dir, awkward_model):
 def test_a_stopped_backfill_goes_on_and_sets_late_trips_aside(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(files, "write_json", dying_writer("/open/commits/0000000001"))
+    with monkeypatch.context() as broken, dying():
+        broken.setattr(files, "write_json", dying_writer("/open/commits/2.json"))
         streams.stream_closed_hour_flow(spark, awkward_dir, str(tmp_path))
     for _ in range(2):
         flow = streams.stream_closed_hour_flow(spark, awkward_dir, str(tmp_path))

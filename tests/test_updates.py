@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flowcast.operators.calendar import time_of
 from flowcast.operators.frames import small_table
 from flowcast.plans.flow_store import LagStore
 from flowcast.plans.weather_store import WeatherStore
@@ -12,7 +13,7 @@ from flowcast.queries import flows_sql, updates, updates_sql
 from flowcast.schema import FEED_MEASURES
 from flowcast.sources import files
 from flowcast.sources.keyed_table import KeyedTable, by_period
-from flowcast.sources.tables import read_table
+from flowcast.sources.tables import read_network, read_table
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -35,12 +36,19 @@ def add(table, rows, batch):
 
 
 def test_a_batch_counts_once_and_rewrites_only_its_partitions(totals):
-    before, folders = totals.read(), set(totals.live_folders())
+    before, folders = totals.read(), totals.live_folders()
     add(totals, [(JULY, 10)], 2)
     add(totals, [(JULY, 10)], 2)
     assert_same_rows(totals.read(), [(JUNE, 1), (JULY, 12)])
     assert_same_rows(before, [(JUNE, 1), (JULY, 2)])
-    assert [folder[-10:] for folder in folders & set(totals.live_folders())] == [str(JUNE)]
+    assert list(dict(folders.items() & totals.live_folders().items())) == [str(JUNE)]
+
+
+def test_batches_may_come_in_any_order(totals):
+    for batch in (3, 4, 1, 4, "first", 3):
+        add(totals, [(JULY, 10)], batch)
+    assert [totals.has_batch(batch) for batch in range(6)] == [0, 1, 0, 1, 1, 0]
+    assert_same_rows(totals.read(since=str(JULY)), [(JULY, 32)])
 
 
 def test_a_batch_that_dies_before_its_commit_leaves_no_trace(totals, monkeypatch):
@@ -78,6 +86,18 @@ def test_the_refreshed_lag_table_equals_a_fresh_one_also_after_a_rerun(
         assert_matches_sql(stored, flows_sql.FLOW_LAGS, awkward_dir)
 
 
+def test_lags_reach_into_periods_whose_counts_are_not_read_again(spark, awkward_dir, tmp_path):
+    trips, stations = read_network(spark, awkward_dir)
+    start = time_of(trips, "start_date")
+    store = LagStore(spark, str(tmp_path), period="day")
+    store.refresh(trips.where(start < "2015-08-02"), stations, 1)
+    for part in (tmp_path / "counts").glob("data/*/part=*/*.parquet"):
+        part.write_bytes(b"made unreadable for the test")
+    store.refresh(trips.where(start >= "2015-08-20"), stations, 2)
+    store.refresh(trips.where((start >= "2015-08-02") & (start < "2015-08-20")), stations, 3)
+    assert_matches_sql(store.lags.read(), flows_sql.FLOW_LAGS, awkward_dir)
+
+
 def expected_weather(data_dir):
     feed = {}
     for row in pq.read_table(f"{data_dir}/weather.parquet").sort_by("row_no").to_pylist():
