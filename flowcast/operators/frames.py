@@ -59,14 +59,15 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Deal a stored table out to all cores if its files would keep less than half of them busy.
 
     Text compresses so well that a small file can hold minutes of parsing. Large tables have enough
-    parts of their own and are not shuffled.
+    parts of their own and are not shuffled. For a stream, `stored` is the table that it reads.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * partition_count(df) < cores else df
+    parts = partition_count(df if stored is None else stored)
+    return df.repartition(cores) if 2 * parts < cores else df
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -50,6 +50,9 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.write(json.dumps(value, indent=2).encode())
     finally:
         stream.close()
+    if system.rename(draft, location):
+        return
+    # HDFS and some others replace an existing file only through this second interface.
     hadoop = spark._jvm.org.apache.hadoop.fs
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE

@@ -10,7 +10,7 @@ from flowcast.ml.scoring import score_records
 from flowcast.operators.frames import spread
 from flowcast.operators.requests import STATUSES, hourly_health, request_statuses
 from flowcast.schema import FEATURES
-from flowcast.sources.keyed_table import KeyedTable, by_period
+from flowcast.sources.keyed_table import DEFAULT_PERIOD, KeyedTable, by_period
 from flowcast.streaming.runner import start, start_batches
 from flowcast.workspace import cached
 
@@ -18,7 +18,7 @@ from flowcast.workspace import cached
 class LiveScoring:
     """Appends one answer per request, as `score_records` gives it, with a model loaded once.
 
-    The stream has no state and no shuffle. Spark's file sink makes each answer appear exactly once
+    Scoring needs no state and no shuffle. Spark's file sink makes each answer appear exactly once
     across restarts.
     """
 
@@ -55,7 +55,7 @@ class RequestHealth:
         spark: SparkSession,
         out_dir: str,
         features: Sequence[str] = FEATURES,
-        period: str = "week",
+        period: str = DEFAULT_PERIOD,
     ):
         self.out_dir = out_dir
         self.features = features
