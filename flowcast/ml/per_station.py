@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowcast.ml.bundle import ModelBundle
 from flowcast.schema import LAG_FEATURES
+from flowcast.workspace import materialize
 
 MIN_STATION_ROWS = 100
 
@@ -27,7 +28,8 @@ _LAGS = [f"coalesce({name}, 0D)" for name in LAG_FEATURES]
 def fit_station_models(history: DataFrame, min_rows: int = MIN_STATION_ROWS) -> DataFrame:
     """One row per station: `station_history_rows` and, from `min_rows` on, its `coefficients`.
 
-    They are the 48 levels followed by the weights of the lags.
+    They are the 48 levels followed by the weights of the lags. The table is stored, so that a join
+    with it can be broadcast by its real size or split at a busy station.
     """
     terms = ["1D", *_LAGS, "flow"]
     products = ", ".join(f"sum({left} * {right})" for left in terms for right in terms)
@@ -55,7 +57,8 @@ def fit_station_models(history: DataFrame, min_rows: int = MIN_STATION_ROWS) ->
 
     coefficients = solve(F.col("sums.slot"), F.flatten("sums.products"))
     is_busy = F.col("station_history_rows") >= min_rows
-    return stations.withColumn("coefficients", F.when(is_busy, coefficients)).drop("sums")
+    fitted = stations.withColumn("coefficients", F.when(is_busy, coefficients))
+    return materialize(fitted.drop("sums"))
 
 
 def score_by_station(rows: DataFrame, models: DataFrame, shared: ModelBundle) -> DataFrame:

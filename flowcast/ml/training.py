@@ -15,7 +15,7 @@ from flowcast.ml.candidates import Candidates, standard_candidates
 from flowcast.ml.matrix import FeatureSpace
 from flowcast.operators.evaluation import leaderboard
 from flowcast.operators.features import feature_names
-from flowcast.operators.frames import partition_count, small_table
+from flowcast.operators.frames import small_table
 from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import random_split
 from flowcast.workspace import checkpoint, materialize
@@ -55,12 +55,12 @@ class TrainingSet:
         return rows.select(self.space.vector(), label.alias("label"))
 
     def fit(self, candidates: Candidates) -> list[ModelBundle]:
-        """Fit all candidates side by side on one checkpoint of the rows.
+        """Fit all candidates side by side on one checkpoint of the rows, in parts of equal size.
 
         A task that is lost finds its rows there in the same order, and so draws the same resample.
         The checkpoint also keeps the plan out of the hundreds of stages that boosting submits.
         """
-        matrix = checkpoint(self.labelled(self._in_training_tasks()))
+        matrix = checkpoint(self.labelled(self.rows).repartition(self._task_count()))
 
         def fit_one(name: str) -> ModelBundle:
             model = Pipeline(stages=[candidates[name].copy()]).fit(matrix)
@@ -68,13 +68,10 @@ class TrainingSet:
 
         return side_by_side(self.rows.sparkSession, fit_one, candidates)
 
-    def _in_training_tasks(self) -> DataFrame:
-        """The rows in a fitting number of parts. Only a table that has too few is shuffled."""
+    def _task_count(self) -> int:
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         fewest = math.ceil(self.row_count / MAX_TASK_ROWS)
-        tasks = max(fewest, min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)))
-        has_enough = partition_count(self.rows) >= tasks
-        return self.rows.coalesce(tasks) if has_enough else self.rows.repartition(tasks)
+        return max(fewest, min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)))
 
 
 @dataclass(frozen=True)

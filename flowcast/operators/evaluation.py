@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions import metrics
 from flowcast.functions.times import day_key
+from flowcast.workspace import materialize
 
 
 def select_best(
@@ -46,7 +47,8 @@ def seasonal_forecast(history: DataFrame, rows: DataFrame) -> DataFrame:
     usual = history.groupBy(*season).agg(
         F.count("*").alias("support"), F.avg("flow").alias("flow_pred")
     )
-    return rows.join(usual, season, "left").fillna(0, ["support", "flow_pred"])
+    # Spark splits the hot key of a join only if neither side comes straight from an aggregation.
+    return rows.join(materialize(usual), season, "left").fillna(0, ["support", "flow_pred"])
 
 
 def baseline_leaderboard(history: DataFrame, holdout: DataFrame) -> DataFrame:

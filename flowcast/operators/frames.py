@@ -54,11 +54,6 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
-def partition_count(df: DataFrame) -> int:
-    """The number of tasks that read a stored table."""
-    return df.rdd.getNumPartitions()
-
-
 def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Deal a stored table out to all cores if its files would keep less than half of them busy.
 
@@ -66,7 +61,7 @@ def spread(df: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     parts of their own and are not shuffled. For a stream, `stored` is the table that it reads.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = partition_count(df if stored is None else stored)
+    parts = (df if stored is None else stored).rdd.getNumPartitions()
     return df.repartition(cores) if 2 * parts < cores else df
 
 

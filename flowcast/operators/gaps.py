@@ -16,8 +16,14 @@ from flowcast.operators import series
 from flowcast.operators.series import BLOCK
 
 # SQL templates, in which {i} is the number of the column being filled.
-_GAP_POSITION = "_position - _seen_at_{i}"
-_MIDPOINT = "_next_{i} + (_previous_{i} - _next_{i}) * pow(0.5D, " + _GAP_POSITION + ")"
+_MIDPOINT = "_next_{i} + (_previous_{i} - _next_{i}) * pow(0.5D, _position - _seen_at_{i})"
+_GAP_FIELDS = (
+    "{i} AS measure",
+    "int(_position - _seen_at_{i}) AS gap_position",
+    "_previous_{i} AS previous_value",
+    "_next_{i} AS next_value",
+    f"{_MIDPOINT} AS filled_value",
+)
 
 
 def fill_gaps(
@@ -49,12 +55,7 @@ def list_gaps(
     in_blocks: bool | None = None,
 ) -> DataFrame:
     """One row per missing value: its place in its gap, the values around it and its filling."""
-    cell = (
-        "struct({i} AS measure, int(" + _GAP_POSITION + ") AS gap_position, "
-        "_previous_{i} AS previous_value, _next_{i} AS next_value, "
-        + (_MIDPOINT + " AS filled_value)")
-    )
-    cells = ", ".join(_for_each(len(cols), cell))
+    cells = ", ".join(_for_each(len(cols), f"struct({', '.join(_GAP_FIELDS)})"))
     return (
         _with_neighbours(df, cols, partition_by, order_by, in_blocks)
         .select(*partition_by, *order_by, F.expr(f"inline(array({cells}))"))

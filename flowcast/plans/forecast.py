@@ -1,7 +1,7 @@
 """The whole forecast run: preparation, training and validation, resumable between stages."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from flowcast.ml.candidates import Candidates, describe_candidates, standard_can
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period
 from flowcast.plans import modelling, preparation
 from flowcast.plans.layout import RunFolder
-from flowcast.sources import files
+from flowcast.plans.progress import Progress
 from flowcast.sources.outputs import read_report
 from flowcast.sources.tables import Inputs
 
@@ -32,35 +32,28 @@ def run_forecast(
     """
     spark = inputs.trips.sparkSession
     candidates = standard_candidates() if candidates is None else candidates
-    stages = [
-        (
-            {"stage": "preparation", "holdout": [str(holdout.start), str(holdout.end)]},
-            lambda: preparation.prepare_datasets(inputs, out_dir, holdout),
-        ),
-        (
-            {
-                "stage": "training",
-                "candidates": describe_candidates(candidates),
-                "features": list(features or []),
-            },
-            lambda: modelling.train_model(spark, out_dir, candidates, features),
-        ),
-        ({"stage": "validation"}, lambda: modelling.validate_holdout(spark, out_dir)),
-    ]
+    progress = Progress(spark, out_dir)
 
-    progress = RunFolder.at(out_dir).progress
-    finished = files.read_json(spark, progress) if resume and files.exists(spark, progress) else []
-    for position, (settings, run) in enumerate(stages):
-        if finished[position : position + 1] == [settings]:
-            log.info("Reusing the finished %s in %s", settings["stage"], out_dir)
-            continue
-        # From here on the folder's content is stale, even if this stage never finishes.
-        del finished[position:]
-        files.write_json(spark, progress, finished)
-        log.info("Starting %s", settings["stage"])
-        run()
-        finished.append(settings)
-        files.write_json(spark, progress, finished)
+    def run(stage: str, job: Callable[[], object], **settings: object) -> None:
+        if resume and progress.has_finished(stage, settings):
+            log.info("Reusing the finished %s in %s", stage, out_dir)
+            return
+        log.info("Starting %s", stage)
+        job()
+        progress.finish(stage, settings)
+
+    run(
+        "preparation",
+        lambda: preparation.prepare_datasets(inputs, out_dir, holdout),
+        holdout=[str(holdout.start), str(holdout.end)],
+    )
+    run(
+        "training",
+        lambda: modelling.train_model(spark, out_dir, candidates, features),
+        candidates=describe_candidates(candidates),
+        features=list(features or []),
+    )
+    run("validation", lambda: modelling.validate_holdout(spark, out_dir))
     return run_summary(spark, out_dir)
 
 

@@ -10,6 +10,7 @@ from flowcast.operators.quality import assert_complete
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period, history_before, holdout_range
 from flowcast.operators.weather import clean_weather
 from flowcast.plans.layout import RunFolder
+from flowcast.plans.progress import Progress
 from flowcast.sources.csv_files import read_dataset, write_dataset
 from flowcast.sources.outputs import read_report, write_report
 from flowcast.sources.tables import Inputs
@@ -25,7 +26,8 @@ def prepare_datasets(inputs: Inputs, out_dir: str, holdout: Period = DEFAULT_HOL
     Lags are taken before the split, so the first holdout rows see the end of the history.
     Returns the stored report of row and column counts.
     """
-    folder = RunFolder.at(out_dir)
+    spark, folder = inputs.trips.sparkSession, RunFolder.at(out_dir)
+    Progress(spark, out_dir).begin("preparation")
     weather = assert_complete(materialize(clean_weather(inputs.weather)))
     flow = flow_series(hourly_counts(inputs.trips, inputs.stations))
     features = features_from_flow(flow, weather, categories=None).drop("row_no")
@@ -34,7 +36,7 @@ def prepare_datasets(inputs: Inputs, out_dir: str, holdout: Period = DEFAULT_HOL
     joined = join_stations(inputs.trips, inputs.stations)
     stages = {"joined_trips": joined, "weather": weather, "features": features}
     write_report(table_shapes(stages), folder.shapes)
-    return read_report(features.sparkSession, folder.shapes, SHAPES)
+    return read_report(spark, folder.shapes, SHAPES)
 
 
 def read_datasets(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import hour_of
 from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
-from flowcast.operators.splits import Period, holdout_range
+from flowcast.operators.frames import compute_once
+from flowcast.operators.splits import Period
 from flowcast.plans.flow_store import COUNT_COLUMNS, FLOW_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
 from flowcast.sources import files
@@ -49,21 +50,21 @@ class ClosedHours:
         """Take in one micro-batch. Doing so again changes nothing."""
         if self.open_hours.has_batch(batch):
             return
-        timed = trips.withColumn("_start", hour_of(trips, "start_date"))
-        with cached(timed.withColumn("_late", self._is_late(F.col("_start")))) as judged:
-            store_batch(judged.where("_late").select(*trips.columns), f"{self.out_dir}/late", batch)
-            on_time = judged.where("NOT _late").withColumn("start_date", F.col("_start"))
-            added = hourly_counts(on_time, self.stations)
-            clock = judged.agg(F.max("loaded_at")).first()[0]
-            # An hour that closes exactly now stays open: more trips may share this load time.
-            before = clock - self.wait if clock else datetime.min
-            self._close(sum_counts(self.open_hours.read().unionByName(added)), before, batch)
+        timed = compute_once(trips, _hour=hour_of(trips, "start_date"))
+        is_late = self._is_late(F.col("_hour"))
+        store_batch(timed.where(is_late).drop("_hour"), f"{self.out_dir}/late", batch)
+        on_time = timed.where(~is_late).withColumn("start_date", F.col("_hour"))
+        added = hourly_counts(on_time, self.stations)
+        clock = trips.agg(F.max("loaded_at")).first()[0]
+        # An hour that closes exactly now stays open: more trips may share this load time.
+        before = clock - self.wait if clock else datetime.min
+        self._close(sum_counts(self.open_hours.read().unionByName(added)), before, batch)
 
     def close_all(self) -> None:
         """Publish the hours that are still open. Call it once the stream has ended for good."""
         counts = self.open_hours.read()
         last_hour = counts.agg(F.max("date")).first()[0]
-        before = last_hour + timedelta(hours=1) if last_hour else datetime.min
+        before = last_hour + timedelta.resolution if last_hour else datetime.min
         self._close(counts, before, f"end-{self.open_hours.version()}")
 
     def backfill(self, trips: DataFrame, slices: int = 3) -> None:
@@ -78,7 +79,7 @@ class ClosedHours:
         for number, span in enumerate(spans, start=1):
             is_new = not files.exists(self.spark, f"{batch_path(inbox, number)}/_SUCCESS")
             if is_new:
-                store_batch(holdout_range(trips, span, "loaded_at"), inbox, number)
+                store_batch(trips.where(span.contains(F.col("loaded_at"))), inbox, number)
             if is_new or number == len(spans):
                 self.start(reader.parquet(inbox)).awaitTermination()
 

@@ -14,6 +14,7 @@ from flowcast.ml.candidates import boosted_trees, random_forest
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period, history_before
 from flowcast.plans import forecast, modelling, preparation, retraining
 from flowcast.plans.layout import RunFolder
+from flowcast.plans.progress import Progress
 from flowcast.queries import features_sql
 from flowcast.queries.features import feature_rows, prepare_datasets, train_test_split
 from flowcast.sources.csv_files import read_dataset
@@ -57,6 +58,11 @@ def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny):
     assert set(board.test_rows) == {(split.split == "test").sum()}
     assert "events_rain_3" in bundle.space.names
 
+    # Training on its own makes the stored validation stale.
+    assert Progress(spark, str(tmp_path)).has_finished("validation", {})
+    modelling.train_model(spark, str(tmp_path), tiny)
+    assert not Progress(spark, str(tmp_path)).has_finished("validation", {})
+
 
 def test_an_empty_holdout_gives_a_report_of_nulls(spark, awkward_dir, tmp_path, tiny):
     next_year = Period(date(2016, 1, 1), date(2016, 2, 1))
@@ -67,21 +73,22 @@ def test_an_empty_holdout_gives_a_report_of_nulls(spark, awkward_dir, tmp_path,
 
 
 @pytest.fixture
-def stages(monkeypatch):
+def stages(spark, tmp_path, monkeypatch):
     """Replaces the stages by stand-ins that note their calls. Those in `failing` raise."""
     calls, failing = [], set()
 
-    def stand_in(name):
+    def stand_in(name, stage):
         def run(*_):
+            Progress(spark, str(tmp_path)).begin(stage)
             calls.append(name)
             if name in failing:
                 raise RuntimeError(name)
 
         return run
 
-    monkeypatch.setattr(preparation, "prepare_datasets", stand_in("prepare"))
-    monkeypatch.setattr(modelling, "train_model", stand_in("train"))
-    monkeypatch.setattr(modelling, "validate_holdout", stand_in("validate"))
+    monkeypatch.setattr(preparation, "prepare_datasets", stand_in("prepare", "preparation"))
+    monkeypatch.setattr(modelling, "train_model", stand_in("train", "training"))
+    monkeypatch.setattr(modelling, "validate_holdout", stand_in("validate", "validation"))
     monkeypatch.setattr(forecast, "run_summary", lambda *_: None)
     return calls, failing
 
