@@ -77,6 +77,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """answer the request files that have arrived since the last time"""
+    # The text is all that identifies a request here, so a copy of it stays with the answer.
     requests = spark.readStream.text(options.requests).selectExpr("value AS body", "value")
     job = LiveScoring(spark, RunFolder.at(options.out).model, options.answers, json_col="value")
     job.start(requests, options.every).awaitTermination()

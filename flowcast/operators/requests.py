@@ -15,7 +15,14 @@ from flowcast.functions.times import hour_bucket
 from flowcast.operators.frames import compute_once
 from flowcast.schema import FEATURES
 
-STATUSES = ("ok", "malformed", "missing_feature", "bad_value")
+# The error text that callers get for each kind of refusal; %s is the feature at fault.
+ERRORS = {
+    "malformed": "The request is not one JSON object",
+    "missing_feature": "Missing feature in the input data: '%s'",
+    "bad_value": "Unusable value in the input data: '%s'",
+}
+
+STATUSES = ("ok", *ERRORS)
 
 
 def check_requests(
@@ -64,12 +71,8 @@ def read_json_records(
 
 def error_message(status: Column, feature: Column) -> Column:
     """What to tell the sender of a request that was refused; null for one that was not."""
-    missing = F.format_string("Missing feature in the input data: '%s'", feature)
-    unusable = F.format_string("Unusable value in the input data: '%s'", feature)
-    return (
-        F.when(status == "malformed", "The request is not one JSON object")
-        .when(status == "missing_feature", missing)
-        .when(status == "bad_value", unusable)
+    return F.coalesce(
+        *[F.when(status == name, F.format_string(text, feature)) for name, text in ERRORS.items()]
     )
 
 
