@@ -41,9 +41,11 @@ def join_stations(trips: DataFrame, stations: DataFrame, how: str = "inner") ->
 
 
 def _count_side(joined: DataFrame, side: str, time_col: str, name: str) -> DataFrame:
-    hours = compute_once(joined, _hour=hour_of(joined, time_col))
-    visits = hours.selectExpr(
-        f"{side}_station AS station", "_hour AS date", f"{side}_zip AS zip", "trip_id"
+    # Under a key of its own, the aggregation does not build on the join's partitioning. If it did,
+    # Spark would keep all trips of a busy station in one task to save a shuffle.
+    keyed = compute_once(joined, _station=F.col(f"{side}_station"), _hour=hour_of(joined, time_col))
+    visits = keyed.selectExpr(
+        "_station AS station", "_hour AS date", f"{side}_zip AS zip", "trip_id"
     )
     return visits.dropna(subset=COUNT_KEYS).groupBy(*COUNT_KEYS).agg(F.count("trip_id").alias(name))
 

@@ -83,7 +83,7 @@ class RequestHealth:
         """Take in one micro-batch. Doing so again changes nothing."""
         with cached(request_statuses(spread(requests), self.features).distinct()) as arrived:
             self.seen.upsert(arrived, batch)
-            with cached(hourly_health(self.seen.lookup(arrived, on=["hour_start"]))) as recounted:
+            with cached(hourly_health(self.seen.read_around(arrived))) as recounted:
                 self.hours.upsert(recounted, batch)
 
     def read(self) -> DataFrame:

@@ -8,10 +8,25 @@ import pytest
 from flowcast import workspace
 from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_records
-from flowcast.operators.flows import hourly_net_flow
+from flowcast.operators.features import lagged_weather_rows
+from flowcast.operators.flows import (
+    daily_departures,
+    hourly_arrivals,
+    hourly_departures,
+    hourly_net_flow,
+    join_stations,
+)
 from flowcast.queries import features, flows
 from flowcast.sources.tables import read_table
 
+# Spark's size thresholds, scaled down so that small tables get the plans of large ones.
+AS_ON_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -39,7 +54,17 @@ def test_requests_are_parsed_once_and_scored_without_a_shuffle(spark, awkward_di
     assert not re.search("Python|Exchange", plan)
 
 
-def test_a_busy_station_is_split_when_stations_are_too_many_to_broadcast(spark, settings):
+@pytest.mark.parametrize(
+    "count",
+    [
+        hourly_net_flow,
+        lambda *network: hourly_departures(join_stations(*network)),
+        lambda *network: hourly_arrivals(join_stations(*network)),
+        lambda *network: daily_departures(join_stations(*network)),
+    ],
+    ids=["flow", "departures", "arrivals", "daily"],
+)
+def test_a_busy_station_is_split_when_stations_are_too_many_to_broadcast(spark, settings, count):
     trips = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "id AS trip_id",
         "concat(id % 28 + 1, '/7/2015 ', id % 23, ':00') AS start_date",
@@ -49,16 +74,25 @@ def test_a_busy_station_is_split_when_stations_are_too_many_to_broadcast(spark,
     stations = spark.range(1000).selectExpr(
         "id", "'' AS name", "0D AS lat", "0D AS long", "id AS zip", "9L AS dock_count"
     )
-    as_on_large_tables = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    expected = sorted(hourly_net_flow(trips, stations).collect())
-    with settings(as_on_large_tables):
-        flow = hourly_net_flow(trips, stations)
-        assert sorted(flow.collect()) == expected
-        assert plan_of(flow).count("SortMergeJoin(skew=true)") == 2
+    expected = sorted(count(trips, stations).collect())
+    with settings(AS_ON_LARGE_TABLES):
+        counts = count(trips, stations)
+        assert sorted(counts.collect()) == expected
+        assert plan_of(counts).count("SortMergeJoin(skew=true)") == 2
+
+
+def test_a_crowded_zip_and_day_is_split_in_both_weather_joins(spark, settings):
+    flow = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS station",
+        "TIMESTAMP_NTZ'2015-07-01 08:00' AS date",
+        "if(id % 3 = 0, id % 997, 1) AS zip",
+        "id % 7 AS flow",
+    )
+    weather = spark.range(1000).selectExpr("id AS row_no", "DATE'2015-07-01' AS date", "id AS zip")
+    with settings(AS_ON_LARGE_TABLES):
+        rows = lagged_weather_rows(workspace.materialize(flow), workspace.materialize(weather))
+        assert len(rows.collect()) == 60_000
+        assert plan_of(rows).count("SortMergeJoin(skew=true)") == 2
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
