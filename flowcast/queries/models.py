@@ -151,7 +151,9 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate for three successive months, to see whether accuracy holds."""
     rows = materialize(feature_rows(spark, data_dir))
-    results = validation.rolling_backtest(rows, BACKTEST_MONTHS)
+    # On the short history of the first month, the compact forest varies too much with its resample.
+    forest = {"random_forest": candidates.random_forest(numTrees=20, maxDepth=9)}
+    results = validation.rolling_backtest(rows, BACKTEST_MONTHS, forest)
     return results.withColumnRenamed("period_start", "month_start")
 
 
