@@ -45,11 +45,24 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as `checkpoint()` does, but later readers can still skip columns and rows.
     The files last until the application ends.
     """
-    spark = df.sparkSession
-    scratch = f"{shared_folder(spark)}/flowcast-scratch"
-    path = files.make_temporary_folder(spark, scratch, uuid.uuid4().hex) + "/rows"
+    path = _scratch_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but in buckets, so that a join on `key` shuffles only its other side."""
+    spark, name = df.sparkSession, f"flowcast_scratch_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=_scratch_path(spark))
+    stored = spark.table(name)
+    # The table is external and already resolved, so this removes only its name from the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    scratch = f"{shared_folder(spark)}/flowcast-scratch"
+    return files.make_temporary_folder(spark, scratch, uuid.uuid4().hex) + "/rows"
 
 
 @contextmanager
