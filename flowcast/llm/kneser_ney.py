@@ -2,11 +2,11 @@
 
 Two models that were estimated apart would disagree by chance on every rare expression, and that
 noise would drown the few words that tell the classes apart. So a class keeps its own count of an
-n-gram only as far as there is evidence that the classes differ on it, and otherwise takes its share
-of the pooled count. The mass that discounting and pruning free is pooled as well.
+n-gram only as far as there is evidence that it is typical of toxic text, and otherwise takes its
+share of the pooled count. The mass that discounting and pruning free is pooled as well.
 
-Tokens are *pieces*: a word's stem, which is its first letters, and its ending if it has one. That
-lets the inflections of a word learn from each other.
+Tokens are *pieces*: a word's stem, which is its first letters, and then the whole word if it is
+longer. That lets the inflections of a word pool their evidence. Class 0 is ordinary, 1 toxic.
 """
 
 from typing import NamedTuple
@@ -22,6 +22,8 @@ from flowcast.llm.logistic import sigmoid
 
 DISCOUNT = 0.75
 STEM_LETTERS = 5
+# Before any evidence, this many of all n-grams are expected to be typical of toxic text.
+EXPECTED_TELLING = 10
 # The piece that ends each text and is the context of its first piece.
 BOUNDARY = 0
 # Punctuation beyond ASCII that is trimmed from words.
@@ -64,11 +66,12 @@ class Tables(NamedTuple):
         piece = self.pieces.get_indexer(texts.vocabulary)[texts.codes]
         context = np.roll(piece, 1)
         pair = self.pairs.get_indexer(_pair_keys(context, piece))
-        totals = [
-            np.add.reduceat(np.log(direct[pair] + backoff[context] * lower[piece]), texts.bounds[:-1])
+        probabilities = [
+            direct[pair] + backoff[context] * lower[piece]
             for direct, backoff, lower in zip(self.direct, self.backoff, self.continuation)
         ]
-        return np.array(totals) / np.diff(texts.bounds)
+        totals = np.add.reduceat(np.log(probabilities), texts.bounds[:-1], axis=1)
+        return totals / np.diff(texts.bounds)
 
 
 def split_pieces(texts: pa.Array) -> Pieces:
@@ -80,17 +83,18 @@ def split_pieces(texts: pa.Array) -> Pieces:
     words = pc.ascii_split_whitespace(spaced)
     coded = words.flatten().dictionary_encode()
     distinct = pc.utf8_lower(pc.utf8_trim(coded.dictionary, QUOTES_AND_DASHES))
-
-    vocabulary, parts = [BOUNDARY], []
-    for seed, letters in enumerate([(0, STEM_LETTERS), (STEM_LETTERS, None)]):
-        part = pc.utf8_slice_codeunits(distinct, *letters).cast(pa.binary()).dictionary_encode()
-        spellings = part.dictionary.to_numpy(zero_copy_only=False)
-        code = np.where(spellings == b"", -1, len(vocabulary) + np.arange(len(spellings)))
-        parts.append(code[part.indices.to_numpy()])
-        vocabulary += [xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings]
-
-    codes = np.stack(parts, axis=1).astype(np.int32).take(coded.indices.to_numpy(), axis=0)
-    codes = np.insert(codes.ravel(), 2 * bounds_of(words.value_lengths().to_numpy())[1:], 0)
+    letters = pc.utf8_length(distinct).to_numpy()
+    stems = pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS)
+
+    vocabulary, word_codes = [BOUNDARY], np.full((len(distinct), 2), -1, np.int32)
+    for place, (pieces, longer_than) in enumerate([(stems, 0), (distinct, STEM_LETTERS)]):
+        has_piece = letters > longer_than
+        found = pieces.filter(has_piece).cast(pa.binary()).dictionary_encode()
+        word_codes[has_piece, place] = len(vocabulary) + found.indices.to_numpy()
+        vocabulary += map(xxhash.xxh3_64_intdigest, found.dictionary.to_numpy(zero_copy_only=False))
+
+    codes = word_codes.take(coded.indices.to_numpy(), axis=0).ravel()
+    codes = np.insert(codes, 2 * bounds_of(words.value_lengths().to_numpy())[1:], 0)
     codes = codes[codes >= 0]
     ends = np.flatnonzero(codes == 0) + 1
     return Pieces(np.array(vocabulary, np.uint64).view(np.int64), codes, np.append(0, ends))
@@ -134,14 +138,15 @@ def estimate(
 
 
 def _evidence(documents: np.ndarray, tested: int) -> np.ndarray:
-    """The probability that the classes differ on each n-gram, at prior odds of 1 to `tested`.
+    """The probability that each of `tested` n-grams is more common in toxic text.
 
-    It rests on numbers of documents, because repeats within one document prove little.
+    It rests on numbers of documents, because repeats within one document prove little. The test is
+    one-sided, so that quoting a common harmless passage cannot outweigh an insult.
     """
     class_sizes = documents.sum(axis=1, keepdims=True) + 1
     expected = documents.sum(axis=0) * class_sizes / class_sizes.sum()
     log_ratio = (documents * np.log(np.maximum(documents, 1) / expected)).sum(axis=0)
-    return sigmoid(log_ratio - np.log(tested))
+    return sigmoid(log_ratio + np.log(EXPECTED_TELLING / tested)) * (documents[1] > expected[1])
 
 
 def _discount(
