@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.batches import Batches
@@ -60,6 +60,14 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         links = _small_star(materialize(_large_star(links)))
 
 
+def with_component_totals(nodes: DataFrame, links: DataFrame, *totals: Column) -> DataFrame:
+    """`nodes`, one row per `node`, with aggregates over each one's whole component."""
+    rooted = nodes.join(connected_components(links), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    components = materialize(rooted.groupBy("root").agg(F.count("*").alias("nodes"), *totals))
+    return salted_join(rooted, components, ["root"], "nodes").drop("root", "nodes")
+
+
 def _contracted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     links = pa.concat_batches(batches)
     stars = spanning_stars(links["node"].to_numpy(), links["root"].to_numpy())
@@ -68,18 +76,20 @@ def _contracted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a root occurs in any other link."""
-    roles = _both_ways(links).groupBy("node").agg(F.min("root").alias("least"), F.count("*"))
-    return roles.where((F.col("least") < F.col("node")) & (F.col("count(1)") > 1)).isEmpty()
+    return _neighbourhoods(_both_ways(links)).where("least < node AND degree > 1").isEmpty()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("root", "node"))
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
+def _neighbourhoods(links: DataFrame) -> DataFrame:
     least = F.least(F.min("root"), F.col("node")).alias("least")
-    per_node = materialize(links.groupBy("node").agg(least, F.count("*").alias("degree")))
-    return salted_join(links, per_node, ["node"], "degree")
+    return links.groupBy("node").agg(least, F.count("*").alias("degree"))
+
+
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    return salted_join(links, materialize(_neighbourhoods(links)), ["node"], "degree")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from flowcast.llm import bpe
 from flowcast.llm.documents import text_bytes, word_count
+from flowcast.llm.embedding_dedup import PivotSettings, find_similar_vectors
 from flowcast.llm.exact_dedup import find_exact_duplicates
+from flowcast.llm.html_extraction import extract_main_text, label_by_landmarks, train_extractor
 from flowcast.llm.mixing import MixSettings, Source, mix_sources
+from flowcast.llm.pii import find_personal_data, train_pii_model
+from flowcast.llm.pii_spans import BASE_KINDS
 from flowcast.llm.repeats import RepeatSettings, remove_repeats
 from flowcast.llm.simhash import SimHashSettings, find_near_duplicates
+from flowcast.llm.starter_pages import starter_pages
 from flowcast.llm.token_counts import count_tokens, load_encoding, paragraphs
 from flowcast.llm.toxicity import score_toxicity, train_toxicity
 from flowcast.llm.vocabularies import vocabulary_file
@@ -22,6 +27,7 @@ from flowcast.workspace import materialize
 
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
+EMBEDDINGS = PivotSettings(min_cosine=0.9)
 KEPT_COPY = "largest"
 MIX = MixSettings(budget=1.5, max_epochs=2)
 REPEATS = RepeatSettings(min_length=400)
@@ -56,6 +62,14 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_corpus_table(spark, data_dir), paragraphs(), encoding, "majority")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model of the starter pages and of pages that mark their own."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labelled = materialize(label_by_landmarks(pages)).unionByName(starter_pages(spark))
+    extracted = extract_main_text(pages, train_extractor(labelled))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix to the source weights takes."""
     docs = read_corpus_table(spark, data_dir)
@@ -63,6 +77,26 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(sized, F.col("words"), source_weights, MIX).usage()
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans of personal data, counted and digested, and all its spans."""
+    docs = read_corpus_table(spark, data_dir)
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(docs, train_pii_model(docs)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all long repeated strings are removed."""
     removed = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["start"])
@@ -110,6 +144,11 @@ def token_digests() -> list[Column]:
     ]
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group of them."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), EMBEDDINGS)
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     found = find_near_duplicates(read_corpus_table(spark, data_dir), SIMHASH)

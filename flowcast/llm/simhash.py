@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.llm.batches import Batches, bounds_of, by_size, ranges
-from flowcast.llm.components import LINKS, connected_components, spanning_stars
+from flowcast.llm.components import LINKS, spanning_stars, with_component_totals
 from flowcast.llm.documents import identity, text_bytes, unpack_rows, whole_row
 from flowcast.llm.joins import salted_join, split_by_keys
 from flowcast.llm.tiles import assign_tiles, gather_tiles, read_tiles, with_cell_sizes
@@ -126,17 +126,13 @@ def _components(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     # Copies share a fingerprint, so from here on a group of any size is a single row.
     first = F.min(F.struct(F.isnull("doc.doc_id").alias("unnamed"), "doc")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
-    roots = connected_components(link_fingerprints(distinct, settings))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    components = materialize(
-        rooted.groupBy("root").agg(
-            F.min("first")["doc"].alias("keeper"),
-            F.sum("copies").alias("component_size"),
-            F.count("*").alias("nodes"),
-        )
+    labels = with_component_totals(
+        distinct.withColumn("node", F.col("fingerprint")),
+        link_fingerprints(distinct, settings),
+        F.min("first")["doc"].alias("keeper"),
+        F.sum("copies").alias("component_size"),
     )
-    labels = materialize(salted_join(rooted.drop("first"), components, ["root"], "nodes"))
+    labels = materialize(labels.drop("node", "first"))
     labelled = salted_join(prints, labels, ["fingerprint"], "copies")
     return labelled.withColumn("component_id", F.col("keeper.doc_id"))
 
