@@ -48,16 +48,36 @@ def settings(spark):
     return change
 
 
+def given_tables(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the given tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def learning_dir():
     """Given tables with enough history for a model to find the commuting pattern."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest of the given tables."""
+    return given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A copy of the given tables with nulls, repeated rows and repeated keys, if there is one."""
+    if not os.path.isdir(given_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return given_tables("odd")
 
 
 @pytest.fixture(scope="session")
