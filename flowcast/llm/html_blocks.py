@@ -79,7 +79,9 @@ def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks, with references decoded and white space reduced to single spaces."""
     parser = _BlockParser()
     parser.feed(html)
-    parser.close()
+    # A page may break off inside a tag or comment, which a browser would not show either.
+    if not parser.rawdata.startswith("<"):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
