@@ -15,10 +15,8 @@ from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import hour_of
 from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
 from flowcast.operators.frames import compute_once
-from flowcast.operators.splits import Period
 from flowcast.plans.flow_store import COUNT_COLUMNS, FLOW_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
-from flowcast.sources import files
 from flowcast.sources.keyed_table import Batch, KeyedTable, by_period
 from flowcast.sources.outputs import batch_path, read_batches, store_batch
 from flowcast.streaming.runner import start_batches
@@ -61,28 +59,15 @@ class ClosedHours:
         self._close(sum_counts(self.open_hours.read().unionByName(added)), before, batch)
 
     def close_all(self) -> None:
-        """Publish the hours that are still open. Call it once the stream has ended for good."""
+        """Publish the hours that are still open. Call it once the stream has ended for good.
+
+        Should more trips come after all, those of the hours published so far are set aside as late.
+        """
         counts = self.open_hours.read()
         last_hour = counts.agg(F.max("date")).first()[0]
         before = last_hour + timedelta.resolution if last_hour else datetime.min
         self._close(counts, before, f"end-{self.open_hours.version()}")
 
-    def backfill(self, trips: DataFrame, slices: int = 3) -> None:
-        """Feed a stored table, whose files have no order, through the stream in load order.
-
-        It is handed over in `slices` equal spans of load time. A backfill that was stopped can be
-        started again; it goes on with the first slice that was not handed over.
-        """
-        inbox = f"{self.out_dir}/inbox"
-        reader = self.spark.readStream.schema(trips.schema).option("recursiveFileLookup", True)
-        spans = _load_spans(trips, slices)
-        for number, span in enumerate(spans, start=1):
-            is_new = not files.exists(self.spark, f"{batch_path(inbox, number)}/_SUCCESS")
-            if is_new:
-                store_batch(trips.where(span.contains(F.col("loaded_at"))), inbox, number)
-            if is_new or number == len(spans):
-                self.start(reader.parquet(inbox)).awaitTermination()
-
     def read(self) -> DataFrame:
         """The flow of all closed hours."""
         return read_batches(self.spark, f"{self.out_dir}/closed", FLOW_COLUMNS)
@@ -107,11 +92,3 @@ class ClosedHours:
             store_batch(flow_series(counts.where(is_closed)), f"{self.out_dir}/closed", batch)
             notes = {"closed_before": before.isoformat()}
             self.open_hours.replace(counts.where(~is_closed), batch, notes)
-
-
-def _load_spans(trips: DataFrame, slices: int) -> list[Period]:
-    first, last = trips.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return []
-    length = (last - first) / slices + timedelta(seconds=1)
-    return [Period(first + n * length, first + (n + 1) * length) for n in range(slices)]

@@ -117,18 +117,56 @@ def test_no_requests_give_no_answers(spark, empty_dir, awkward_model):
     assert streams.score_stream(spark, empty_dir, model_path=awkward_model).count() == 0
 
 
-def test_a_stopped_backfill_goes_on_and_sets_late_trips_aside(
-    spark, awkward_dir, tmp_path, monkeypatch
+@pytest.fixture
+def growing_table(spark, tmp_path):
+    """The trips loaded before August, a way to add the others, and a way to run the closing job."""
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    earlier = [trip for trip in made_up.trips() if trip[-1] < datetime(2015, 8, 1)]
+    later = [trip for trip in made_up.trips() if trip[-1] >= datetime(2015, 8, 1)]
+    made_up.add_file(data_dir, "stations", made_up.STATIONS)
+    made_up.add_file(data_dir, "trips", earlier)
+
+    def run(**options):
+        flow = streams.stream_closed_hour_flow(spark, data_dir, out_dir, **options)
+        return flow, ClosedHours(small_table(spark, [], STATIONS), out_dir).read_late_trips()
+
+    return lambda: made_up.add_file(data_dir, "trips", later), run
+
+
+START_HOUR = f"date_trunc('hour', {flows_sql.day_first('start_date')})"
+
+
+@pytest.mark.parametrize("stop", ["crash", "pause"])
+def test_a_stopped_run_on_a_growing_table_ends_like_a_fresh_one(
+    awkward_dir, growing_table, monkeypatch, stop
 ):
-    with monkeypatch.context() as broken, dying():
-        broken.setattr(files, "write_json", dying_writer("/open/commits/2.json"))
-        streams.stream_closed_hour_flow(spark, awkward_dir, str(tmp_path))
+    grow, run = growing_table
+    if stop == "pause":
+        assert run(has_ended=False)[0].count() > 0
+    else:
+        with monkeypatch.context() as broken, dying():
+            broken.setattr(files, "write_json", dying_writer("/open/commits/"))
+            run()
+    grow()
+    too_late = f"SELECT * FROM trips WHERE loaded_at > {START_HOUR} + INTERVAL 24 HOUR"
     for _ in range(2):
-        flow = streams.stream_closed_hour_flow(spark, awkward_dir, str(tmp_path))
+        flow, late = run()
         assert_matches_sql(flow, streams_sql.STREAM_CLOSED_HOUR_FLOW, awkward_dir)
-    late = ClosedHours(small_table(spark, [], STATIONS), str(tmp_path)).read_late_trips()
-    closing = f"date_trunc('hour', {flows_sql.day_first('start_date')}) + INTERVAL 24 HOUR"
-    assert_matches_sql(late, f"SELECT * FROM trips WHERE loaded_at > {closing}", awkward_dir)
+        assert_matches_sql(late, too_late, awkward_dir)
+
+
+def test_trips_after_the_end_are_either_counted_or_set_aside(awkward_dir, growing_table):
+    grow, run = growing_table
+    published = rows_of(run()[0])
+    grow()
+    flow, late = run()
+    assert set(published) < set(rows_of(flow))
+    # The first file has trips loaded two hours early, so it closed the hours up to 01:00.
+    is_late = "loaded_at > {0} + INTERVAL 24 HOUR"
+    is_late += " OR loaded_at >= '2015-08-01' AND {0} <= '2015-08-01 01:00:00'"
+    counted = "NOT (" + is_late.format("date_trunc('hour', start_date)") + ")"
+    assert_matches_sql(flow, flows_sql.net_flow(counted), awkward_dir)
+    assert_matches_sql(late, f"SELECT * FROM trips WHERE {is_late.format(START_HOUR)}", awkward_dir)
 
 
 def test_an_hour_is_published_only_after_it_closes_and_then_never_changes(spark, tmp_path):
