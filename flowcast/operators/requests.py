@@ -93,5 +93,11 @@ def request_statuses(requests: DataFrame, features: Sequence[str] = FEATURES) ->
 def hourly_health(statuses: DataFrame) -> DataFrame:
     """Count `request_statuses` per hour, in all and by status, with the share that failed."""
     by_status = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
-    hours = statuses.groupBy("hour_start").agg(F.count("*").alias("requests"), *by_status)
+    return sum_health(statuses.groupBy("hour_start").agg(F.count("*").alias("requests"), *by_status))
+
+
+def sum_health(counts: DataFrame) -> DataFrame:
+    """Add up `hourly_health` counts that were made of different requests."""
+    totals = [F.sum(name).alias(name) for name in ("requests", *STATUSES)]
+    hours = counts.groupBy("hour_start").agg(*totals)
     return hours.withColumn("error_share", F.expr("(requests - ok) / requests"))

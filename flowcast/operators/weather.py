@@ -5,7 +5,6 @@ A zip should report once a day, but nothing here assumes so: days may be absent
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,11 +122,6 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     return last_rows(reports, ["zip", "date"], "row_no", 1)
 
 
-def reports_from(reports: DataFrame, day: date) -> DataFrame:
-    """The reports of `day` and later."""
-    return reports.where(F.col("date") >= F.lit(str(day)).cast("date"))
-
-
 def fill_accuracy(raw: DataFrame) -> DataFrame:
     """How far off the midpoint fill would be, tried on values that were in fact observed.
 

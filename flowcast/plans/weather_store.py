@@ -7,7 +7,6 @@ from flowcast.operators.weather import latest_reports, weather_reports
 from flowcast.schema import FEED_MEASURES
 from flowcast.sources.keyed_table import Batch, KeyedTable, by_period
 from flowcast.sources.weather_files import parse_weather_files
-from flowcast.workspace import cached
 
 _KEYS = ("zip", "date")
 _VALUES = (*FEED_MEASURES, "events")
@@ -28,7 +27,7 @@ class WeatherStore(KeyedTable):
     """Each row remembers where it came from, so files can be applied again or in any order."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = "month"):
-        super().__init__(spark, path, _SCHEMA, _KEYS, by_period("date", period))
+        super().__init__(spark, path, _SCHEMA, _KEYS, by_period("date", period), _current_rows)
 
     def add_feed(self, raw_weather: DataFrame) -> None:
         """Store the starting table, once: the feed's last report for each zip and day."""
@@ -39,7 +38,7 @@ class WeatherStore(KeyedTable):
             *[f"NULL AS {name}" for name in _PRECEDENCE],
             "true AS in_feed",
         )
-        self.accumulate(feed, "feed", _current_rows)
+        self.upsert(feed, "feed")
 
     def add_deliveries(self, deliveries: DataFrame, batch: Batch | None = None) -> None:
         """Upsert the records of delivered files. A record replaces its whole row, nulls included.
@@ -48,8 +47,7 @@ class WeatherStore(KeyedTable):
         """
         batch = _fingerprint(deliveries) if batch is None else batch
         records = parse_weather_files(deliveries).dropna(subset=_KEYS)
-        with cached(_current_rows(records.withColumn("in_feed", F.lit(False)))) as winners:
-            self.accumulate(winners, batch, _current_rows)
+        self.upsert(_current_rows(records.withColumn("in_feed", F.lit(False))), batch)
 
     def current(self) -> DataFrame:
         """The weather with its `file_id`, and `change`: `kept`, `replaced` or `inserted`."""

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_records
 from flowcast.operators.frames import spread
-from flowcast.operators.requests import STATUSES, hourly_health, request_statuses
+from flowcast.operators.requests import STATUSES, hourly_health, request_statuses, sum_health
 from flowcast.schema import FEATURES
-from flowcast.sources.keyed_table import DEFAULT_PERIOD, KeyedTable, by_period
+from flowcast.sources.keyed_table import KeyedTable, by_period
 from flowcast.streaming.runner import start, start_batches
 from flowcast.workspace import cached
 
@@ -55,7 +55,7 @@ class RequestHealth:
         spark: SparkSession,
         out_dir: str,
         features: Sequence[str] = FEATURES,
-        period: str = DEFAULT_PERIOD,
+        period: str = "day",
     ):
         self.out_dir = out_dir
         self.features = features
@@ -73,6 +73,7 @@ class RequestHealth:
             f"hour_start timestamp_ntz, {counts}, error_share double",
             ["hour_start"],
             by_period("hour_start", "month"),
+            sum_health,
         )
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,9 +83,10 @@ class RequestHealth:
     def apply(self, requests: DataFrame, batch: int) -> None:
         """Take in one micro-batch. Doing so again changes nothing."""
         with cached(request_statuses(spread(requests), self.features).distinct()) as arrived:
-            self.seen.upsert(arrived, batch)
-            with cached(hourly_health(self.seen.read_around(arrived))) as recounted:
-                self.hours.upsert(recounted, batch)
+            with cached(arrived.join(self.seen.lookup(arrived), "request_id", "left_anti")) as new:
+                # In this order, a batch that is cut short finds the same requests to be new.
+                self.hours.upsert(hourly_health(new), batch)
+                self.seen.upsert(new, batch)
 
     def read(self) -> DataFrame:
         """The current counts of every hour with a request."""

@@ -1,5 +1,6 @@
 import math
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,45 +11,64 @@ from flowcast.operators.frames import small_table
 from flowcast.plans.flow_store import LagStore
 from flowcast.plans.weather_store import WeatherStore
 from flowcast.queries import flows_sql, updates, updates_sql
-from flowcast.schema import FEED_MEASURES
+from flowcast.schema import FEED_MEASURES, TRIPS
 from flowcast.sources import files
 from flowcast.sources.keyed_table import KeyedTable, by_period
 from flowcast.sources.tables import read_network, read_table
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 JUNE, JULY = date(2015, 6, 1), date(2015, 7, 1)
 TOTALS = "day date, total bigint"
 
 
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("total").alias("total"))
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), TOTALS, ["day"], by_period("day", "month"))
-    table.upsert(small_table(spark, [(JUNE, 1), (JULY, 2)], TOTALS), "first")
+    table = KeyedTable(spark, str(tmp_path), TOTALS, ["day"], by_period("day", "month"), add_up)
+    add(table, [(JUNE, 1), (JULY, 2)], "first")
     return table
 
 
 def add(table, rows, batch):
-    def fold(both):
-        return both.groupBy("day").agg(F.sum("total").alias("total"))
+    table.upsert(small_table(table.spark, rows, TOTALS), batch)
+
 
-    table.accumulate(small_table(table.spark, rows, TOTALS), batch, fold)
+def stored_rows(folder):
+    return {part: pq.read_metadata(part).num_rows for part in folder.rglob("*.parquet")}
 
 
-def test_a_batch_counts_once_and_rewrites_only_its_partitions(totals):
+def test_a_batch_counts_once_and_adds_only_to_its_partitions(totals):
     before, folders = totals.read(), totals.live_folders()
     add(totals, [(JULY, 10)], 2)
     add(totals, [(JULY, 10)], 2)
     assert_same_rows(totals.read(), [(JUNE, 1), (JULY, 12)])
     assert_same_rows(before, [(JUNE, 1), (JULY, 2)])
-    assert list(dict(folders.items() & totals.live_folders().items())) == [str(JUNE)]
+    assert totals.live_folders()[str(JUNE)] == folders[str(JUNE)]
+    assert totals.live_folders()[str(JULY)][:-1] == folders[str(JULY)]
+
+
+@pytest.mark.parametrize(("fold", "total"), [(add_up, 45), (None, 9)])
+def test_small_layers_are_merged_and_a_large_one_stays(spark, tmp_path, fold, total):
+    table = KeyedTable(spark, str(tmp_path), TOTALS, ["day"], "'all'", fold)
+    rows = [(JUNE + timedelta(days=n), 7 * n) for n in range(20_000)]
+    add(table, rows, 0)
+    (base,) = table.live_folders()["all"]
+    for batch in range(1, 10):
+        add(table, [(JUNE, batch)], batch)
+    assert table.live_folders()["all"][0] == base and len(table.live_folders()["all"]) == 3
+    assert sum(stored_rows(tmp_path).values()) == 20_009
+    assert_same_rows(table.read(), [(JUNE, total), *rows[1:]])
 
 
 def test_batches_may_come_in_any_order(totals):
     for batch in (3, 4, 1, 4, "first", 3):
         add(totals, [(JULY, 10)], batch)
     assert [totals.has_batch(batch) for batch in range(6)] == [0, 1, 0, 1, 1, 0]
-    assert_same_rows(totals.read(since=str(JULY)), [(JULY, 32)])
+    assert_same_rows(totals.read(), [(JUNE, 1), (JULY, 32)])
 
 
 def test_a_batch_that_dies_before_its_commit_leaves_no_trace(totals, monkeypatch):
@@ -64,6 +84,7 @@ def test_a_batch_that_dies_before_its_commit_leaves_no_trace(totals, monkeypatch
 
 
 def test_an_upsert_replaces_all_rows_of_a_key(spark, totals):
+    totals = replace(totals, fold=None)
     totals.upsert(small_table(spark, [(JULY, 5), (JULY, 6)], TOTALS), 2)
     assert_same_rows(totals.read(), [(JUNE, 1), (JULY, 5), (JULY, 6)])
     totals.upsert(small_table(spark, [(JULY, 7)], TOTALS), 3)
@@ -98,6 +119,37 @@ def test_lags_reach_into_periods_whose_counts_are_not_read_again(spark, awkward_
     assert_matches_sql(store.lags.read(), flows_sql.FLOW_LAGS, awkward_dir)
 
 
+def test_an_old_trip_costs_only_the_periods_and_rows_around_it(spark, tmp_path):
+    def ride(start, origin, destination):
+        return 1, f"{start:%d/%m/%Y %H:%M}", None, origin, destination, None, start
+
+    # Station 1 has a flow every day and station 2 every fifth day, from a Monday on.
+    days = [datetime(2015, 1, 5, 8) + timedelta(days=n) for n in range(140)]
+    stored = [ride(day, 1, 1) for day in days] + [ride(day, 2, 2) for day in days[::5]]
+    stored += [ride(day, 1, 2) for n, day in enumerate(days) for _ in range(n % 4)]
+    batch = [ride(days[40].replace(hour=9), 1, 1), ride(days[-1], 1, 2), ride(days[-1], 2, 2)]
+    data_dir, out_dir = tmp_path / "data", tmp_path / "out"
+    made_up.add_file(data_dir, "stations", made_up.STATIONS)
+    made_up.add_file(data_dir, "trips", stored)
+    trips, stations = read_network(spark, str(data_dir))
+    store = LagStore(spark, str(out_dir))
+    store.refresh(trips, stations, 1)
+
+    needed = {f"part={days[7 * week].date()}" for week in (4, 5, 6, 15, 16, 17, 18, 19)}
+    by_week = out_dir.rglob("part=2015-*/*.parquet")
+    far = {part: part.read_bytes() for part in by_week if part.parent.name not in needed}
+    rows_before = sum(stored_rows(out_dir).values())
+    for part in far:
+        part.write_bytes(b"made unreadable for the test")
+    store.refresh(small_table(spark, batch, TRIPS), stations, 2)
+    for part, content in far.items():
+        part.write_bytes(content)
+
+    assert len(far) == 3 * 12 and sum(stored_rows(out_dir).values()) - rows_before <= 25
+    made_up.add_file(data_dir, "trips", batch)
+    assert_matches_sql(store.lags.read(), flows_sql.FLOW_LAGS, str(data_dir))
+
+
 def expected_weather(data_dir):
     feed = {}
     for row in pq.read_table(f"{data_dir}/weather.parquet").sort_by("row_no").to_pylist():
