@@ -109,8 +109,10 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
 
 
 def _training_settings(options: argparse.Namespace) -> dict:
+    given = {"maxDepth": options.forest_depth, "maxBins": options.forest_bins}
+    forest = {name: value for name, value in given.items() if value is not None}
     return {
-        "candidates": compact_candidates() if options.compact else standard_candidates(),
+        "candidates": (compact_candidates if options.compact else standard_candidates)(**forest),
         "features": FEATURES if options.standard_features else None,
     }
 
@@ -132,6 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         help="first day of the holdout, and the first day after it",
     )
     training.add_argument("--compact", action="store_true", help="fit a tenth of the trees")
+    training.add_argument("--forest-depth", type=int, help="levels of the forest's trees, up to 30")
+    training.add_argument("--forest-bins", type=int, help="thresholds per feature in the forest")
     training.add_argument(
         "--standard-features",
         action="store_true",

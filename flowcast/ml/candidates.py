@@ -18,16 +18,22 @@ from flowcast.operators.splits import SEED
 
 Candidates = Mapping[str, Estimator]
 
+# The levels of the forest's trees, and the thresholds that each feature offers to split on.
+FOREST_DEPTH = 10
+FOREST_BINS = 32
+
 
 def random_forest(**params) -> RandomForestRegressor:
     """100 trees, each on a resample and free to split on any feature. `params` override that.
 
-    Each level doubles the histograms that tasks exchange, hence the limit on depth.
+    Leaves may hold a single row. Each level doubles the histograms that tasks exchange, and MLlib
+    allows 30 levels at most.
     """
     forest = RandomForestRegressor(
         numTrees=100,
-        maxDepth=8,
-        minInstancesPerNode=5,
+        maxDepth=FOREST_DEPTH,
+        maxBins=FOREST_BINS,
+        minInstancesPerNode=1,
         featureSubsetStrategy="all",
         bootstrap=True,
         seed=SEED,
@@ -41,15 +47,16 @@ def boosted_trees(**params) -> GBTRegressor:
     return boosting.setParams(**params)
 
 
-def standard_candidates() -> Candidates:
-    """The two full-size ensembles of the training job."""
-    return {"random_forest": random_forest(), "boosted_trees": boosted_trees()}
+def standard_candidates(**forest) -> Candidates:
+    """The two full-size ensembles of the training job. `forest` overrides the forest's settings."""
+    return {"random_forest": random_forest(**forest), "boosted_trees": boosted_trees()}
 
 
-def compact_candidates() -> Candidates:
+def compact_candidates(**forest) -> Candidates:
     """Both ensembles at a tenth of their size, for jobs that train often or only need a model."""
+    small = {"numTrees": 10, "maxDepth": 7, "minInstancesPerNode": 5}
     return {
-        "random_forest": random_forest(numTrees=10, maxDepth=7),
+        "random_forest": random_forest(**small | forest),
         "boosted_trees": boosted_trees(maxIter=10),
     }
 

@@ -27,13 +27,19 @@ class FeatureSpace:
         return cls.from_ranges(feature_ranges(rows, features).collect(), features)
 
     @classmethod
-    def from_ranges(cls, ranges: Sequence[Row], features: Sequence[str]) -> "FeatureSpace":
-        """Take the means from `feature_ranges`, or 0 for a feature without any value.
+    def from_ranges(
+        cls, ranges: Sequence[Row], features: Sequence[str], digits: int = 17
+    ) -> "FeatureSpace":
+        """Take so many digits of the means in `feature_ranges`, or 0 for a feature without values.
 
         A mean is held within the observed range. Otherwise rounding could set the filled rows of a
         constant feature apart from the others, and a tree could split on that.
         """
-        means = {r.feature: min(max(r.mean, r.lowest), r.highest) for r in ranges if r.value_count}
+        means = {
+            found.feature: min(max(float(f"{found.mean:.{digits}g}"), found.lowest), found.highest)
+            for found in ranges
+            if found.value_count
+        }
         return cls(tuple(features), tuple(means.get(name, 0.0) for name in features))
 
     def values(self, sources: Sequence[str] | None = None) -> Column:

@@ -18,13 +18,17 @@ from flowcast.operators.features import feature_names
 from flowcast.operators.frames import small_table
 from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import random_split
+from flowcast.schema import STATION_HOUR
 from flowcast.workspace import checkpoint, materialize
 
-# Every task sends a full set of split histograms at every tree level, so training wants one task
-# per core and no more, within these bounds on the rows of a task.
-MIN_TASK_ROWS = 2_000
+# Every task sends a full set of split histograms at every tree level, so the number of tasks grows
+# only with the square root of the rows, within these bounds on the rows of a task.
+MIN_TASK_ROWS = 1_500
 MAX_TASK_ROWS = 2_000_000
 
+# Either of the last two tells the repeats of a station-hour apart.
+_ROW_KEY = (*STATION_HOUR, "repeat_no", "row_no")
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
@@ -46,7 +50,8 @@ class TrainingSet:
         if not ranges:
             raise NoTrainingRowsError("There are no rows to train on")
         flow = next(found for found in ranges if found.feature == "flow")
-        space = FeatureSpace.from_ranges(ranges, features)
+        # The last digits of a mean depend on the order in which it was summed.
+        space = FeatureSpace.from_ranges(ranges, features, digits=9)
         return cls(rows, flow.value_count, int(abs(flow.lowest)), space)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
@@ -57,10 +62,13 @@ class TrainingSet:
     def fit(self, candidates: Candidates) -> list[ModelBundle]:
         """Fit all candidates side by side on one checkpoint of the rows, in parts of equal size.
 
-        A task that is lost finds its rows there in the same order, and so draws the same resample.
-        The checkpoint also keeps the plan out of the hundreds of stages that boosting submits.
+        MLlib resamples part by part. Rows are placed and ordered by their key, so neither the
+        cluster's size nor the files' layout nor a lost task changes the model. The checkpoint also
+        keeps the plan out of the hundreds of stages that boosting submits.
         """
-        matrix = checkpoint(self.labelled(self.rows).repartition(self._task_count()))
+        key = [name for name in _ROW_KEY if name in self.rows.columns]
+        placed = self.rows.repartition(self._task_count(), *key)
+        matrix = checkpoint(self.labelled(placed.sortWithinPartitions(*key, F.xxhash64("*"))))
 
         def fit_one(name: str) -> ModelBundle:
             model = Pipeline(stages=[candidates[name].copy()]).fit(matrix)
@@ -69,9 +77,8 @@ class TrainingSet:
         return side_by_side(self.rows.sparkSession, fit_one, candidates)
 
     def _task_count(self) -> int:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
         fewest = math.ceil(self.row_count / MAX_TASK_ROWS)
-        return max(fewest, min(cores, math.ceil(self.row_count / MIN_TASK_ROWS)))
+        return max(fewest, math.ceil(math.sqrt(self.row_count / MIN_TASK_ROWS)))
 
 
 @dataclass(frozen=True)

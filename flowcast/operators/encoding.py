@@ -10,16 +10,10 @@ from flowcast.functions.columns import column, quoted
 from flowcast.operators.frames import distinct_values
 from flowcast.schema import EVENTS
 
-# Each category becomes a column. Far more than this means the column is free text, not a category.
-MAX_CATEGORIES = 10_000
 
-
-def find_categories(df: DataFrame, col: str, limit: int = MAX_CATEGORIES) -> list[str]:
-    """All different non-null values in code point order. More than `limit` are an error."""
-    found = distinct_values(df, col).limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"{col} has more than {limit} different values, too many for columns")
-    return sorted(row[0] for row in found)
+def find_categories(df: DataFrame, col: str) -> list[str]:
+    """All different non-null values in code point order. They are collected to become columns."""
+    return sorted(value for (value,) in distinct_values(df, col).collect())
 
 
 def indicator_names(col: str, categories: Sequence[str]) -> dict[str, str]:

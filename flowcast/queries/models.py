@@ -1,7 +1,7 @@
 """Training, validating and inspecting models.
 
 Queries about a saved model take its `model_path`. Without one they first train and save a compact
-forest on the history.
+forest on the history. Those that fit the full-size forest take its `depth` and `bins`.
 """
 
 from datetime import date, datetime, timedelta
@@ -80,16 +80,31 @@ def _rows_and_model(
     return rows, load_model(spark, model_path or save_compact_model(history_before(rows)))
 
 
-def run_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = candidates.FOREST_DEPTH,
+    bins: int = candidates.FOREST_BINS,
+) -> DataFrame:
     """Run preparation, training and validation, resuming after the last finished stage."""
-    return forecast.run_forecast(read_inputs(spark, data_dir), output_folder(spark, out_dir))
+    inputs, out_dir = read_inputs(spark, data_dir), output_folder(spark, out_dir)
+    ensembles = candidates.standard_candidates(maxDepth=depth, maxBins=bins)
+    return forecast.run_forecast(inputs, out_dir, candidates=ensembles)
 
 
-def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_select(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = candidates.FOREST_DEPTH,
+    bins: int = candidates.FOREST_BINS,
+) -> DataFrame:
     """Prepare the datasets, fit both full-size ensembles, and save the better one."""
     out_dir = output_folder(spark, out_dir)
     prepare_datasets(read_inputs(spark, data_dir), out_dir)
-    return modelling.train_model(spark, out_dir).board
+    ensembles = candidates.standard_candidates(maxDepth=depth, maxBins=bins)
+    return modelling.train_model(spark, out_dir, ensembles).board
 
 
 def validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,9 +116,16 @@ def validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return modelling.validate_holdout(spark, out_dir)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = candidates.FOREST_DEPTH,
+    bins: int = candidates.FOREST_BINS,
+) -> DataFrame:
     """Fit the full-size forest, report its test errors, and predict every history row."""
-    return _fit_alone(spark, data_dir, out_dir, {"random_forest": candidates.random_forest()})
+    forest = candidates.random_forest(maxDepth=depth, maxBins=bins)
+    return _fit_alone(spark, data_dir, out_dir, {"random_forest": forest})
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -152,8 +174,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate for three successive months, to see whether accuracy holds."""
     rows = materialize(feature_rows(spark, data_dir))
     # On the short history of the first month, the compact forest varies too much with its resample.
-    forest = {"random_forest": candidates.random_forest(numTrees=20, maxDepth=9)}
-    results = validation.rolling_backtest(rows, BACKTEST_MONTHS, forest)
+    forest = candidates.random_forest(numTrees=20, maxDepth=9, minInstancesPerNode=5)
+    results = validation.rolling_backtest(rows, BACKTEST_MONTHS, {"random_forest": forest})
     return results.withColumnRenamed("period_start", "month_start")
 
 

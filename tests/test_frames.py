@@ -3,7 +3,7 @@ import math
 import pytest
 
 from flowcast.operators import frames, quality
-from flowcast.operators.encoding import find_categories, one_hot
+from flowcast.operators.encoding import one_hot
 from flowcast.operators.frames import small_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -72,6 +72,6 @@ def test_one_hot_with_given_categories_is_false_for_other_values(spark):
     assert rows_of(one_hot(events, categories=["Fog"])) == [(True,), (False,), (False,)]
 
 
-def test_too_many_categories_are_an_error_and_not_a_shorter_list(patchy):
-    with pytest.raises(ValueError, match="more than 2"):
-        find_categories(patchy, "note", limit=2)
+def test_a_large_vocabulary_is_kept_whole(spark):
+    events = spark.range(10_001).selectExpr("format_string('%05d', id) AS events")
+    assert one_hot(events).columns == [f"events_{number:05d}" for number in range(10_001)]

@@ -140,8 +140,11 @@ def test_a_degraded_week_brings_a_new_version(spark, awkward_dir, tmp_path, tiny
 def test_the_command_line_goes_from_tables_to_answers(spark, awkward_dir, tmp_path, capsys):
     out, requests = ["--out", str(tmp_path / "run")], ["--requests", str(tmp_path / "requests")]
     holdout = ["--holdout", "2015-07-30", "2015-08-02"]
-    cli.main(["run", "--data", awkward_dir, *holdout, "--compact", "--standard-features", *out])
+    training = ["--compact", "--standard-features", "--forest-depth", "12", "--forest-bins", "40"]
+    cli.main(["run", "--data", awkward_dir, *holdout, *training, *out])
     assert "shifted_mape" in capsys.readouterr().out
+    forest, _ = json.loads((tmp_path / "run/progress.json").read_text())["training"]["candidates"]
+    assert (forest["settings"]["maxDepth"], forest["settings"]["maxBins"]) == ("12", "40")
     cli.main(["export", *out, *requests])
     cli.main(["score", *out, *requests, "--answers", str(tmp_path / "batch")])
     cli.main(["follow", *out, *requests, "--answers", str(tmp_path / "stream")])

@@ -7,6 +7,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from flowcast.functions import metrics
@@ -68,6 +69,7 @@ def test_the_first_listed_wins_a_tie(spark):
 def test_the_standard_candidates_have_their_full_size():
     forest, boosted = candidates.standard_candidates().values()
     assert (forest.getNumTrees(), forest.getSeed()) == (100, 42)
+    assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (10, 1)
     assert forest.getFeatureSubsetStrategy() == "all"
     assert (boosted.getMaxIter(), boosted.getMaxDepth(), boosted.getStepSize()) == (100, 5, 0.1)
 
@@ -89,6 +91,17 @@ def test_the_board_describes_the_test_rows_and_picks_the_lowest_error(selection)
         assert row.selected == (bundle is selection.winner)
 
 
+def test_the_model_depends_on_neither_the_cluster_nor_the_files(
+    rows, selection, settings, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    with settings({"spark.sql.shuffle.partitions": "3"}):
+        shuffled = materialize(history_before(rows).orderBy(F.rand(1)).repartition(5))
+        again = training.train_and_select(shuffled, candidates.compact_forest()).winner
+    first, second = (scoring.score_table(rows, model) for model in (selection.bundles[0], again))
+    assert rows_of(first.select("flow_pred")) == rows_of(second.select("flow_pred"))
+
+
 def test_training_uses_the_published_split(spark, learning_dir, selection):
     columns = ["station", "date", "flow", "split"]
     published = train_test_split(spark, learning_dir).select(*columns)
