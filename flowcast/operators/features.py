@@ -82,14 +82,21 @@ def _add_day_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     return add_calendar_parts(one_hot(add_day_type(rows), "events", categories))
 
 
-def upcoming_features(features: DataFrame, weather: DataFrame, hour: datetime) -> DataFrame:
-    """One feature row per known station for an `hour` that has not been observed.
+def upcoming_features(
+    stations: DataFrame, flow: DataFrame, weather: DataFrame, hour: datetime
+) -> DataFrame:
+    """One feature row for every station, used or not, for an `hour` that has not been observed.
 
-    The lags continue the station's rows before that hour, which end at `last_date`. The weather is
-    the zip's latest cleaned report, that of `weather_day`.
+    The lags continue the station's feature rows before that hour, or its plain flows if it never had
+    weather; they end at `last_date`. The weather is the zip's latest cleaned report, that of
+    `weather_day`. What a station lacks is null.
     """
-    stations = add_next_lags(recent_flows(history_before(features, hour))).drop("recent")
-    rows = join_latest_weather(stations.withColumn("date", wall_clock(hour)), weather)
+    earlier = history_before(flow, hour).select(*COUNT_KEYS, "flow")
+    paired = join_weather(earlier, weather.select("zip", "date"))
+    series = paired.unionByName(earlier.join(paired, "station", "left_anti"))
+    lags = add_next_lags(recent_flows(series)).drop("zip", "recent")
+    places = stations.select(F.col("id").alias("station"), "zip", wall_clock(hour).alias("date"))
+    rows = join_latest_weather(places, weather).join(lags, "station", "left")
     return with_standard_features(_add_day_features(rows, EVENTS))
 
 

@@ -58,10 +58,9 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(history_before(feature_rows(spark, data_dir)))
 
 
-def stored_features(spark: SparkSession, data_dir: str, weather: DataFrame) -> DataFrame:
+def stored_features(flow: DataFrame, weather: DataFrame) -> DataFrame:
     """All feature rows, computed once, for a caller that has cleaned the weather already."""
-    features = features_from_flow(hourly_net_flow(spark, data_dir), weather)
-    return materialize(standard_layout(features, also=["row_no"]))
+    return materialize(standard_layout(features_from_flow(flow, weather), also=["row_no"]))
 
 
 def save_compact_model(history: DataFrame, path: str | None = None) -> str:
@@ -229,12 +228,21 @@ def recursive_forecast(
 def next_hour_forecast(
     spark: SparkSession, data_dir: str, model_path: str | None = None, hour: datetime | None = None
 ) -> DataFrame:
-    """Every station's predicted flow for `hour`, by default the one after the last observed."""
+    """Every station's predicted flow for `hour`, by default the one after the last observed.
+
+    Without a `model_path`, the model learns from all feature rows before that hour.
+    """
     weather = materialize(clean_weather(read_table(spark, data_dir, "weather")))
-    rows = stored_features(spark, data_dir, weather)
-    bundle = load_model(spark, model_path or save_compact_model(history_before(rows)))
-    hour = hour or rows.agg(F.max("date")).first()[0] + timedelta(hours=1)
-    scored = scoring.score_table(upcoming_features(rows, weather, hour), bundle)
+    flow = materialize(hourly_net_flow(spark, data_dir))
+    rows = stored_features(flow, weather)
+    if hour is None:
+        (last_observed,) = rows.agg(F.max("date")).first()
+        if last_observed is None:
+            raise ValueError("No hour has been observed yet, so say which one to forecast")
+        hour = last_observed + timedelta(hours=1)
+    bundle = load_model(spark, model_path or save_compact_model(history_before(rows, hour)))
+    stations = read_table(spark, data_dir, "stations")
+    scored = scoring.score_table(upcoming_features(stations, flow, weather, hour), bundle)
     return scored.select(*STATION_HOUR, "last_date", "weather_day", *LAG_FEATURES, "flow_pred")
 
 

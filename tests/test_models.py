@@ -4,6 +4,7 @@ import json
 import math
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from flowcast.queries import models
 from flowcast.queries.features import feature_rows, train_test_split
 from flowcast.queries.requests import score_records, scoring_path_parity
 from flowcast.schema import FEATURES, LAG_FEATURES, LAGS
+from flowcast.sources.tables import read_table
 from flowcast.workspace import materialize
 from tests import brute_force, made_up
 from tests.compare import assert_same_rows, rows_of
@@ -222,7 +224,7 @@ def test_the_next_hour_is_forecast_as_its_row_will_be_scored(
 ):
     hour = datetime(2015, 8, 12, 8)
     forecast = models.next_hour_forecast(spark, learning_dir, awkward_model, hour)
-    assert forecast.count() == history_before(rows, hour).select("station").distinct().count()
+    assert forecast.count() == read_table(spark, learning_dir, "stations").count()
     observed = rows.where(F.col("date") == wall_clock(hour))
     unrepeated = observed.groupBy("station").count().where("count = 1").select("station")
     scored = scoring.score_table(
@@ -234,6 +236,21 @@ def test_the_next_hour_is_forecast_as_its_row_will_be_scored(
     assert_same_rows(forecast.join(unrepeated, "station").select(*columns), expected)
 
 
+def test_every_station_gets_a_forecast_from_a_model_of_all_earlier_rows(
+    spark, awkward_dir, awkward_rows, awkward_model, monkeypatch
+):
+    train = Mock(return_value=awkward_model)
+    monkeypatch.setattr(models, "save_compact_model", train)
+    forecast = models.next_hour_forecast(spark, awkward_dir).sort("station").collect()
+    assert train.call_args.args[0].count() == awkward_rows.count()
+    assert [row.station for row in forecast] == [station[0] for station in made_up.STATIONS]
+    assert {row.date for row in forecast} == {datetime(2015, 9, 2)}
+    assert all(math.isfinite(row.flow_pred) for row in forecast)
+    *_, without_weather, unused = forecast
+    assert without_weather.weather_day is None and without_weather.last_1_flow is not None
+    assert unused.weather_day is not None and unused.last_1_flow is None
+
+
 def test_error_reports_equal_sums_over_the_scored_rows(
     spark, awkward_dir, awkward_model, awkward_rows, awkward_bundle
 ):
