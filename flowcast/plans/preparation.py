@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators.features import STANDARD_COLUMNS, features_from_flow, standard_layout
-from flowcast.operators.flows import COUNT_KEYS, flow_series, hourly_counts, join_stations
+from flowcast.operators.flows import COUNT_KEYS, flow_series, join_stations, tallied_counts
 from flowcast.operators.frames import project_columns, table_shapes, union_all
 from flowcast.operators.quality import assert_complete
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period, history_before, holdout_range
@@ -29,13 +29,12 @@ def prepare_datasets(inputs: Inputs, out_dir: str, holdout: Period = DEFAULT_HOL
     spark, folder = inputs.trips.sparkSession, RunFolder.at(out_dir)
     Progress(spark, out_dir).begin("preparation")
     weather = assert_complete(materialize(clean_weather(inputs.weather)))
-    flow = flow_series(hourly_counts(inputs.trips, inputs.stations))
-    features = features_from_flow(flow, weather, categories=None).drop("row_no")
+    counts, joined_shape = _count_trips(inputs, "joined_trips")
+    features = features_from_flow(flow_series(counts), weather, categories=None).drop("row_no")
     write_dataset(history_before(features, holdout.start), folder.history)
     write_dataset(holdout_range(features, holdout), folder.holdout)
-    joined = join_stations(inputs.trips, inputs.stations)
-    stages = {"joined_trips": joined, "weather": weather, "features": features}
-    write_report(table_shapes(stages), folder.shapes)
+    shapes = table_shapes({"weather": weather, "features": features})
+    write_report(joined_shape.unionByName(shapes), folder.shapes)
     return read_report(spark, folder.shapes, SHAPES)
 
 
@@ -48,17 +47,16 @@ def read_datasets(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def preparation_stages(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> dict[str, DataFrame]:
-    """Every intermediate table of the preparation, by name, with standard features only."""
-    counts = materialize(hourly_counts(inputs.trips, inputs.stations))
+def stage_shapes(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> DataFrame:
+    """The size of every intermediate table of the preparation, with standard features only."""
+    counts, joined_shape = _count_trips(inputs, "trips_with_stations")
     flow = flow_series(counts)
     weather = clean_weather(inputs.weather)
     described = features_from_flow(flow, weather)
     features = project_columns(described, [n for n in described.columns if n in STANDARD_COLUMNS])
-    return {
+    stages = {
         "trips": inputs.trips,
         "weather": inputs.weather,
-        "trips_with_stations": join_stations(inputs.trips, inputs.stations),
         "clean_weather": weather,
         "hourly_departures": counts.select(*COUNT_KEYS, "departures").dropna(),
         "hourly_arrivals": counts.select(*COUNT_KEYS, "arrivals").dropna(),
@@ -67,3 +65,15 @@ def preparation_stages(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> dic
         "history": history_before(features, holdout.start),
         "holdout": holdout_range(features, holdout),
     }
+    return joined_shape.unionByName(table_shapes(stages))
+
+
+def _count_trips(inputs: Inputs, stage: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the trips: their hourly counts, and their shape once joined to stations."""
+    tallied = materialize(tallied_counts(inputs.trips, inputs.stations))
+    shape = tallied.agg(
+        F.lit(stage).alias("stage"),
+        F.coalesce(F.sum("trips"), F.lit(0)).alias("row_count"),
+        F.lit(len(join_stations(inputs.trips, inputs.stations).columns)).alias("column_count"),
+    )
+    return tallied.dropna(subset=COUNT_KEYS).drop("trips"), shape

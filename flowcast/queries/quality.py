@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators import audits, quality
-from flowcast.operators.frames import table_shapes, union_all
+from flowcast.operators.frames import union_all
 from flowcast.operators.weather import fill_weather
+from flowcast.plans import preparation
 from flowcast.plans.exports import quarantine_lost_trips
-from flowcast.plans.preparation import preparation_stages
 from flowcast.sources.tables import read_inputs, read_network, read_table
 from flowcast.workspace import materialize, output_folder
 
@@ -43,4 +43,4 @@ def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row and column count of every stage of the preparation."""
-    return table_shapes(preparation_stages(read_inputs(spark, data_dir)))
+    return preparation.stage_shapes(read_inputs(spark, data_dir))

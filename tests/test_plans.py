@@ -16,8 +16,13 @@ from flowcast.operators.flows import (
     hourly_net_flow,
     join_stations,
 )
-from flowcast.queries import features, flows
-from flowcast.sources.tables import read_table
+from flowcast.plans import preparation
+from flowcast.plans.layout import RunFolder
+from flowcast.queries import features, features_sql, flows, flows_sql, weather_sql
+from flowcast.sources.csv_files import read_dataset
+from flowcast.sources.tables import read_inputs, read_table
+from tests.compare import assert_same_rows, connect
+from tests.scans import recorded_scans
 
 # Spark's size thresholds, scaled down so that small tables get the plans of large ones.
 AS_ON_LARGE_TABLES = {
@@ -95,6 +100,25 @@ def test_a_crowded_zip_and_day_is_split_in_both_weather_joins(spark, settings):
         assert plan_of(rows).count("SortMergeJoin(skew=true)") == 2
 
 
+def test_preparation_reads_the_trips_once_and_reports_the_right_sizes(spark, awkward_dir, tmp_path):
+    inputs = read_inputs(spark, awkward_dir)
+    with recorded_scans(spark) as scans:
+        report = preparation.prepare_datasets(inputs, str(tmp_path)).collect()
+        preparation.stage_shapes(inputs).collect()
+    assert sum("start_station" in scan.description for scan in scans) == 2
+
+    def rows_in(sql):
+        return len(connect(awkward_dir).sql(sql).fetchall())
+
+    written = read_dataset(spark, RunFolder.at(str(tmp_path)).history)
+    expected = [
+        ("joined_trips", rows_in(flows_sql.JOINED_TRIPS), 19),
+        ("weather", rows_in(weather_sql.REPORTS), 23),
+        ("features", rows_in(features_sql.BUILD_FEATURES), len(written.columns)),
+    ]
+    assert_same_rows(report, expected)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     assert all(workspace.shared_folder(spark) in path for path in stored.inputFiles())
