@@ -68,7 +68,7 @@ def rolling_backtest(
     """For each period, train the one `candidate` on all earlier rows and score the period.
 
     A period without earlier rows has no model, and so no offset and no `mae`. `features` is read
-    many times, so it should be a stored table.
+    many times, so it should come from `store_by_time`.
     """
 
     def test_on(period: Period) -> tuple:

@@ -13,7 +13,7 @@ from flowcast.operators.encoding import find_categories, indicator_names, one_ho
 from flowcast.operators.flows import COUNT_KEYS, hourly_net_flow
 from flowcast.operators.frames import project_columns
 from flowcast.operators.lags import add_lags, add_next_lags, recent_flows
-from flowcast.operators.splits import history_before
+from flowcast.operators.splits import TIME_PARTITIONS, history_before
 from flowcast.operators.weather import (
     REPORT_KEYS,
     clean_weather,
@@ -34,7 +34,7 @@ from flowcast.schema import (
 from flowcast.workspace import materialize
 
 # Columns of a feature table that a model must not learn from.
-NOT_FEATURES = ("date", "flow", "row_no")
+NOT_FEATURES = ("date", "flow", "row_no", *TIME_PARTITIONS)
 
 STANDARD_COLUMNS = tuple(dict.fromkeys((*COUNT_KEYS, "flow", *FEATURES)))
 

@@ -14,6 +14,9 @@ from flowcast.operators.frames import compute_once, normalize_columns, project_c
 
 COUNT_KEYS = ("station", "date", "zip")
 
+# All that `hourly_counts` needs of a trip.
+COUNTED_COLUMNS = ("trip_id", "start_date", "start_station", "end_station")
+
 # Station columns and what they are called, after `start_` or `end_`, in a joined trip.
 STATION_DETAILS = {
     "id": "id",

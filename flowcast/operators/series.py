@@ -18,6 +18,8 @@ BLOCK = "_block"
 # A series this short is never worth cutting, whatever its share of the table.
 SHORT_SERIES_ROWS = 10_000
 
+_ROWS_PER_PROBE = 50
+
 
 def _task_count(spark: SparkSession) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -30,10 +32,14 @@ def is_long(spark: SparkSession, series_rows: int, table_rows: int) -> bool:
 
 
 def has_long_series(df: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any key has too many rows for one task. Reads the key columns only."""
-    sizes = df.groupBy(*keys).count()
-    longest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return is_long(df.sparkSession, longest or 0, total or 0)
+    """Whether any key has too many rows for one task. Reads the key columns only.
+
+    The answer picks a plan and never changes a result. A long series cannot hide from a small
+    sample, so only that is shuffled.
+    """
+    sizes = df.select(*keys).sample(1 / _ROWS_PER_PROBE, seed=0).groupBy(*keys).count()
+    probed = sizes.agg(F.max("count"), F.sum("count")).first()
+    return is_long(df.sparkSession, *[(count or 0) * _ROWS_PER_PROBE for count in probed])
 
 
 def cut_into_blocks(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

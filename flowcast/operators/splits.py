@@ -7,13 +7,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.functions.times import wall_clock
+from flowcast.functions.columns import column
+from flowcast.functions.times import day_key, wall_clock
 from flowcast.operators.series import number_rows
 from flowcast.schema import STATION_HOUR
+from flowcast.workspace import materialize
 
 SEED = 42
 TEST_FRACTION = 0.3
 
+# The columns by which stored rows may be partitioned, and the span of time that each begins.
+TIME_PARTITIONS = {"stored_month": "month", "stored_week": "week"}
+
 
 @dataclass(frozen=True)
 class Period:
@@ -34,25 +39,34 @@ class Period:
 DEFAULT_HOLDOUT = Period(date(2015, 8, 1), date(2015, 9, 1))
 
 
-def history_before(
-    df: DataFrame, start: date = DEFAULT_HOLDOUT.start, time_col: str = "date"
-) -> DataFrame:
-    """The rows before `start`."""
-    return df.where(F.col(time_col) < wall_clock(start))
+def store_by_time(df: DataFrame, unit: str = "month") -> DataFrame:
+    """Store rows in a folder per `month` or `week` of their `date`, for the filters below to prune.
 
+    Spark skips no Parquet data for a filter on a time without a zone. So the rows get one of
+    `TIME_PARTITIONS`, a plain date, and the filters test that as well.
+    """
+    (name,) = (name for name, length in TIME_PARTITIONS.items() if length == unit)
+    dated = df.withColumn(name, F.trunc(day_key(F.col("date")), unit))
+    return materialize(dated, partition_by=name)
 
-def rows_from(
-    df: DataFrame, start: date = DEFAULT_HOLDOUT.start, time_col: str = "date"
-) -> DataFrame:
-    """The rows from `start` on."""
-    return df.where(F.col(time_col) >= wall_clock(start))
 
+def history_before(df: DataFrame, start: date = DEFAULT_HOLDOUT.start) -> DataFrame:
+    """The rows dated before `start`."""
+    for name in TIME_PARTITIONS.keys() & df.columns:
+        df = df.where(F.col(name).cast("timestamp_ntz") < wall_clock(start))
+    return df.where(F.col("date") < wall_clock(start))
 
-def holdout_range(
-    df: DataFrame, period: Period = DEFAULT_HOLDOUT, time_col: str = "date"
-) -> DataFrame:
-    """The rows within `period`."""
-    return df.where(period.contains(F.col(time_col)))
+
+def rows_from(df: DataFrame, start: date = DEFAULT_HOLDOUT.start) -> DataFrame:
+    """The rows dated from `start` on."""
+    for name in TIME_PARTITIONS.keys() & df.columns:
+        df = df.where(F.col(name) >= F.trunc(day_key(wall_clock(start)), TIME_PARTITIONS[name]))
+    return df.where(F.col("date") >= wall_clock(start))
+
+
+def holdout_range(df: DataFrame, period: Period = DEFAULT_HOLDOUT) -> DataFrame:
+    """The rows dated within `period`."""
+    return history_before(rows_from(df, period.start), period.end)
 
 
 def _with_draw(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -61,7 +75,8 @@ def _with_draw(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     It is a hash of the keys and of `repeat_no`, which numbers the rows that share their keys. So
     each row has a draw of its own, and many repeats cannot tilt the shares.
     """
-    hashed = df.withColumn("_content", F.xxhash64("*"))
+    content = [column(name) for name in df.columns if name not in TIME_PARTITIONS]
+    hashed = df.withColumn("_content", F.xxhash64(*content))
     numbered = number_rows(hashed, keys, ["_content"], "repeat_no")
     steps = 2**32
     draw = F.pmod(F.xxhash64(F.lit(seed), *keys, "repeat_no"), F.lit(steps)) / steps

@@ -13,9 +13,15 @@ from flowcast.ml.training import select_on_split
 from flowcast.operators.evaluation import error_summary
 from flowcast.operators.features import feature_names
 from flowcast.operators.frames import small_table
-from flowcast.operators.splits import Period, history_before, holdout_range, random_split, rows_from
+from flowcast.operators.splits import (
+    Period,
+    history_before,
+    holdout_range,
+    random_split,
+    rows_from,
+    store_by_time,
+)
 from flowcast.sources import files
-from flowcast.workspace import materialize
 
 _IN_FORCE = "in_force.json"
 _REPORT = (
@@ -49,19 +55,20 @@ def retrain_on_degradation(
 
     A period is degraded if the model's error there exceeds its error on its own test rows. The
     next period then gets a new version, with a new offset, trained on all rows before it.
-    `features` is read many times, so it should be a stored table.
+    `features` is read twice, so it should be a stored table. After that, scoring a period reads only
+    the calendar weeks that it overlaps.
     """
     spark, names = features.sparkSession, feature_names(features)
     # A row's side of the split does not depend on the other rows, so one split serves all versions.
-    divided = materialize(random_split(features))
+    divided = store_by_time(random_split(features), "week")
     report, version, needs_model = [], 0, True
-    for period in _periods_with_rows(features, start, period_days):
+    for period in _periods_with_rows(divided, start, period_days):
         if needs_model:
             version += 1
             selection = select_on_split(history_before(divided, period.start), names, candidates)
             bundle, known_rows = selection.winner, selection.board.first().history_rows
             deploy_model(spark, bundle, out_dir, version, period.start)
-        scored = score_table(holdout_range(features, period), bundle)
+        scored = score_table(holdout_range(divided, period), bundle)
         rows, zero_mae, mae = scored.agg(*error_summary()).first()
         needs_model = bundle.test_mae is not None and mae > bundle.test_mae
         in_force = (version, known_rows, bundle.offset, bundle.test_mae)

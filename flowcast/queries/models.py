@@ -19,6 +19,7 @@ from flowcast.operators.splits import (
     history_before,
     holdout_range,
     rows_from,
+    store_by_time,
 )
 from flowcast.operators.weather import clean_weather
 from flowcast.plans import forecast, modelling, retraining
@@ -60,7 +61,7 @@ def stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_features(flow: DataFrame, weather: DataFrame) -> DataFrame:
     """All feature rows, computed once, for a caller that has cleaned the weather already."""
-    return materialize(standard_layout(features_from_flow(flow, weather), also=["row_no"]))
+    return store_by_time(standard_layout(features_from_flow(flow, weather), also=["row_no"]))
 
 
 def save_compact_model(history: DataFrame, path: str | None = None) -> str:
@@ -75,7 +76,7 @@ def save_compact_model(history: DataFrame, path: str | None = None) -> str:
 def _rows_and_model(
     spark: SparkSession, data_dir: str, model_path: str | None
 ) -> tuple[DataFrame, ModelBundle]:
-    rows = materialize(feature_rows(spark, data_dir))
+    rows = store_by_time(feature_rows(spark, data_dir))
     return rows, load_model(spark, model_path or save_compact_model(history_before(rows)))
 
 
@@ -171,7 +172,7 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and validate for three successive months, to see whether accuracy holds."""
-    rows = materialize(feature_rows(spark, data_dir))
+    rows = store_by_time(feature_rows(spark, data_dir))
     # On the short history of the first month, the compact forest varies too much with its resample.
     forest = candidates.random_forest(numTrees=20, maxDepth=9, minInstancesPerNode=5)
     results = validation.rolling_backtest(rows, BACKTEST_MONTHS, {"random_forest": forest})
@@ -248,7 +249,7 @@ def next_hour_forecast(
 
 def per_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout forecast from each busy station's own model, and a shared one for the rest."""
-    rows = materialize(feature_rows(spark, data_dir))
+    rows = store_by_time(feature_rows(spark, data_dir))
     history = history_before(rows)
     (shared,) = training.TrainingSet.of(history, FEATURES).fit(candidates.compact_forest())
     own = per_station.fit_station_models(history)

@@ -9,7 +9,7 @@ from flowcast.ml.candidates import compact_candidates
 from flowcast.ml.training import train_and_select
 from flowcast.operators import profiles, requests
 from flowcast.operators.frames import plain_names, spread, union_all
-from flowcast.operators.splits import history_before, holdout_range
+from flowcast.operators.splits import history_before, holdout_range, store_by_time
 from flowcast.queries.features import feature_rows
 from flowcast.queries.models import save_compact_model, stored_history
 from flowcast.schema import FEATURES, STATION_HOUR
@@ -70,7 +70,7 @@ def scoring_path_parity(
 ) -> DataFrame:
     """For both kinds of model, saved and loaded, whether table and request scoring agree."""
     out_dir = output_folder(spark, out_dir)
-    rows = materialize(feature_rows(spark, data_dir))
+    rows = store_by_time(feature_rows(spark, data_dir))
 
     def compare(fitted: ModelBundle) -> DataFrame:
         path = f"{out_dir}/models/{fitted.name}"

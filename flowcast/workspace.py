@@ -39,14 +39,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder and read it from there.
 
     This cuts the lineage as `checkpoint()` does, but later readers can still skip columns and rows.
-    The files last until the application ends.
+    A filter on `partition_by` skips whole folders. The files last until the application ends.
     """
     path = _scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large tables."""
 
 import re
+from datetime import date, datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -16,11 +17,13 @@ from flowcast.operators.flows import (
     hourly_net_flow,
     join_stations,
 )
+from flowcast.operators.splits import Period, holdout_range, store_by_time
 from flowcast.plans import preparation
 from flowcast.plans.layout import RunFolder
-from flowcast.queries import features, features_sql, flows, flows_sql, weather_sql
+from flowcast.queries import features, features_sql, flows, flows_sql, models, updates, weather_sql
 from flowcast.sources.csv_files import read_dataset
 from flowcast.sources.tables import read_inputs, read_table
+from tests import made_up
 from tests.compare import assert_same_rows, connect
 from tests.scans import recorded_scans
 
@@ -119,6 +122,37 @@ def test_preparation_reads_the_trips_once_and_reports_the_right_sizes(spark, awk
     assert_same_rows(report, expected)
 
 
+@pytest.mark.parametrize(
+    ("unit", "start", "end", "days_scanned"),
+    [
+        ("month", date(2015, 8, 1), date(2015, 9, 1), 31),
+        ("month", datetime(2015, 6, 30, 23), datetime(2015, 7, 1, 1), 61),
+        ("week", date(2015, 8, 1), date(2015, 8, 8), 14),
+    ],
+)
+def test_a_period_reads_only_its_own_partitions(spark, unit, start, end, days_scanned):
+    hours = spark.range(24 * 300).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ'2015-01-01') date")
+    stored = store_by_time(hours, unit)
+    with recorded_scans(spark) as scans:
+        assert holdout_range(stored, Period(start, end)).count() == (end - start) / timedelta(hours=1)
+    assert [scan.rows for scan in scans] == [24 * days_scanned]
+
+
+def test_scoring_the_holdout_reads_no_other_feature_rows(spark, awkward_dir, awkward_model):
+    scored = models.score_holdout(spark, awkward_dir, awkward_model)
+    with recorded_scans(spark) as scans:
+        size = len(scored.collect())
+    assert [scan.rows for scan in scans] == [size]
+
+
+def test_a_load_batch_scans_no_other_trips_and_nothing_stored(spark, awkward_dir):
+    with recorded_scans(spark) as scans:
+        updates.merge_late_trips(spark, awkward_dir)
+    months = [min(max(trip[-1].month, 6), 8) for trip in made_up.trips()]
+    large = [scan.rows for scan in scans if scan.rows > len(made_up.STATIONS)]
+    assert large == [len(months), *map(months.count, (6, 7, 8))]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     assert all(workspace.shared_folder(spark) in path for path in stored.inputFiles())
