@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcast.ml.bundle import load_model
+from flowcast.ml.bundle import ModelBundle, load_model
 from flowcast.ml.candidates import compact_candidates, standard_candidates
 from flowcast.ml.scoring import score_records
 from flowcast.operators.splits import DEFAULT_HOLDOUT, Period
@@ -25,6 +25,8 @@ from flowcast.sources.weather_files import read_weather_csv
 from flowcast.streaming.requests import LiveScoring
 from flowcast.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # Credentials come from the environment, so that they show up in no process list or shell history.
 _CREDENTIALS = {"user": "FLOWCAST_DB_USER", "password": "FLOWCAST_DB_PASSWORD"}
 
@@ -71,7 +73,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """answer files of JSON requests, one per line"""
     requests = spark.read.text(options.requests).toDF("body")
-    answers = score_records(requests, load_model(spark, RunFolder.at(options.out).model))
+    bundle = load_model(spark, RunFolder.at(options.out).model)
+    _report_request_schema(bundle)
+    answers = score_records(requests, bundle)
     return store(answers, f"{options.answers}/answers").groupBy("status").count()
 
 
@@ -80,10 +84,23 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     # The text is all that identifies a request here, so a copy of it stays with the answer.
     requests = spark.readStream.text(options.requests).selectExpr("value AS body", "value")
     job = LiveScoring(spark, RunFolder.at(options.out).model, options.answers, json_col="value")
+    _report_request_schema(job.bundle)
     job.start(requests, options.every).awaitTermination()
     return job.read().groupBy("status").count()
 
 
+def _report_request_schema(bundle: ModelBundle) -> None:
+    """Say how the keys that the model requires differ from those of a standard request."""
+    if extra := [name for name in bundle.space.names if name not in FEATURES]:
+        log.warning(
+            "The model also requires %s, so it refuses standard requests. "
+            "Train with --standard-features to avoid that.",
+            extra,
+        )
+    if unused := [name for name in FEATURES if name not in bundle.space.names]:
+        log.info("The model ignores the standard features %s", unused)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """run a ready-made query and keep its result as Parquet"""
     query, folder = all_queries()[options.name], f"{options.out}/queries/{options.name}"

@@ -3,7 +3,7 @@
 A missing value becomes the midpoint of the value in the row before it, itself perhaps just filled,
 and the next observed value. Between observed values P and N, the k-th missing value is therefore
 N + (P - N) / 2^k: 10, _, _, _, 26 gives 10, 18, 22, 24, 26. In that form no row waits for another.
-Gaps at the start or end of a series stay open.
+Gaps at the start or end of a series stay open, and so do those between opposite infinities.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,14 @@ from flowcast.operators import series
 from flowcast.operators.series import BLOCK
 
 # SQL templates, in which {i} is the number of the column being filled.
-_MIDPOINT = "_next_{i} + (_previous_{i} - _next_{i}) * pow(0.5D, _position - _seen_at_{i})"
+_WEIGHT = "pow(0.5D, least(_position - _seen_at_{i}, 1074))"
+# The first form keeps a constant series exact. The second holds beside infinite and huge values,
+# as long as the weight does not underflow to 0.
+_MIDPOINT = (
+    "if(abs(_previous_{i} - _next_{i}) < double('inf'), "
+    "_next_{i} + (_previous_{i} - _next_{i}) * WEIGHT, "
+    "nanvl(_previous_{i} * WEIGHT + _next_{i} * (1 - WEIGHT), NULL))"
+).replace("WEIGHT", _WEIGHT)
 _GAP_FIELDS = (
     "{i} AS measure",
     "int(_position - _seen_at_{i}) AS gap_position",

@@ -69,30 +69,38 @@ def clean_weather(raw: DataFrame) -> DataFrame:
     remarks = [name for name in reports.columns if name not in (*REPORT_KEYS, "events", *measures)]
     if remarks:
         reports = drop_incomplete_columns(reports, remarks)
-    unfillable, has_long_zip = _inspect_zips(reports, measures)
+    unfillable, has_infinity, has_long_zip = _inspect_zips(reports, measures)
     kept = [name for name in measures if name not in unfillable]
-    return fill_gaps(reports.drop(*unfillable), kept, in_blocks=has_long_zip)
+    filled = fill_gaps(reports.drop(*unfillable), kept, in_blocks=has_long_zip)
+    return drop_incomplete_columns(filled, kept) if has_infinity else filled
 
 
-def _inspect_zips(reports: DataFrame, measures: Sequence[str]) -> tuple[list[str], bool]:
-    """The measures that cannot be filled, and whether any zip is too long for one task.
+def _inspect_zips(reports: DataFrame, measures: Sequence[str]) -> tuple[list[str], bool, bool]:
+    """The measures that cannot be filled, whether a value is infinite, and whether a zip is long.
 
-    A gap stays open exactly if it touches a zip's first or last row, so only those are looked at.
+    Among finite values a gap stays open exactly if it touches a zip's first or last row, so only
+    those are looked at.
     """
-    flags = ", ".join(f"isnull(nanvl(double({quoted(name)}), NULL))" for name in measures)
-    flagged = reports.selectExpr("zip", "struct(date, row_no) AS place", f"array({flags}) AS gaps")
+    values = [f"double({quoted(name)})" for name in measures]
+    gaps = ", ".join(f"isnull(nanvl({value}, NULL))" for value in values)
+    infinite = " OR ".join(f"abs({value}) = double('inf')" for value in values) or "false"
+    flagged = reports.selectExpr(
+        "zip", "struct(date, row_no) AS place", f"array({gaps}) AS gaps", f"{infinite} AS infinite"
+    )
     zips = flagged.groupBy("zip").agg(
         F.count("*").alias("reports"),
         F.min_by("gaps", "place").alias("first_gaps"),
         F.max_by("gaps", "place").alias("last_gaps"),
+        F.bool_or("infinite").alias("infinite"),
     )
-    longest, total, *open_ended = zips.selectExpr(
+    longest, total, has_infinity, *open_ended = zips.selectExpr(
         "coalesce(max(reports), 0)",
         "coalesce(sum(reports), 0)",
+        "bool_or(infinite)",
         *[f"bool_or(first_gaps[{i}] OR last_gaps[{i}])" for i in range(len(measures))],
     ).first()
     unfillable = [name for name, is_open in zip(measures, open_ended, strict=True) if is_open]
-    return unfillable, series.is_long(reports.sparkSession, longest, total)
+    return unfillable, bool(has_infinity), series.is_long(reports.sparkSession, longest, total)
 
 
 def weather_gaps(raw: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from flowcast.plans.preparation import prepare_datasets
 from flowcast.queries.features import feature_rows
 from flowcast.queries.flows import hourly_net_flow
 from flowcast.schema import FEATURES, LAG_FEATURES, STATION_HOUR
+from flowcast.sources.csv_files import has_dataset
 from flowcast.sources.tables import read_inputs, read_table
 from flowcast.workspace import materialize, output_folder
 
@@ -108,10 +109,15 @@ def train_and_select(
 
 
 def validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The holdout errors of the model in `out_dir`; a new folder first gets a compact forest."""
+    """The holdout errors of the model in `out_dir`.
+
+    A folder without datasets first gets them, and one without a model gets a compact forest.
+    """
     out_dir = output_folder(spark, out_dir)
-    if not has_model(spark, RunFolder.at(out_dir).model):
+    folder = RunFolder.at(out_dir)
+    if not has_dataset(spark, folder.holdout):
         prepare_datasets(read_inputs(spark, data_dir), out_dir)
+    if not has_model(spark, folder.model):
         modelling.train_model(spark, out_dir, candidates.compact_forest())
     return modelling.validate_holdout(spark, out_dir)
 

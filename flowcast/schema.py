@@ -76,6 +76,9 @@ TRIPS = _struct(
     loaded_at=TimestampNTZType(),
 )
 
+# Columns that a table may lack. Only the jobs that pass them on or follow load times need them.
+OPTIONAL_COLUMNS = ("rider_type", "loaded_at")
+
 STATIONS = _struct(
     id=LongType(),
     name=StringType(),

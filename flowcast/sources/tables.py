@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from flowcast.functions.columns import normal_name
 from flowcast.operators.frames import normalize_columns
-from flowcast.schema import TABLES
+from flowcast.schema import OPTIONAL_COLUMNS, TABLES
 from flowcast.sources import files
 
 
@@ -23,14 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema and normalized column names.
 
     The files may spell a name as `Start Date`. A column that they lack is an error here, where
-    Spark alone would silently read it as nulls.
+    Spark alone would silently read it as nulls. Only `OPTIONAL_COLUMNS` are left out instead.
     """
     path = f"{data_dir}/{name}.parquet"
     spelling = {normal_name(stored): stored for stored in spark.read.parquet(path).columns}
-    lacking = [column for column in TABLES[name].names if column not in spelling]
+    lacking = sorted(set(TABLES[name].names) - {*spelling, *OPTIONAL_COLUMNS})
     if lacking:
         raise ValueError(f"{path} lacks the columns {lacking}")
-    schema = StructType([StructField(spelling[f.name], f.dataType) for f in TABLES[name]])
+    present = [field for field in TABLES[name] if field.name in spelling]
+    schema = StructType([StructField(spelling[field.name], field.dataType) for field in present])
     return normalize_columns(spark.read.schema(schema).parquet(path))
 
 

@@ -36,6 +36,22 @@ def test_gaps_close_by_halves_and_ends_stay_open(spark):
     assert_same_rows(fill(table(spark, before)), numbered(after))
 
 
+def test_infinite_and_huge_values_are_observed_values(spark):
+    inf, huge = math.inf, 1.5e308
+    before = [[10, None, inf], [-inf, None, None, 3], [inf, None, inf], [huge, None, -huge]]
+    after = [[10, inf, inf], [-inf, -inf, -inf, 3], [inf, inf, inf], [huge, 0, -huge]]
+    assert_same_rows(fill(table(spark, before)), numbered(after))
+
+
+def test_a_gap_between_opposite_infinities_drops_only_its_measure(spark):
+    days = [("1/7/2015", 10, -math.inf), ("2/7/2015", None, None), ("3/7/2015", math.inf, math.inf)]
+    rows = [(number, 100, *day, None) for number, day in enumerate(days)]
+    schema = "row_no long, zip long, date string, wind double, rain double, events string"
+    cleaned = clean_weather(small_table(spark, rows, schema))
+    assert "rain" not in cleaned.columns
+    assert_same_rows(cleaned.select("wind"), [(10,), (math.inf,), (math.inf,)])
+
+
 @examples(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.none() | st.floats(-1e3, 1e3), max_size=25), min_size=10, max_size=30))
 def test_the_fill_equals_the_step_by_step_rule_and_is_idempotent(spark, many_series):

@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def test_the_files_hold_what_the_data_gave_and_a_rerun_replaces_them(spark, awkw
     assert not {"cloudcover", "max_gust_speedmph", "events_Rain-Thunderstorm", "row_no"} & header
 
 
-def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny):
+def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny, caplog):
     folder = RunFolder.at(str(tmp_path))
     inputs = read_inputs(spark, awkward_dir)
     (summary,) = forecast.run_forecast(inputs, str(tmp_path), candidates=tiny).collect()
@@ -58,12 +59,34 @@ def test_a_whole_run_reports_what_it_stored(spark, awkward_dir, tmp_path, tiny):
     assert set(board.test_rows) == {(split.split == "test").sum()}
     assert "events_rain_3" in bundle.space.names
 
+    parts = sorted(Path(folder.prediction_series).glob("*.csv"))
+    records = [record for part in parts for record in csv.DictReader(part.read_text().splitlines())]
+    places = [(int(record["station"]), record["date"]) for record in records]
+    assert places == sorted(places) and len(places) == len(series)
+
+    (tmp_path / "requests").mkdir()
+    for command in ("score", "follow"):
+        caplog.clear()
+        folders = ["--requests", f"{tmp_path}/requests", "--answers", f"{tmp_path}/{command}"]
+        cli.main([command, "--out", str(tmp_path), *folders])
+        assert "events_rain_3" in caplog.text and "cloudcover" in caplog.text
+
     # Training on its own makes the stored validation stale.
     assert Progress(spark, str(tmp_path)).has_finished("validation", {})
     modelling.train_model(spark, str(tmp_path), tiny)
     assert not Progress(spark, str(tmp_path)).has_finished("validation", {})
 
 
+def test_trips_need_only_an_id_two_times_and_two_stations(spark, awkward_dir, tmp_path):
+    for name, table in read_inputs(spark, awkward_dir)._asdict().items():
+        table.drop("rider_type", "loaded_at").write.parquet(f"{tmp_path}/{name}.parquet")
+    datasets = prepare_datasets(spark, str(tmp_path))
+    assert_matches_sql(datasets, features_sql.PREPARE_DATASETS, awkward_dir)
+    spark.range(1).toDF("trip_id").write.parquet(f"{tmp_path}/fewer/trips.parquet")
+    with pytest.raises(ValueError, match="start_station"):
+        read_inputs(spark, f"{tmp_path}/fewer")
+
+
 def test_an_empty_holdout_gives_a_report_of_nulls(spark, awkward_dir, tmp_path, tiny):
     next_year = Period(date(2016, 1, 1), date(2016, 2, 1))
     inputs = read_inputs(spark, awkward_dir)

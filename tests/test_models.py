@@ -166,6 +166,8 @@ def test_any_regressor_can_compete_and_be_served(spark, awkward_dir, tmp_path):
     assert list(board[board.selected].index) == [board.mae.idxmin()]
     answers = score_records(spark, awkward_dir, str(tmp_path / "model")).where("status = 'ok'")
     assert all(math.isfinite(flow) for (flow,) in rows_of(answers.select("flow_pred")))
+    (validated,) = models.validate_holdout(spark, awkward_dir, str(tmp_path)).collect()
+    assert validated.model == board.mae.idxmin() and math.isfinite(validated.mae)
 
 
 def test_every_request_gets_a_prediction_or_an_error(

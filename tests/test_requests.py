@@ -36,6 +36,16 @@ def test_known_verdicts(spark):
     assert_same_rows(check_requests(requests, features=NEEDED), expected)
 
 
+def test_the_limits_of_the_parser(spark):
+    def extras(key, digits, depth):
+        return [f'"{"k" * key}": 1', f'"x": {"9" * digits}', f'"x": {"[" * depth}{"]" * depth}']
+
+    members = extras(49_000, 990, 990) + extras(51_000, 1010, 1010)
+    bodies = [(f'{{"station": 1, "last_1_flow": 2, "hour": 3, {extra}}}',) for extra in members]
+    checked = check_requests(small_table(spark, bodies, "body string"), features=NEEDED)
+    assert rows_of(checked.select("status")) == [("ok",)] * 3 + [("malformed",)] * 3
+
+
 def test_every_spelling_of_a_value(spark):
     words = "0 -0 2.50 1e3 1E-2 1e999 1e-999 01 +1 1. .5 0x1 1d 1,5 NaN Infinity -Infinity".split()
     words += ["true", "True", "false", "null", "", " 1", "1\\n", "\\u0031", "9" * 30, "[1]", "{}"]
