@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+from flowcast.functions import metrics
 from flowcast.ml import candidates
 from flowcast.plans.layout import RunFolder
 from flowcast.queries import features_sql, models
@@ -25,7 +26,7 @@ def history(flows):
 
 @pytest.fixture
 def ten_trees(monkeypatch):
-    """The full sizes take minutes, so only the whole run is tested with them."""
+    """The full sizes take minutes, so only the whole run and the curve are tested with them."""
     monkeypatch.setattr(candidates, "random_forest", partial(candidates.random_forest, numTrees=10))
     monkeypatch.setattr(candidates, "boosted_trees", partial(candidates.boosted_trees, maxIter=10))
 
@@ -52,19 +53,28 @@ def test_training_and_validation_on_awkward_tables(spark, awkward_dir, ten_trees
 
 
 @pytest.mark.parametrize("fit", [models.fit_random_forest, models.fit_boosted_trees])
-def test_each_candidate_predicts_every_history_row(spark, learning_dir, history, ten_trees, fit):
-    scored = fit(spark, learning_dir).toPandas()
+def test_each_candidate_predicts_every_history_row(
+    spark, learning_dir, history, ten_trees, tmp_path, fit
+):
+    scored = fit(spark, learning_dir, str(tmp_path)).toPandas()
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
     assert_same_rows(scored[history.columns].values.tolist(), history.values.tolist())
     assert set(scored.target_offset) == {abs(train.flow.min())}
     assert np.isfinite(scored.flow_pred).all()
     assert ((train.flow - train.flow_pred) ** 2).mean() < train.flow.var()
-    assert (test.flow - test.flow_pred).abs().mean() < 0.95 * test.flow.abs().mean()
+    error = (test.flow - test.flow_pred).abs()
+    assert error.mean() < 0.95 * test.flow.abs().mean()
+    if fit is models.fit_random_forest:
+        assert scored.flow_pred.between(train.flow.min(), train.flow.max()).all()
+    (report,) = spark.read.csv(RunFolder.at(str(tmp_path)).candidate_metrics, header=True).collect()
+    label = (test.flow + test.target_offset).abs().clip(lower=metrics.EPSILON)
+    assert float(report.mae) == pytest.approx(error.mean())
+    assert float(report.mape) == pytest.approx((error / label).mean())
 
 
-def test_the_curve_has_a_row_per_tree(spark, awkward_dir, ten_trees):
+def test_the_curve_has_a_row_per_tree(spark, awkward_dir):
     curve = models.boosting_round_curve(spark, awkward_dir).sort("round").toPandas()
-    assert list(curve["round"]) == list(range(1, 11))
+    assert list(curve["round"]) == list(range(1, 101))
     assert curve.train_mse.is_monotonic_decreasing and curve.best.sum() == 1
 
 

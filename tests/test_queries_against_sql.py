@@ -16,7 +16,7 @@ def stated_queries():
             yield pytest.param(query, sql, id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(spark, request, query, sql, tables):
     data_dir = request.getfixturevalue(tables)

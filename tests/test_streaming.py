@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_table
@@ -18,6 +19,7 @@ from flowcast.sources import files
 from flowcast.sources.tables import read_inputs, stream_table
 from flowcast.streaming.closed_hours import ClosedHours
 from flowcast.streaming.flows import LiveForecast
+from flowcast.streaming.requests import LiveScoring
 from flowcast.workspace import materialize
 from tests import brute_force, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -113,6 +115,20 @@ def test_every_request_is_answered_once(spark, run_in_parts, awkward_dir, awkwar
     assert_same_rows(answers.drop("received_at"), rows_of(expected))
 
 
+def test_answers_of_a_batch_that_dies_halfway_appear_once(spark, awkward_model, tmp_path):
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    requests = made_up.score_requests()
+    made_up.add_file(data_dir, "score_requests", requests[:10])
+    made_up.add_file(data_dir, "score_requests", requests[10:])
+    arriving = stream_table(spark, data_dir, "score_requests")
+    fatal = F.expr("if(request_id = 16, raise_error('machine lost'), body)")
+    with dying():
+        broken = arriving.withColumn("body", fatal)
+        LiveScoring(spark, awkward_model, out_dir).start(broken).awaitTermination()
+    answers = streams.score_stream(spark, data_dir, out_dir, awkward_model)
+    assert_same_rows(answers.select("request_id", "received_at"), [row[:2] for row in requests])
+
+
 def test_no_requests_give_no_answers(spark, empty_dir, awkward_model):
     assert streams.score_stream(spark, empty_dir, model_path=awkward_model).count() == 0
 
