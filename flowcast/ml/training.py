@@ -67,8 +67,9 @@ class TrainingSet:
         keeps the plan out of the hundreds of stages that boosting submits.
         """
         key = [name for name in _ROW_KEY if name in self.rows.columns]
-        placed = self.rows.repartition(self._task_count(), *key)
-        matrix = checkpoint(self.labelled(placed.sortWithinPartitions(*key, F.xxhash64("*"))))
+        content = F.xxhash64("flow", self.space.values())
+        placed = self.rows.repartition(self._task_count(), *key).sortWithinPartitions(*key, content)
+        matrix = checkpoint(self.labelled(placed))
 
         def fit_one(name: str) -> ModelBundle:
             model = Pipeline(stages=[candidates[name].copy()]).fit(matrix)
