@@ -71,3 +71,19 @@ def whole_groups(
             pending.append(batch)
     if pending:
         yield pa.concat_batches(pending)
+
+
+def in_bursts(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same batches, held back until there are `limit` bytes of them.
+
+    Spark reads no results while it can still send input. A task that keeps up with its input and
+    returns much would otherwise block both directions of its socket over and over, and can stall.
+    """
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield from held
+            held, size = [], 0
+    yield from held

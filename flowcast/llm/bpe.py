@@ -15,7 +15,7 @@ size of the corpus.
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from pathlib import Path
 
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,6 +32,7 @@ from flowcast.llm.batches import (
     as_lists,
     bounds_of,
     by_size,
+    in_bursts,
     ranges,
     run_starts,
     whole_groups,
@@ -41,6 +42,8 @@ from flowcast.llm.joins import shuffle_partitions
 from flowcast.workspace import materialize_bucketed
 
 BLOCK_BYTES = 1 << 24
+BURST_BYTES = 1 << 26
+IDS_PER_ROW = 8
 SHARDS_PER_TASK = 4
 WORDS_PER_BATCH = 1 << 18
 
@@ -96,39 +99,52 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES
     return answered.mapInArrow(_assemble, "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`doc_id`, `ids` and their `text` for each row of `encoded`, with special tokens kept.
+def decode(encoded: DataFrame, tokenizer: Tokenizer, carry: Sequence[Column | str]) -> DataFrame:
+    """The `carry` columns of each row of `encoded`, and the `text` of its `ids`.
 
-    Null and unknown ids are left out of both, and no ids give an empty text. The vocabulary is
-    broadcast, so a document's tokens stay together and in order, and nothing is shuffled.
+    Special tokens are kept, null and unknown ids are left out, and no ids give an empty text. The
+    vocabulary is broadcast, so a document's tokens stay together and in order without a shuffle.
     """
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = encoded.sparkSession.createDataFrame(
         pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     )
     decoder = tokenizer.decoder
+    separator = " " if decoder is None else "\0"
 
     def document_starts(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
-
-    def join_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, document_starts):
-            starts = document_starts(batch)
-            doc_ids, bounds = batch["doc_id"].take(starts), np.append(starts, len(batch))
-            if batch["piece"].null_count:
-                known = batch["piece"].is_valid()
-                batch, bounds = batch.filter(known), bounds_of(np.asarray(known))[bounds]
-            parts = as_lists(bounds, batch["piece"])
-            if decoder is None:
-                texts = pc.binary_join(parts, " ")
-            else:
-                texts = pa.array(map(decoder.decode, parts.to_pylist()), pa.string())
-            ids = as_lists(bounds, batch["id"])
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "text": texts})
-
-    ids = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
-    tokens = encoded.select(doc_id(), ids).join(F.broadcast(pieces), "id", "left")
-    return tokens.mapInArrow(join_pieces, "doc_id long, ids array<int>, text string")
+        return np.flatnonzero(batch["carried"].is_valid())
+
+    def regroup(batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts, has_pieces = document_starts(batch), pc.not_equal(batch["run"], "")
+        bounds = bounds_of(np.asarray(has_pieces))[np.append(starts, len(batch))]
+        texts = pc.binary_join(as_lists(bounds, batch["run"].filter(has_pieces)), separator)
+        if decoder is not None:
+            texts = pa.array(decoder.decode(text.split(separator)) for text in texts.to_pylist())
+        return pa.record_batch({"carried": batch["carried"].take(starts), "text": texts})
+
+    def regroup_all(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return in_bursts(map(regroup, whole_groups(batches, document_starts)), BURST_BYTES)
+
+    # A row holds a short run of ids, each joined on its own, so that few rows need regrouping. A
+    # document's first row also holds its carried columns.
+    places = range(IDS_PER_ROW)
+    rows = encoded.select(
+        F.struct(*carry).alias("carried"),
+        F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids"),
+    )
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
+    runs = rows.withColumn("first", F.explode(firsts)).select(
+        F.when(F.col("first") == 0, F.col("carried")).alias("carried"),
+        *[F.get("ids", F.col("first") + place).alias(f"id_{place}") for place in places],
+    )
+    for place in places:
+        known = F.broadcast(pieces.toDF(f"id_{place}", f"piece_{place}"))
+        runs = runs.join(known, f"id_{place}", "left")
+    run = F.concat_ws(separator, *[f"piece_{place}" for place in places])
+    runs = runs.select("carried", run.alias("run"))
+    schema = runs.withColumnRenamed("run", "text").schema
+    return runs.mapInArrow(regroup_all, schema).select("carried.*", "text")
 
 
 def _require_separable_words(tokenizer: Tokenizer) -> None:

@@ -130,18 +130,20 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer = bpe.load_tokenizer(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select("doc_id", *token_digests())
+    return encode_and_decode(read_corpus_table(spark, data_dir), tokenizer_dir=tokenizer_dir)
 
 
-def token_digests() -> list[Column]:
-    """`n_tokens`, `ids_sha256` and `decoded_sha256` for the result of `bpe.decode`."""
-    return [
+def encode_and_decode(docs: DataFrame, *also: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and, if asked for `also`, the `ids`."""
+    tokenizer = bpe.load_tokenizer(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
+    summary = [
+        "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
     ]
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, [*summary, *also])
+    digest = F.sha2("text", 256).alias("decoded_sha256")
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", digest, *also)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def round_trips(tokenizer, rows):
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, word_bpe):
     encoded = bpe.encode(documents(spark, odd_documents()), word_bpe, block_bytes=1000)
-    assert_same_rows(bpe.decode(encoded, word_bpe), round_trips(word_bpe, odd_documents()))
+    decoded = bpe.decode(encoded, word_bpe, ["doc_id", "ids"])
+    assert_same_rows(decoded, round_trips(word_bpe, odd_documents()))
 
 
 def test_the_round_trip_query_matches_the_library_and_shuffles_no_text(spark, sample_dir, word_bpe):
@@ -53,8 +54,8 @@ def test_decoding_uses_the_decoder_and_skips_unknown_ids(spark, byte_bpe):
     ids = byte_bpe.encode("Grüße,  world\n").ids
     rows = [(1, ids), (2, None), (3, [None, 99_999]), (4, [99_999, *ids])]
     assert_same_rows(
-        bpe.decode(small_table(spark, rows, "doc_id long, ids array<int>"), byte_bpe),
-        [(1, ids, "Grüße,  world\n"), (2, [], ""), (3, [], ""), (4, ids, "Grüße,  world\n")],
+        bpe.decode(small_table(spark, rows, "doc_id long, ids array<int>"), byte_bpe, ["doc_id"]),
+        [(1, "Grüße,  world\n"), (2, ""), (3, ""), (4, "Grüße,  world\n")],
     )
 
 
@@ -93,7 +94,8 @@ def test_crossing_tokens_follow_the_rule(spark, encoding, byte_bpe, rule):
 
 
 def test_fields_are_counted_within_their_joined_text(spark, encoding):
-    records = small_table(spark, [(1, "Hello", None, "world!")], "doc_id int, a string, b string, c string")
+    columns = "doc_id int, a string, b string, c string"
+    records = small_table(spark, [(1, "Hello", None, "world!")], columns)
     joined = join_fields(records, ["a", "b", "c"], separator=" ")
     (found,) = count_tokens(joined, F.col("sections"), encoding).collect()
     assert (found.n_tokens, found.n_crossing) == (4, 1)
@@ -113,4 +115,4 @@ def test_paragraphs_add_up_to_the_whole_document(spark, sample_dir, byte_bpe):
 def test_empty_tables_have_no_tokens(spark, encoding, word_bpe):
     nothing = documents(spark, [])
     assert count_tokens(nothing, paragraphs(), encoding).collect() == []
-    assert bpe.decode(bpe.encode(nothing, word_bpe), word_bpe).collect() == []
+    assert bpe.decode(bpe.encode(nothing, word_bpe), word_bpe, ["doc_id"]).collect() == []
