@@ -19,9 +19,9 @@ _NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 def json_members(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of each of `keys`; null unless `text` is exactly one JSON object.
 
-    Of a repeated key the last value counts, and an absent key is null. As JSON allows, the parser has
-    limits, beyond which a text counts as no object: about 50,000 characters in a key, 1,000 digits
-    in a number and 1,000 levels of nesting.
+    Of a repeated key the last value counts, and an absent key is null. As JSON allows, the parser
+    has limits, beyond which a text counts as no object: about 50,000 characters in a key, 1,000
+    digits in a number and 1,000 levels of nesting.
 
     Spark stops reading after the first value and would accept `{} junk`. So the text is read as the
     middle of a list, between two seals that hold its own digest. It cannot forge those, and only

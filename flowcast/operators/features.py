@@ -72,13 +72,14 @@ def features_from_flow(
     if categories is None:
         rows = materialize(rows)
         categories = find_categories(rows, "events")
-    rows = _add_day_features(rows, categories)
+    rows = add_day_features(rows, categories)
     indicators = indicator_names("events", categories).values()
     described = [*measure_columns(weather), *DAY_TYPES, *indicators, *LAG_FEATURES, *CALENDAR_PARTS]
     return project_columns(rows, [*flow.columns, *described, "row_no"])
 
 
-def _add_day_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+def add_day_features(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add day type and calendar parts, and turn `events` into indicators."""
     return add_calendar_parts(one_hot(add_day_type(rows), "events", categories))
 
 
@@ -87,8 +88,8 @@ def upcoming_features(
 ) -> DataFrame:
     """One feature row for every station, used or not, for an `hour` that has not been observed.
 
-    The lags continue the station's feature rows before that hour, or its plain flows if it never had
-    weather; they end at `last_date`. The weather is the zip's latest cleaned report, that of
+    The lags continue the station's feature rows before that hour, or its plain flows if it never
+    had weather; they end at `last_date`. The weather is the zip's latest cleaned report, that of
     `weather_day`. What a station lacks is null.
     """
     earlier = history_before(flow, hour).select(*COUNT_KEYS, "flow")
@@ -97,7 +98,7 @@ def upcoming_features(
     lags = add_next_lags(recent_flows(series)).drop("zip", "recent")
     places = stations.select(F.col("id").alias("station"), "zip", wall_clock(hour).alias("date"))
     rows = join_latest_weather(places, weather).join(lags, "station", "left")
-    return with_standard_features(_add_day_features(rows, EVENTS))
+    return with_standard_features(add_day_features(rows, EVENTS))
 
 
 def with_standard_features(features: DataFrame) -> DataFrame:
@@ -122,3 +123,14 @@ def build_features(trips: DataFrame, stations: DataFrame, weather: DataFrame) ->
 def feature_names(features: DataFrame) -> tuple[str, ...]:
     """Every column that a model may learn from, in table order."""
     return tuple(name for name in features.columns if name not in NOT_FEATURES)
+
+
+def trained_features(flow: DataFrame, weather: DataFrame) -> list[str]:
+    """The features of a model that is trained on all that `flow` and cleaned `weather` give.
+
+    Events keep their exact spelling here, even where `indicator_names` has to set two apart.
+    """
+    paired = join_weather(flow, weather.select("zip", "date", "events"))
+    events = [f"events_{event}" for event in find_categories(paired, "events")]
+    described = [*measure_columns(weather), *DAY_TYPES, *events, *LAG_FEATURES, *CALENDAR_PARTS]
+    return ["station", "zip", *described]

@@ -76,7 +76,7 @@ def hourly_counts(
     A side without any trip is null rather than 0. Counts in this form can be summed over batches
     of trips without losing track of which hours are one-sided.
     """
-    return sum_counts(_visits(trips, stations, arrival_time).dropna(subset=COUNT_KEYS))
+    return sum_counts(station_visits(trips, stations, arrival_time).dropna(subset=COUNT_KEYS))
 
 
 def tallied_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
@@ -84,11 +84,13 @@ def tallied_counts(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
     Those add up to the rows of `join_stations`, which thus need no pass of their own.
     """
-    return sum_counts(_visits(trips, stations), F.count("departures").alias("trips"))
+    return sum_counts(station_visits(trips, stations), F.count("departures").alias("trips"))
 
 
-def _visits(trips: DataFrame, stations: DataFrame, arrival_time: str = "start_date") -> DataFrame:
-    """Each joined trip twice, as a departure and as an arrival."""
+def station_visits(
+    trips: DataFrame, stations: DataFrame, arrival_time: str = "start_date", *keep: str
+) -> DataFrame:
+    """Each joined trip twice, as a departure and as an arrival, with its columns in `keep`."""
     trips = normalize_columns(trips)
     # Trips are cut down to hours and a flag first, in case the station joins have to shuffle them.
     hours = {col: hour_of(trips, col) for col in ("start_date", arrival_time)}
@@ -108,7 +110,7 @@ def _visits(trips: DataFrame, stations: DataFrame, arrival_time: str = "start_da
     both = F.array(
         visit("start", "start_date", counted, absent), visit("end", arrival_time, absent, counted)
     )
-    return join_stations(slim, stations).select(F.inline(both))
+    return join_stations(slim, stations).select(F.inline(both), *keep)
 
 
 def sum_counts(counts: DataFrame, *also: Column) -> DataFrame:

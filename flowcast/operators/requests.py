@@ -1,7 +1,7 @@
 """Scoring requests: flat JSON objects with one key per feature.
 
 An absent key is an error but a null value is not, since a new station has no earlier flows to send.
-Nothing here shuffles, so all of it runs on streams too.
+Checking, reading and exporting shuffle nothing, so they run on streams too.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from flowcast.functions.columns import quoted
 from flowcast.functions.json_text import json_members, json_number
 from flowcast.functions.times import hour_bucket
-from flowcast.operators.frames import compute_once
+from flowcast.operators.frames import compute_once, small_table
 from flowcast.schema import FEATURES
+from flowcast.workspace import materialize
 
 # The error text that callers get for each kind of refusal; %s is the feature at fault.
 ERRORS = {
@@ -84,6 +85,29 @@ def export_json_records(
     return rows.withColumn(json_col, F.to_json(record, {"ignoreNullFields": "false"}))
 
 
+def compare_request_keys(requests: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per `name` that is required, standard or sent: how many requests have it or would be refused.
+
+    Malformed requests are left out. A request that was logged twice counts once, as does a key that
+    it repeats.
+    """
+    is_object = json_members(F.col("body"), []).isNotNull()
+    # Every request also gets the name null, whose count is thus the number of requests.
+    names = F.array_append(F.array_distinct(F.json_object_keys("body")), None)
+    distinct = requests.where(is_object).select("request_id", names.alias("names")).distinct()
+    sent = materialize(distinct.select(F.explode("names").alias("name")).groupBy("name").count())
+    total = sum(row["count"] for row in sent.where("name IS NULL").collect())
+    known = small_table(
+        requests.sparkSession,
+        [(name, name in required, name in FEATURES) for name in {*required, *FEATURES}],
+        "name string, in_model boolean, in_standard boolean",
+    )
+    compared = known.join(sent.dropna(), "name", "full").fillna(False).fillna(0)
+    return compared.selectExpr(
+        *known.columns, "count AS sent", f"if(in_model, {total} - count, 0) AS refused"
+    )
+
+
 def request_statuses(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """`request_id`, the `hour_start` of its receipt and `status`: all that health counts need."""
     hour = hour_bucket(F.col("received_at")).alias("hour_start")
@@ -93,7 +117,8 @@ def request_statuses(requests: DataFrame, features: Sequence[str] = FEATURES) ->
 def hourly_health(statuses: DataFrame) -> DataFrame:
     """Count `request_statuses` per hour, in all and by status, with the share that failed."""
     by_status = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
-    return sum_health(statuses.groupBy("hour_start").agg(F.count("*").alias("requests"), *by_status))
+    hours = statuses.groupBy("hour_start").agg(F.count("*").alias("requests"), *by_status)
+    return sum_health(hours)
 
 
 def sum_health(counts: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def stage_shapes(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> DataFrame
 
 
 def _count_trips(inputs: Inputs, stage: str) -> tuple[DataFrame, DataFrame]:
-    """From one pass over the trips: their hourly counts, and their shape once joined to stations."""
+    """From one pass over the trips: their hourly counts, and their shape with stations joined."""
     tallied = materialize(tallied_counts(inputs.trips, inputs.stations))
     shape = tallied.agg(
         F.lit(stage).alias("stage"),

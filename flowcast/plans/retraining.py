@@ -53,10 +53,10 @@ def retrain_on_degradation(
 ) -> DataFrame:
     """Walk through the periods from `start` on, and report one row for each that has rows.
 
-    A period is degraded if the model's error there exceeds its error on its own test rows. The
-    next period then gets a new version, with a new offset, trained on all rows before it.
-    `features` is read twice, so it should be a stored table. After that, scoring a period reads only
-    the calendar weeks that it overlaps.
+    A period is degraded if the model's error there exceeds its error on its own test rows. The next
+    period then gets a new version, with a new offset, trained on all rows before it. `features` is
+    read twice, so it should be a stored table. After that, scoring a period reads only the calendar
+    weeks that it overlaps.
     """
     spark, names = features.sparkSession, feature_names(features)
     # A row's side of the split does not depend on the other rows, so one split serves all versions.

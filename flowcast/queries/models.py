@@ -13,6 +13,7 @@ from flowcast.ml import candidates, inspection, per_station, scoring, training,
 from flowcast.ml.bundle import ModelBundle, has_model, load_model, save_model
 from flowcast.operators import evaluation
 from flowcast.operators.features import features_from_flow, standard_layout, upcoming_features
+from flowcast.operators.replay import point_in_time_features
 from flowcast.operators.splits import (
     DEFAULT_HOLDOUT,
     Period,
@@ -48,6 +49,7 @@ __all__ = [
     "monitor_forecast_error",
     "recursive_forecast",
     "next_hour_forecast",
+    "point_in_time_forecast",
     "per_station_models",
     "feature_importance",
 ]
@@ -253,6 +255,16 @@ def next_hour_forecast(
     return scored.select(*STATION_HOUR, "last_date", "weather_day", *LAG_FEATURES, "flow_pred")
 
 
+def point_in_time_forecast(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The holdout as a live forecaster meets it: from the trips loaded so far and past weather."""
+    bundle = load_model(spark, model_path or save_compact_model(stored_history(spark, data_dir)))
+    rows = point_in_time_features(*read_inputs(spark, data_dir), DEFAULT_HOLDOUT)
+    scored = scoring.score_table(rows, bundle)
+    return scored.select(*STATION_HOUR, "flow", *LAG_FEATURES, "weather_row_no", "flow_pred")
+
+
 def per_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout forecast from each busy station's own model, and a shared one for the rest."""
     rows = store_by_time(feature_rows(spark, data_dir))

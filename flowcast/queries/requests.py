@@ -8,9 +8,12 @@ from flowcast.ml.bundle import ModelBundle, load_model, save_model
 from flowcast.ml.candidates import compact_candidates
 from flowcast.ml.training import train_and_select
 from flowcast.operators import profiles, requests
+from flowcast.operators.features import trained_features
 from flowcast.operators.frames import plain_names, spread, union_all
 from flowcast.operators.splits import history_before, holdout_range, store_by_time
+from flowcast.operators.weather import clean_weather
 from flowcast.queries.features import feature_rows
+from flowcast.queries.flows import hourly_net_flow
 from flowcast.queries.models import save_compact_model, stored_history
 from flowcast.schema import FEATURES, STATION_HOUR
 from flowcast.sources.outputs import write_lines
@@ -24,6 +27,7 @@ __all__ = [
     "export_scoring_records",
     "request_feature_drift",
     "scoring_path_parity",
+    "serving_schema_check",
 ]
 
 
@@ -79,3 +83,10 @@ def scoring_path_parity(
 
     selection = train_and_select(history_before(rows), compact_candidates(), FEATURES)
     return union_all(side_by_side(spark, compare, selection.bundles))
+
+
+def serving_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that a model of this data would require, against the keys that callers send."""
+    weather = clean_weather(read_table(spark, data_dir, "weather"))
+    required = trained_features(hourly_net_flow(spark, data_dir), weather)
+    return requests.compare_request_keys(_read_requests(spark, data_dir), required)

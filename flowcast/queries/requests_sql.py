@@ -10,7 +10,9 @@ from flowcast.queries.features_sql import (
     HISTORY_VALUES,
     feature_values,
 )
-from flowcast.schema import FEATURES
+from flowcast.queries.flows_sql import HOURLY_NET_FLOW
+from flowcast.queries.weather_sql import CELLS, REPORTS
+from flowcast.schema import EVENT_FEATURES, FEATURES, FEED_MEASURES
 
 _NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 
@@ -58,3 +60,26 @@ SELECT learned.*, avg(value) AS request_mean, count(value) AS request_values,
        count(*) FILTER (value < history_min - 1e-6 OR value > history_max + 1e-6) AS out_of_range
 FROM learned LEFT JOIN ({feature_values(PARSE_REQUESTS, "request_id")}) USING (feature) GROUP BY ALL
 """
+
+_ALWAYS_REQUIRED = [name for name in FEATURES if name not in (*FEED_MEASURES, *EVENT_FEATURES)]
+
+SERVING_SCHEMA_CHECK = f"""
+WITH required AS (
+    SELECT unnest({[*_ALWAYS_REQUIRED, *FEED_MEASURES]}) AS name
+    EXCEPT SELECT measure FROM ({CELLS}) WHERE value IS NULL AND filled_value IS NULL
+    UNION SELECT 'events_' || coalesce(events, 'sunny')
+    FROM ({HOURLY_NET_FLOW}) f JOIN ({REPORTS}) w ON w.zip = f.zip AND w.date = f.date::DATE
+), objects AS (
+    SELECT DISTINCT request_id, if(json_valid(body), body, 'null') AS document FROM score_requests
+    WHERE json_type(document) = 'OBJECT'
+), sent AS (
+    SELECT name, count(DISTINCT request_id) AS requests
+    FROM (SELECT request_id, unnest(json_keys(document)) AS name FROM objects) GROUP BY name
+)
+SELECT name, name IN (FROM required) AS in_model, name IN {FEATURES} AS in_standard,
+       coalesce(requests, 0) AS sent,
+       if(name IN (FROM required), (SELECT count(*) FROM objects) - coalesce(requests, 0), 0)
+           AS refused
+FROM (FROM required UNION SELECT name FROM sent UNION SELECT unnest({list(FEATURES)}))
+LEFT JOIN sent USING (name)
+"""

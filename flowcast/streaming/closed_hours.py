@@ -18,7 +18,7 @@ from flowcast.operators.frames import compute_once
 from flowcast.plans.flow_store import COUNT_COLUMNS, FLOW_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
 from flowcast.sources.keyed_table import Batch, KeyedTable, by_period
-from flowcast.sources.outputs import batch_path, read_batches, store_batch
+from flowcast.sources.outputs import read_batches, store_batch
 from flowcast.streaming.runner import start_batches
 from flowcast.workspace import cached
 

@@ -31,6 +31,6 @@ def recorded_scans(spark: SparkSession) -> Iterator[list[Scan]]:
         values = dict(entry.split(" -> ") for entry in listed.split("|") if entry)
         for node in as_java(store.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet"):
-                (rows,) = (m for m in as_java(node.metrics()) if m.name() == "number of output rows")
+                rows = {m.name(): m for m in as_java(node.metrics())}["number of output rows"]
                 if count := int(values.get(str(rows.accumulatorId()), "0").replace(",", "")):
                     scans.append(Scan(node.desc(), count))

@@ -131,10 +131,11 @@ def test_preparation_reads_the_trips_once_and_reports_the_right_sizes(spark, awk
     ],
 )
 def test_a_period_reads_only_its_own_partitions(spark, unit, start, end, days_scanned):
-    hours = spark.range(24 * 300).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ'2015-01-01') date")
-    stored = store_by_time(hours, unit)
+    hour = "timestampadd(HOUR, id, TIMESTAMP_NTZ'2015-01-01') AS date"
+    stored = store_by_time(spark.range(24 * 300).selectExpr(hour), unit)
     with recorded_scans(spark) as scans:
-        assert holdout_range(stored, Period(start, end)).count() == (end - start) / timedelta(hours=1)
+        size = holdout_range(stored, Period(start, end)).count()
+    assert size == (end - start) / timedelta(hours=1)
     assert [scan.rows for scan in scans] == [24 * days_scanned]
 
 

@@ -1,6 +1,7 @@
 """The streams must end with the batch result, whatever the order, batching and interruptions."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from flowcast.streaming.flows import LiveForecast
 from flowcast.streaming.requests import LiveScoring
 from flowcast.workspace import materialize
 from tests import brute_force, made_up
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
 @pytest.fixture
@@ -129,6 +130,40 @@ def test_answers_of_a_batch_that_dies_halfway_appear_once(spark, awkward_model,
     assert_same_rows(answers.select("request_id", "received_at"), [row[:2] for row in requests])
 
 
+def test_outcomes_follow_requests_and_trips_in_any_order(
+    spark, awkward_dir, awkward_model, tmp_path, monkeypatch
+):
+    data_dir, out_dir = str(tmp_path / "data"), str(tmp_path / "out")
+    asked = list(product(made_up.DAYS, [7, 8, 9], [1, "2", 3.0, 13, 1.5, 99, 1e30, None, "x"]))
+    requests = [
+        (number, datetime.combine(day, time(hour, 59)), made_up.request_body(station=station))
+        for number, (day, hour, station) in enumerate(asked)
+    ]
+    deliveries = [("score_requests", requests[::2]), ("trips", made_up.trips()[::2])]
+    deliveries += [("score_requests", requests + requests[:9]), ("trips", made_up.trips()[1::2])]
+    made_up.add_file(data_dir, "stations", made_up.STATIONS)
+    made_up.add_file(data_dir, "trips", [])
+    for number, delivery in enumerate(deliveries):
+        made_up.add_file(data_dir, *delivery)
+        if number == 1:
+            with monkeypatch.context() as broken, dying():
+                broken.setattr(files, "write_json", dying_writer("/outcomes/commits/"))
+                streams.stream_request_outcomes(spark, data_dir, out_dir, awkward_model)
+        else:
+            outcomes = streams.stream_request_outcomes(spark, data_dir, out_dir, awkward_model)
+
+    hours = connect(awkward_dir).sql(flows_sql.HOURLY_NET_FLOW).fetchall()
+    flows, expected = {(station, hour): flow for station, hour, _, flow in hours}, []
+    for answer in score_records(spark, data_dir, awkward_model).distinct().collect():
+        day, hour, named = asked[answer.request_id]
+        place = {1: 1, "2": 2, 3: 3, 13: 13}.get(named), datetime.combine(day, time(hour))
+        if answer.status == "ok":
+            flow = flows.get(place)
+            residual = None if flow is None else flow - answer.flow_pred
+            expected.append((answer.request_id, *place, flow, answer.flow_pred, residual))
+    assert_same_rows(outcomes, expected)
+
+
 def test_no_requests_give_no_answers(spark, empty_dir, awkward_model):
     assert streams.score_stream(spark, empty_dir, model_path=awkward_model).count() == 0
 
