@@ -5,7 +5,8 @@ shard are apportioned to sources by highest quotients. A source fills its quotas
 blocks from a seeded place on its ring, going round again if it is upsampled. Each token is thus as
 likely to be chosen as any other of its source, and nearly all documents stay whole.
 
-Only one row per source is collected, and only its row of quotas is broadcast.
+Only one row per source is collected. Documents are joined and ordered within lanes, so no task gets
+a whole source.
 """
 
 import math
@@ -107,9 +108,9 @@ def mix_sources(
 
     `weights` maps sources to weights, or is a function that makes such a mapping from the sources,
     given in code point order with null last. Null is a source of its own, and a source without a
-    weight gives nothing. Targets stop at `max_epochs` times a source's size, and the excess is shared
-    by weight. Documents of null or zero size are never taken. Repeated rows and rows without an id
-    are placed one after the other, and reruns agree however the input is partitioned.
+    weight gives nothing. Targets stop at `max_epochs` times a source's size, and the excess is
+    shared by weight. Documents of null or zero size are never taken. Repeated rows and rows without
+    an id are placed one after the other, and reruns agree however the input is partitioned.
     """
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     sized = docs.select(
@@ -127,11 +128,8 @@ def mix_sources(
     lane_starts = lanes.select("ring", "lane", _tokens_before(["ring"], ["lane"]).alias("before"))
     position = F.col("before") + _tokens_before(["ring", "lane"], ["draw", "doc_id", "size"])
     rings = sources.withColumn("ring", F.struct(F.col("source").alias("name")))
-    placed = (
-        sized.join(lane_starts, ["ring", "lane"])
-        .withColumn("position", position)
-        .join(F.broadcast(rings), "ring")
-    )
+    placed = sized.join(lane_starts.join(rings, "ring"), ["ring", "lane"])
+    placed = placed.withColumn("position", position)
     # The turn before the first matters for the one document that the origin falls into.
     first_start = F.pmod(F.col("position") - F.col("origin"), F.col("source_size"))
     turns = range(-1, math.ceil(settings.max_epochs))
