@@ -56,7 +56,8 @@ def fit_crf(examples: Sequence[tuple[Features, Sequence[bool]]], l2: float = 1.0
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         scores = np.zeros((*present.shape, 2))
         scores[present, 1] = np.bincount(item, parameters[4:][feature], len(items))
-        log_total, marginals, steps = _forward_backward(scores, parameters[:4].reshape(2, 2), present)
+        transitions = parameters[:4].reshape(2, 2)
+        log_total, marginals, steps = _forward_backward(scores, transitions, present)
         expected = np.append(steps, np.bincount(feature, marginals[present, 1][item]))
         value = log_total - parameters @ observed + l2 * parameters @ parameters / 2
         return value, expected - observed + l2 * parameters

@@ -60,10 +60,10 @@ def find_similar_vectors(
 ) -> DataFrame:
     """One row per row of `vec_id` and `embedding`: `vec_id`, `n_links`, `component_id`, `kept`.
 
-    `n_links` counts the other rows linked directly, and `component_id` is the smallest id reachable.
-    Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
-    do vectors of different lengths. Repeated rows link with each other. A null id counts as a link,
-    and is kept only if its component has no other id.
+    `n_links` counts the other rows linked directly, and `component_id` is the smallest id
+    reachable. Vectors that are null, empty or zero, or hold a null or non-finite value, link with
+    nothing, nor do vectors of different lengths. Repeated rows link with each other. A null id
+    counts as a link, and is kept only if its component has no other id.
     """
     content = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     rows = embeddings.select(

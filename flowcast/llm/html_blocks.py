@@ -44,6 +44,8 @@ _TELLING_TAGS = BLOCK_TAGS - {"html", "body"} | {"a"}
 # The end tag of any other element cannot close a block that was opened inside it.
 _ENCLOSING_TAGS = BLOCK_TAGS | UNREAD_TAGS
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+# No character has such a number, and Python refuses to convert very long ones.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -78,7 +80,7 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks, with references decoded and white space reduced to single spaces."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # A page may break off inside a tag or comment, which a browser would not show either.
     if not parser.rawdata.startswith("<"):
         parser.close()
@@ -177,6 +179,10 @@ class _BlockParser(HTMLParser):
         if not self._stack[-1].unread:
             self._parts.append((data, self._stack[-1]))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do. The base class raises on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Finish the current block, if it has any text. Its longest part stands for it."""
         parts, self._parts = self._parts, []

@@ -32,13 +32,14 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = 200, seed: int = 42) -
     This stands in where nobody has labelled pages by hand. Pages that mark no article are left out.
     """
 
+    def marked_text(html: str) -> str:
+        marked = (block for block in leaf_blocks(html) if block.element.region == ARTICLE)
+        return BLOCK_SEPARATOR.join(block.text for block in marked)
+
     def label(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = [
-                BLOCK_SEPARATOR.join(b.text for b in leaf_blocks(html) if b.element.region == ARTICLE)
-                for html in batch["html"].to_pylist()
-            ]
-            yield batch.append_column("main_text", pa.array(marked, pa.string()))
+            texts = pa.array(map(marked_text, batch["html"].to_pylist()), pa.string())
+            yield batch.append_column("main_text", texts)
 
     sample = _sample(pages.select(_page_id(), valid_text("html")), max_pages, seed)
     labelled = sample.mapInArrow(label, "page_id long, html string, main_text string")

@@ -54,8 +54,8 @@ def fit_label_model(
     fired: np.ndarray, counts: np.ndarray, votes_for: np.ndarray, rounds: int = 100
 ) -> LabelModel:
     """Fit the model to the patterns of votes in `fired`, each of which was seen `counts` times."""
-    labelers = np.ones(len(votes_for))
-    model = LabelModel(votes_for, HIT.prior * labelers, FALSE_ALARM.prior * labelers, PREVALENCE.prior)
+    alike = np.ones(len(votes_for))
+    model = LabelModel(votes_for, HIT.prior * alike, FALSE_ALARM.prior * alike, PREVALENCE.prior)
     for _ in range(rounds):
         positive = model.probability(fired)[:, None]
         right = counts[:, None] * np.where(votes_for, positive, 1 - positive)

@@ -113,8 +113,8 @@ def train_pii_model(docs: DataFrame, examples_per_pattern: int = 300) -> PiiMode
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     """One row per document: `doc_id` and its `spans`, ordered by kind and start.
 
-    Offsets count code points. Base spans of different kinds may overlap; the others overlap nothing.
-    Null and empty texts have no spans, and repeated rows are each searched.
+    Offsets count code points. Base spans of different kinds may overlap; the others overlap
+    nothing. Null and empty texts have no spans, and repeated rows are each searched.
     """
 
     def find(batches: Batches) -> Iterator[pa.RecordBatch]:

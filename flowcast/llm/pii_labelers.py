@@ -5,7 +5,15 @@ import re
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from flowcast.llm import gazetteers
+from flowcast.llm.gazetteers import (
+    COUNTER_CUES,
+    CUES,
+    FAMILY_NAMES,
+    GIVEN_NAMES,
+    IMPERSONAL_WORDS,
+    KEY_PREFIXES,
+    STREET_WORDS,
+)
 from flowcast.llm.pii_spans import KINDS, Span, passes_luhn
 
 CONTEXT_CHARACTERS = 48
@@ -35,7 +43,7 @@ class Mention(NamedTuple):
 
 
 class Labeler(NamedTuple):
-    """Where it `fires` on a mention of one of its `kinds`, it votes for or against; else it abstains."""
+    """It votes for or against the mentions of its `kinds` on which it `fires`, else abstains."""
 
     name: str
     votes_for: bool
@@ -61,14 +69,14 @@ LABELERS = (
     Labeler("regex:format", True, _FORMATS, lambda m: _FORMATS[m.kind].fullmatch(m.text)),
     Labeler("regex:valid", True, ("ip", "card", "iban"), _is_valid),
     Labeler("regex:stutter", False, ("name",), lambda m: len(set(m.words)) < len(m.words)),
-    Labeler("gazetteer:given", True, ("name",), lambda m: m.words[0] in gazetteers.GIVEN_NAMES),
-    Labeler("gazetteer:family", True, ("name",), lambda m: m.words[-1] in gazetteers.FAMILY_NAMES),
-    Labeler("gazetteer:street", True, ("address",), lambda m: gazetteers.STREET_WORDS & {*m.words}),
-    Labeler("gazetteer:key", True, ("secret",), lambda m: m.text.startswith(gazetteers.KEY_PREFIXES)),
-    Labeler("gazetteer:other", False, ("name",), lambda m: gazetteers.IMPERSONAL_WORDS & {*m.words}),
-    Labeler("context:cue", True, KINDS, lambda m: gazetteers.CUES[m.kind] & {*m.before}),
+    Labeler("gazetteer:given", True, ("name",), lambda m: m.words[0] in GIVEN_NAMES),
+    Labeler("gazetteer:family", True, ("name",), lambda m: m.words[-1] in FAMILY_NAMES),
+    Labeler("gazetteer:street", True, ("address",), lambda m: STREET_WORDS & {*m.words}),
+    Labeler("gazetteer:key", True, ("secret",), lambda m: m.text.startswith(KEY_PREFIXES)),
+    Labeler("gazetteer:other", False, ("name",), lambda m: IMPERSONAL_WORDS & {*m.words}),
+    Labeler("context:cue", True, KINDS, lambda m: CUES[m.kind] & {*m.before}),
     Labeler("context:assigned", True, ("secret",), lambda m: _ASSIGNMENT.search(m.lead)),
-    Labeler("context:counter", False, KINDS, lambda m: gazetteers.COUNTER_CUES & {*m.before[-2:]}),
+    Labeler("context:counter", False, KINDS, lambda m: COUNTER_CUES & {*m.before[-2:]}),
 )
 
 

@@ -38,7 +38,7 @@ _CAPITALIZED_WORDS = re.compile(
 
 
 class Span(NamedTuple):
-    """Code points from `start` up to `end`. A `base` span is personal data whatever a model says."""
+    """Code points from `start` up to `end`. A `base` span counts whatever a model says."""
 
     kind: str
     start: int

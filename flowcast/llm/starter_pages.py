@@ -1,4 +1,4 @@
-"""Labelled pages in common layouts, so that an extractor knows more than its corpus happens to show.
+"""Labelled pages in common layouts, so that an extractor knows more than its corpus shows.
 
 The pages are composed here from filler words, so their main text is known by construction.
 """

@@ -30,8 +30,11 @@ from flowcast.llm.documents import doc_id, valid_text
 
 Rule = Literal["first", "last", "majority", "proportional"]
 
-# How byte-level BPE vocabularies of the GPT-2 family split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split text before merging. White space is
+# taken 2^19 characters at a time, as a longer run would overflow the regex engine's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,524288}(?!\S)|\s+"
+)
 SLICE_BYTES = 1 << 19
 
 _SECTIONS = "array<struct<name: string, length: long>>"

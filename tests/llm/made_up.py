@@ -10,8 +10,9 @@ from flowcast.operators.frames import small_table
 
 # Names that the operators use for working columns and results.
 CLASHING_COLUMNS = """
-    row doc content hash count size start end score fit kept keep_id group_size fingerprint node root
-    component_id spans ids position target taken block toxic sections lane _salt _word n_links a.b
+    row doc content hash count size start end score fit kept keep_id group_size fingerprint node
+    root component_id spans ids position target taken block toxic sections lane _salt _word n_links
+    a.b
 """.split()
 
 _SYLLABLES = "an ber ché do en fü ga hi jo ka lum mi ño or pa qui ra st tion ul ve wy".split()

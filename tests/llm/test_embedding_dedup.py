@@ -26,7 +26,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     for cosine in [0.9001, 0.8999] * 1000:
         a, b = np.linalg.qr(random.standard_normal((64, 2)))[0].T
         vectors += [a, 3 * (cosine * a + math.sqrt(1 - cosine**2) * b)]
-    found = find_similar_vectors(embeddings(spark, list(enumerate(vectors)))).sort("vec_id").toPandas()
+    found = find_similar_vectors(embeddings(spark, list(enumerate(vectors))))
+    found = found.sort("vec_id").toPandas()
     true_links = brute_force.cosine_links(vectors, 0.9).sum(axis=1)
     assert (found.n_links <= true_links).all()
     assert found.n_links.sum() >= 0.99 * true_links.sum() > 1900

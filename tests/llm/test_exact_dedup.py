@@ -24,14 +24,15 @@ def ids_by_text():
 
 
 @pytest.mark.parametrize(
-    ("keep", "best", "content_hash"), [("smallest", min, md5_bytes), ("largest", max, colliding_hash)]
+    ("keep", "best", "content_hash"),
+    [("smallest", min, md5_bytes), ("largest", max, colliding_hash)],
 )
 def test_only_equal_bytes_form_a_group(spark, keep, best, content_hash):
     docs, groups = documents(spark, ROWS), ids_by_text()
     keepers = {text: best(set(ids) - {None}, default=None) for text, ids in groups.items()}
     assert_same_rows(
         find_exact_duplicates(docs, keep, content_hash=content_hash),
-        [(i, keepers[text], len(ids), i == keepers[text]) for text, ids in groups.items() for i in ids],
+        [(i, keepers[t], len(ids), i == keepers[t]) for t, ids in groups.items() for i in ids],
     )
     kept = drop_exact_duplicates(docs, keep, content_hash)
     assert kept.columns == docs.columns

@@ -36,8 +36,8 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, settings):
     sizes = rows.groupBy("key").count()
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(plain):
-        joined = salted_join(rows, sizes, ["key"], "count").withColumn("task", F.spark_partition_id())
-        joined = joined.toPandas()
+        joined = salted_join(rows, sizes, ["key"], "count")
+        joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(joined.id) == list(range(6000))
     assert list(joined["count"]) == [3000 if key == 0 else 1 for key in joined.key]
     assert joined.task.value_counts().max() < 1500

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, learning_dir):
     rows = given_rows(learning_dir, "documents", "doc_id", "text", "source")
     rows += [(doc_id and 5000 + doc_id % 1000, *rest) for doc_id, *rest in odd_documents()]
     rows += [(7000 + n, f"{prose(9, 900)} {n}", "a") for n in range(5)]
-    clean, distinct, apart, mixed, encoded = stage_results(spark, documents(spark, rows), learning_dir)
+    docs = documents(spark, rows)
+    clean, distinct, apart, mixed, encoded = stage_results(spark, docs, learning_dir)
 
     labels = dict(given_rows(learning_dir, "labels", "doc_id", "toxic"))
     before, after = (Counter(labels.get(row[0]) for row in some) for some in (rows, clean))
@@ -48,6 +49,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, learning_dir):
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.range(0).selectExpr("id AS doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, [])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -112,6 +112,12 @@ def test_paragraphs_add_up_to_the_whole_document(spark, sample_dir, byte_bpe):
     assert not texts
 
 
+def test_a_huge_run_of_white_space_is_counted(spark, encoding, byte_bpe):
+    text = "a" + " " * 1_100_000 + "b"
+    (found,) = count_tokens(documents(spark, [(1, text)]), paragraphs(), encoding).collect()
+    assert found.n_tokens == len(byte_bpe.encode(text))
+
+
 def test_empty_tables_have_no_tokens(spark, encoding, word_bpe):
     nothing = documents(spark, [])
     assert count_tokens(nothing, paragraphs(), encoding).collect() == []
