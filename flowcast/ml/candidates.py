@@ -21,13 +21,14 @@ Candidates = Mapping[str, Estimator]
 # The levels of the forest's trees, and the thresholds that each feature offers to split on.
 FOREST_DEPTH = 10
 FOREST_BINS = 32
+# The most levels that MLlib allows.
+FULL_DEPTH = 30
 
 
 def random_forest(**params) -> RandomForestRegressor:
     """100 trees, each on a resample and free to split on any feature. `params` override that.
 
-    Leaves may hold a single row. Each level doubles the histograms that tasks exchange, and MLlib
-    allows 30 levels at most.
+    Leaves may hold a single row. Each level can double the histograms that tasks exchange.
     """
     forest = RandomForestRegressor(
         numTrees=100,
@@ -36,6 +37,9 @@ def random_forest(**params) -> RandomForestRegressor:
         minInstancesPerNode=1,
         featureSubsetStrategy="all",
         bootstrap=True,
+        # These two change no tree. Tasks get no growing trees sent, and hold fewer histograms.
+        cacheNodeIds=True,
+        maxMemoryInMB=128,
         seed=SEED,
     )
     return forest.setParams(**params)
@@ -54,7 +58,7 @@ def standard_candidates(**forest) -> Candidates:
 
 def compact_candidates(**forest) -> Candidates:
     """Both ensembles at a tenth of their size, for jobs that train often or only need a model."""
-    small = {"numTrees": 10, "maxDepth": 7, "minInstancesPerNode": 5}
+    small = {"numTrees": 10, "maxDepth": 7, "minInstancesPerNode": 5, "cacheNodeIds": False}
     return {
         "random_forest": random_forest(**small | forest),
         "boosted_trees": boosted_trees(maxIter=10),

@@ -39,6 +39,7 @@ __all__ = [
     "validate_holdout",
     "fit_random_forest",
     "fit_boosted_trees",
+    "deep_forest_series",
     "select_among_custom_candidates",
     "tune_boosted_trees",
     "boosting_round_curve",
@@ -151,6 +152,22 @@ def _fit_alone(
     return scored.select(*STATION_HOUR, "flow", "split", offset, "flow_pred")
 
 
+def deep_forest_series(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = candidates.FULL_DEPTH,
+    bins: int = candidates.FOREST_BINS,
+) -> DataFrame:
+    """Grow the forest fully, save it, and give its predictions in station and time order."""
+    out_dir = output_folder(spark, out_dir)
+    rows = store_by_time(feature_rows(spark, data_dir))
+    forest = {"random_forest": candidates.random_forest(maxDepth=depth, maxBins=bins)}
+    selection = training.train_and_select(history_before(rows), forest, FEATURES)
+    save_model(spark, selection.winner, RunFolder.at(out_dir).model)
+    return modelling.export_fit_series(selection, holdout_range(rows), out_dir)
+
+
 def select_among_custom_candidates(
     spark: SparkSession,
     data_dir: str,

@@ -1,12 +1,15 @@
 """The training queries as users call them, judged by their accuracy on rows held out."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from flowcast.functions import metrics
 from flowcast.ml import candidates
+from flowcast.ml.bundle import load_model
 from flowcast.plans.layout import RunFolder
 from flowcast.queries import features_sql, models
 from flowcast.schema import FEATURES
@@ -72,6 +75,24 @@ def test_each_candidate_predicts_every_history_row(
     assert float(report.mape) == pytest.approx((error / label).mean())
 
 
+def test_a_fully_grown_forest_fits_its_rows_closely_and_is_listed_in_order(
+    spark, learning_dir, flows, ten_trees, tmp_path
+):
+    series = models.deep_forest_series(spark, learning_dir, str(tmp_path))
+    series = series.sort("position").toPandas()
+    expected = flows[flows.date < "2015-09-01"].sort_values(["station", "date"])
+    assert list(series.position) == list(range(1, len(expected) + 1))
+    assert series[flows.columns].values.tolist() == expected.values.tolist()
+    holdout = series[series.date >= "2015-08-01"]
+    errors = series.residual.abs().groupby(series.split).mean()
+    assert errors.train < 0.55 * errors.test and errors.holdout < holdout.flow.abs().mean()
+
+    folder = RunFolder.at(str(tmp_path))
+    written = pd.concat(map(pd.read_csv, sorted(Path(folder.prediction_series).glob("*.csv"))))
+    assert list(written.position) == list(holdout.position)
+    assert load_model(spark, folder.model).space.names == FEATURES
+
+
 def test_the_curve_has_a_row_per_tree(spark, awkward_dir):
     curve = models.boosting_round_curve(spark, awkward_dir).sort("round").toPandas()
     assert list(curve["round"]) == list(range(1, 101))
