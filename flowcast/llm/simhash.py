@@ -68,17 +68,17 @@ def drop_near_duplicates(
 
     Of repeated rows, and of rows that tie on their id, exactly one stays, the same in every run.
     """
-    verdicts = materialize(
+    decisions = materialize(
         _components(docs, settings)
         .where("component_size > 1")
         .select("doc", (F.col("doc") == F.col("keeper")).alias("kept"))
         .distinct()
     )
-    contested, alone = split_by_keys(docs.select(identity(), whole_row()), verdicts, "doc")
+    contested, alone = split_by_keys(docs.select(identity(), whole_row()), decisions, "doc")
     winners = (
         contested.groupBy("doc")
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
-        .join(verdicts.where(~F.col("kept")), "doc", "left_anti")
+        .join(decisions.where(~F.col("kept")), "doc", "left_anti")
     )
     return unpack_rows(alone.select("row").union(winners.select("row")))
 

@@ -54,13 +54,15 @@ def load_encoding(path: str | Path, pattern: str = SPLIT_PATTERN) -> tiktoken.En
 
 
 def paragraphs() -> Column:
-    """Sections for `count_tokens`: the text's first line as `lead` and each other one as `body`."""
-    return F.transform(
-        F.split(valid_text(), "\n"),
-        lambda line, number: F.struct(
-            F.when(number == 0, "lead").otherwise("body"), F.length(line) + 1
-        ),
-    )
+    """Sections for `count_tokens`: the opening sentence as `lead`, then each line as `body`."""
+
+    def section(name: str, length: Column) -> Column:
+        return F.struct(F.lit(name).alias("name"), length.alias("length"))
+
+    lead = F.length(F.regexp_extract(valid_text(), r"\A[^\n]*?(?:[.!?] |\n|\z)", 0))
+    lines = F.split(F.substr(valid_text(), lead + 1), "\n")
+    body = F.transform(lines, lambda line: section("body", F.length(line) + 1))
+    return F.array_prepend(body, section("lead", lead))
 
 
 def join_fields(records: DataFrame, fields: list[str], separator: str = "\n") -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,7 +110,10 @@ def test_paragraphs_add_up_to_the_whole_document(spark, sample_dir, byte_bpe):
     for row in queries.token_counts(spark, sample_dir).collect():
         text = texts.pop(row.doc_id)
         assert row.n_tokens == len(byte_bpe.encode(text)) == sum(s.tokens for s in row.sections)
-        assert [text[s.start : s.end].rstrip("\n") for s in row.sections] == text.split("\n")
+        lead, *body = (text[section.start : section.end] for section in row.sections)
+        assert lead == re.split(r"(?<=[.!?] )|(?<=\n)", text)[0]
+        assert [line.removesuffix("\n") for line in body] == text.removeprefix(lead).split("\n")
+        assert row.n_crossing >= lead.endswith(" ")
     assert not texts
 
 
