@@ -8,6 +8,7 @@ from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from flowcast.llm import bpe
 from flowcast.llm.documents import text_bytes, word_count
@@ -130,18 +131,18 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return encode_and_decode(read_corpus_table(spark, data_dir), tokenizer_dir=tokenizer_dir)
+    tokenizer = bpe.load_tokenizer(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
+    return decoding_summary(bpe.encode(read_corpus_table(spark, data_dir), tokenizer), tokenizer)
 
 
-def encode_and_decode(docs: DataFrame, *also: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and, if asked for `also`, the `ids`."""
-    tokenizer = bpe.load_tokenizer(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
+def decoding_summary(encoded: DataFrame, tokenizer: Tokenizer, *also: str) -> DataFrame:
+    """`doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `also` columns of `encoded`."""
     summary = [
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
     ]
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, [*summary, *also])
+    decoded = bpe.decode(encoded, tokenizer, [*summary, *also])
     digest = F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", "ids_sha256", digest, *also)
 
