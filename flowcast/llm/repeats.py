@@ -2,9 +2,9 @@
 
 The suffix array is divided into buckets by content. Every window of `min_length` bytes has an
 anchor, and consecutive windows with one anchor form a *segment*. Equal windows have equal anchors,
-so all occurrences of a repeat lie in one bucket, and a segment alone in its bucket needs no sorting.
-Text is fetched only for the rest, once per distinct segment, however many copies it has. Within a
-bucket, segments with the same 64-bit digest count as copies.
+so all occurrences of a repeat lie in one bucket, and a segment alone in its bucket needs no
+sorting. Text is fetched only for the rest, once per distinct segment, however many copies it has.
+Within a bucket, segments with the same 64-bit digest count as copies.
 
 A bucket with too many distinct segments for one task is cut again with longer anchors. The last cut
 uses the whole window as anchor, where a bucket is a single string, so nothing is ever capped.
@@ -39,17 +39,17 @@ Finding = tuple[Segment, int, int, int]
 class RepeatSettings:
     """`min_length` is the shortest repeat, in bytes.
 
-    `bucket_size` is the most distinct segments that are sorted together. It does not change which
-    bytes are repeated.
+    `bucket_suffixes` is the most suffixes that the distinct segments of one bucket may hold. It
+    bounds a task's work and does not change which bytes are repeated.
     """
 
     min_length: int = 400
-    bucket_size: int = 512
+    bucket_suffixes: int = 1 << 18
 
     def anchor_lengths(self) -> list[int]:
         """Short anchors give few segments, and long ones give small buckets."""
         window = self.min_length
-        return sorted({max(1, window // 6), window - window // 12, window})
+        return sorted({max(1, window // 6), window - window // 12, window - window // 100, window})
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -57,8 +57,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 
     Every occurrence of every repeat goes, the first one too. Occurrences may overlap or lie in one
     document, but never cross documents. `removed` lists the maximal runs as byte offsets. `kept` is
-    binary, since a run may end inside a character. Null and short texts lose nothing, and a repeated
-    row is a copy like any other.
+    binary, since a run may end inside a character. Null and short texts lose nothing, and a
+    repeated row is a copy like any other.
     """
     texts = _texts(docs)
     covered = _occurrences(texts, settings, _covered_ranges)
@@ -78,9 +78,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Maximal repeats with all their occurrences, one row per occurrence.
 
-    The columns are `group_id`, `length`, `occurrences`, `doc_id` and `start`. The pieces of a repeat
-    that spans several anchors are joined again. Only where it encloses a more frequent repeat may it
-    be listed as its parts on either side. The groups cover just what `remove_repeats` removes.
+    The columns are `group_id`, `length`, `occurrences`, `doc_id` and `start`. The pieces of a
+    repeat that spans several anchors are joined again. Only where it encloses a more frequent
+    repeat may it be listed as its parts on either side. The groups cover just what `remove_repeats`
+    removes.
     """
     pieces = materialize(_occurrences(_texts(docs), settings, _members))
     piece = ["anchor", "repeat"]
@@ -179,8 +180,9 @@ def _shared_segments(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     settled, stretches = [], texts.withColumn("start", F.lit(0))
     for anchor in settings.anchor_lengths():
         segments = materialize(_cut(stretches, settings.min_length, anchor))
-        may_split = F.lit(anchor < settings.min_length)
-        is_crowded = may_split & (F.count_distinct("digest") > settings.bucket_size)
+        windows = settings.min_length - anchor + 1
+        suffixes = F.count_distinct("digest") * windows
+        is_crowded = (suffixes > settings.bucket_suffixes) & F.lit(windows > 1)
         buckets = materialize(
             segments.groupBy("anchor")
             .agg(F.count("*").alias("members"), is_crowded.alias("crowded"))
