@@ -1,5 +1,8 @@
 """Handling Arrow batches inside a task, a bounded amount at a time."""
 
+import ctypes
+import platform
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -51,6 +54,7 @@ def by_size(batches: Batches, column: str, limit: int) -> Iterator[pa.RecordBatc
         firsts = run_starts(bounds[:-1] * slices // (bounds[-1] + 1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+        release_memory()
 
 
 def whole_groups(
@@ -79,11 +83,25 @@ def in_bursts(batches: Batches, limit: int) -> Iterator[pa.RecordBatch]:
     Spark reads no results while it can still send input. A task that keeps up with its input and
     returns much would otherwise block both directions of its socket over and over, and can stall.
     """
-    held, size = [], 0
+    release_memory()
+    held, size = deque(), 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= limit:
-            yield from held
-            held, size = [], 0
-    yield from held
+            yield from _drained(held)
+            size = 0
+    yield from _drained(held)
+
+
+def release_memory() -> None:
+    """Give back what has been freed. Workers are reused, and each would keep its largest peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _drained(held: deque[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held:
+        yield held.popleft()
+    release_memory()

@@ -34,6 +34,7 @@ from flowcast.llm.batches import (
     by_size,
     in_bursts,
     ranges,
+    release_memory,
     run_starts,
     whole_groups,
 )
@@ -42,10 +43,11 @@ from flowcast.llm.joins import shuffle_partitions
 from flowcast.workspace import materialize_bucketed
 
 BLOCK_BYTES = 1 << 24
+BUCKETS_PER_TASK = 2
 BURST_BYTES = 1 << 26
 IDS_PER_ROW = 8
 SHARDS_PER_TASK = 4
-WORDS_PER_BATCH = 1 << 18
+WORDS_PER_BATCH = 1 << 16
 
 _BLOCKS = """
     block string, doc_ids array<long>, word_counts binary, positions binary, word_shards binary,
@@ -71,27 +73,30 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES
     _require_separable_words(tokenizer)
     spark = docs.sparkSession
     tasks = shuffle_partitions(spark)
-    shared = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", block_bytes):
             yield _block(batch, tasks * SHARDS_PER_TASK)
+            release_memory()
 
     def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         requests = chain.from_iterable(batch.to_pylist() for batch in batches)
+        own = Tokenizer.from_str(shared.value)
         for _, of_shard in groupby(requests, key=lambda request: request["shard"]):
-            yield from _answers(of_shard, shared.value)
+            yield from _answers(of_shard, own)
 
     # Stored in buckets, blocks take part in the final join without being shuffled.
-    texts = docs.select(doc_id(), valid_text())
-    blocks = materialize_bucketed(texts.mapInArrow(split, _BLOCKS), "block", tasks)
+    texts, buckets = docs.select(doc_id(), valid_text()), tasks * BUCKETS_PER_TASK
+    blocks = materialize_bucketed(texts.mapInArrow(split, _BLOCKS), "block", buckets)
     answers = (
         blocks.select("block", F.inline("requests"))
         .repartition(tasks, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(answer, "block string, shard int, lengths binary, ids binary")
+        .repartition(buckets, "block")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("shard", "lengths", "ids"))).alias("answers"))
     )
@@ -203,6 +208,7 @@ def _answers(requests: Iterator[dict], tokenizer: Tokenizer) -> Iterator[pa.Reco
 def _assemble(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Put the ids of each block's words at their positions, a few documents at a time."""
     for block in (b.slice(row, 1).to_pylist()[0] for b in batches for row in range(len(b))):
+        release_memory()
         lengths = np.concatenate([_unpack(answer["lengths"]) for answer in block["answers"]])
         ids = np.concatenate([_unpack(answer["ids"]) for answer in block["answers"]])
         entry = np.argsort(np.argsort(_unpack(block["word_shards"]), kind="stable"))
