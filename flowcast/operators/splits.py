@@ -69,6 +69,15 @@ def holdout_range(df: DataFrame, period: Period = DEFAULT_HOLDOUT) -> DataFrame:
     return history_before(rows_from(df, period.start), period.end)
 
 
+def on_days_of(df: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows dated on a day that `others` have rows on. Those days are collected first."""
+    days = [day for (day,) in others.select(day_key(F.col("date"))).distinct().collect()]
+    for name in TIME_PARTITIONS.keys() & df.columns:
+        starts = [F.trunc(F.lit(day), TIME_PARTITIONS[name]) for day in days]
+        df = df.where(F.col(name).isin(starts))
+    return df.where(day_key(F.col("date")).isin(days))
+
+
 def _with_draw(df: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
     """Add `_draw`, uniform in [0, 1), which neither row order nor partitioning nor retries change.
 

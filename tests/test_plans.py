@@ -17,7 +17,7 @@ from flowcast.operators.flows import (
     hourly_net_flow,
     join_stations,
 )
-from flowcast.operators.splits import Period, holdout_range, store_by_time
+from flowcast.operators.splits import Period, holdout_range, on_days_of, store_by_time
 from flowcast.plans import preparation
 from flowcast.plans.layout import RunFolder
 from flowcast.queries import features, features_sql, flows, flows_sql, models, updates, weather_sql
@@ -139,6 +139,14 @@ def test_a_period_reads_only_its_own_partitions(spark, unit, start, end, days_sc
     assert [scan.rows for scan in scans] == [24 * days_scanned]
 
 
+def test_scattered_days_read_only_their_own_weeks(spark):
+    days = spark.range(70).selectExpr("date_add(DATE'2015-01-05', int(id)) AS date", "id")
+    stored = store_by_time(days, "week")
+    with recorded_scans(spark) as scans:
+        assert on_days_of(stored, days.where("id IN (3, 4, 66)")).count() == 3
+    assert [scan.rows for scan in scans] == [14]
+
+
 def test_scoring_the_holdout_reads_no_other_feature_rows(spark, awkward_dir, awkward_model):
     scored = models.score_holdout(spark, awkward_dir, awkward_model)
     with recorded_scans(spark) as scans:
