@@ -29,6 +29,7 @@ from flowcast.workspace import materialize
 
 MIN_PIVOTS, MAX_PIVOTS = 256, 16_384
 MAX_PIVOT_COSINE = 0.6
+MIN_TILE_SIZE = 128
 ROWS_AT_ONCE = 256
 # Above this share of candidates, one matrix product is cheaper than picking out their vectors.
 DENSE_SHARE = 0.002
@@ -100,7 +101,11 @@ def _is_usable() -> Column:
 
 def _link(distinct: DataFrame, settings: PivotSettings) -> DataFrame:
     """Per tile and linked `node`: the `links` found there, and a `root` that it is connected to."""
-    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, 8 * math.isqrt(distinct.count())))
+    n_vectors = distinct.count()
+    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, 8 * math.isqrt(n_vectors)))
+    # No tile is much longer than an ordinary list, so a crowd is spread as evenly as the rest.
+    ordinary = n_vectors * settings.listed // n_pivots
+    tile_size = min(settings.list_size, max(MIN_TILE_SIZE, 3 * ordinary // 2))
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         pivots: dict[int, np.ndarray] = {}
@@ -136,13 +141,13 @@ def _link(distinct: DataFrame, settings: PivotSettings) -> DataFrame:
 
     vectors = distinct.select("node", F.size("embedding").alias("length"), "embedding")
     described = vectors.mapInArrow(describe, "node long, length int, nearest array<smallint>")
-    lists = gather_tiles(_inverted_lists(materialize(described), settings))
+    lists = gather_tiles(_inverted_lists(materialize(described), settings, tile_size))
     retrieved = lists.mapInArrow(retrieve, lists.schema)
     with_vectors = retrieved.join(distinct.select("node", "copies", "embedding"), "node")
     return gather_tiles(with_vectors).mapInArrow(verify, "node long, root long, links long")
 
 
-def _inverted_lists(described: DataFrame, settings: PivotSettings) -> DataFrame:
+def _inverted_lists(described: DataFrame, settings: PivotSettings, tile_size: int) -> DataFrame:
     """Each vector's `node` and `nearest` pivots, once for every tile of a list that it is in."""
     listed = F.slice("nearest", 1, settings.listed)
 
@@ -161,7 +166,7 @@ def _inverted_lists(described: DataFrame, settings: PivotSettings) -> DataFrame:
     )
     whole = entries.where(~is_crowded).drop("length", "pivot")
     lists = whole.unionByName(with_cell_sizes(materialize(divided)))
-    return assign_tiles(lists, "node", settings.list_size)
+    return assign_tiles(lists, "node", tile_size)
 
 
 def _pivots(length: int, count: int, seed: int) -> np.ndarray:

@@ -44,7 +44,7 @@ class SimHashSettings:
     shingle_words: int = 3
     max_distance: int = 3
     cell_families: int = 3
-    part_size: int = 512
+    tile_size: int = 512
     pivot_seed: int = 42
 
 
@@ -107,7 +107,7 @@ def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings) -> Dat
             yield pa.record_batch(list(spanning_stars(a[close], b[close])), ["node", "root"])
 
     postings = fingerprints.select("fingerprint").mapInArrow(post, "cell long, fingerprint long")
-    tiled = assign_tiles(with_cell_sizes(postings), "fingerprint", settings.part_size)
+    tiled = assign_tiles(with_cell_sizes(postings), "fingerprint", settings.tile_size)
     return gather_tiles(tiled).mapInArrow(link, LINKS)
 
 

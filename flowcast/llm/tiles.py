@@ -27,9 +27,13 @@ def with_cell_sizes(postings: DataFrame) -> DataFrame:
     return salted_join(postings, materialize(sizes), ["cell"], "members")
 
 
-def assign_tiles(postings: DataFrame, member: str, part_size: int) -> DataFrame:
-    """Each of `with_cell_sizes`' postings once per tile it is in. `member` names its id column."""
-    parts = F.ceil(F.col("members") / part_size).cast("int")
+def assign_tiles(postings: DataFrame, member: str, tile_size: int) -> DataFrame:
+    """Each of `with_cell_sizes`' postings once per tile it is in. `member` names its id column.
+
+    A tile has up to about `tile_size` members.
+    """
+    members = F.col("members")
+    parts = F.when(members > tile_size, F.ceil(2 * members / tile_size)).otherwise(1).cast("int")
     return (
         postings.withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
