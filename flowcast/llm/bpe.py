@@ -15,7 +15,7 @@ size of the corpus.
 import os
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from pathlib import Path
 
@@ -32,6 +32,7 @@ from flowcast.llm.batches import (
     as_lists,
     bounds_of,
     by_size,
+    byte_layout,
     in_bursts,
     ranges,
     release_memory,
@@ -49,6 +50,14 @@ IDS_PER_ROW = 8
 SHARDS_PER_TASK = 4
 WORDS_PER_BATCH = 1 << 16
 
+WordSplitter = Callable[[pa.Array], pa.ListArray]
+
+# UTF-8 never uses this byte.
+_WORD_SEPARATOR = b"\xff"
+# The last bytes of Unicode's white space characters, which all lie below U+3001.
+_MAY_END_SPACE = np.isin(
+    np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+)
 _BLOCKS = """
     block string, doc_ids array<long>, word_counts binary, positions binary, word_shards binary,
     requests array<struct<shard: int, words: binary>>
@@ -66,18 +75,19 @@ def load_tokenizer(path: str | Path) -> Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: `doc_id` and `ids`, as `tokenizer` gives them with no tokens added.
 
-    Null, empty and blank texts have no ids, and repeated rows are each encoded. The tokenizer must
-    drop the white space between words, as those with word-end marks do; others are refused. The
-    word table has four shards per shuffle partition, and a task holds one at a time.
+    Null and empty texts have no ids, and repeated rows are each encoded. The tokenizer may drop
+    white space, as those with word-end marks do, or attach it to the next word, as byte-level ones
+    do. One whose tokens depend on neighbouring words is refused. The word table has four shards per
+    shuffle partition, and a task holds one at a time.
     """
-    _require_separable_words(tokenizer)
+    split_words = _word_splitter(tokenizer)
     spark = docs.sparkSession
     tasks = shuffle_partitions(spark)
     shared = spark.sparkContext.broadcast(tokenizer.to_str())
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", block_bytes):
-            yield _block(batch, tasks * SHARDS_PER_TASK)
+            yield _block(batch, split_words, tasks * SHARDS_PER_TASK)
             release_memory()
 
     def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -152,25 +162,43 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, carry: Sequence[Column | st
     return runs.mapInArrow(regroup_all, schema).select("carried.*", "text")
 
 
-def _require_separable_words(tokenizer: Tokenizer) -> None:
+def _word_splitter(tokenizer: Tokenizer) -> WordSplitter:
+    """A way to split texts into words that `tokenizer` encodes alike alone and in a text."""
+
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    probe = " One word,  then\tanother.\n"
-    if ids(probe) != [token for word in probe.split() for token in ids(word)]:
-        raise ValueError("This tokenizer encodes white space, so words cannot be encoded alone")
+    probe = "One of the words,  then\tanother.\n\n 12 more "
+    for splitter in (_bare_words, _spaced_words):
+        (words,) = splitter(pa.array([probe])).to_pylist()
+        if ids(probe) == [token for word in words for token in ids(word)]:
+            return splitter
+    raise ValueError("This tokenizer looks across white space, so words cannot be encoded alone")
+
+
+def _bare_words(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(texts)
+
+
+def _spaced_words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut before the spaces that begin a run of white space. No byte is dropped."""
+    data, bounds = byte_layout(texts)
+    cuts = np.flatnonzero((data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]) + 1
+    edges = np.sort(np.concatenate([bounds, cuts]))
+    words = pa.LargeStringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+    return as_lists(np.searchsorted(cuts, bounds) + np.arange(len(bounds)), words)
 
 
-def _block(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
+def _block(batch: pa.RecordBatch, split_words: WordSplitter, shards: int) -> pa.RecordBatch:
     """One row of `_BLOCKS` for the documents in `batch`."""
-    words = pc.ascii_split_whitespace(batch["text"])
+    words = split_words(batch["text"])
     word_counts = words.value_lengths().to_numpy()
     words = words.flatten().dictionary_encode()
     distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
     word_shards = np.fromiter(map(zlib.crc32, distinct), np.int64) % shards
     order = np.argsort(word_shards, kind="stable")
     requests = [
-        (word_shards[slots[0]], zstandard.compress(b" ".join(distinct[slots])))
+        (word_shards[slots[0]], zstandard.compress(_WORD_SEPARATOR.join(distinct[slots])))
         for slots in np.split(order, run_starts(word_shards[order])[1:])
     ]
     request_lists = pa.list_(pa.struct([("shard", pa.int32()), ("words", pa.binary())]))
@@ -188,11 +216,12 @@ def _block(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
 
 def _answers(requests: Iterator[dict], tokenizer: Tokenizer) -> Iterator[pa.RecordBatch]:
     """Answer the requests to one shard from its part of the word table."""
-    table: dict[str, bytes] = {}
+    table: dict[bytes, bytes] = {}
     for request in requests:
-        words = zstandard.decompress(request["words"]).decode().split(" ")
+        words = zstandard.decompress(request["words"]).split(_WORD_SEPARATOR)
         new = [word for word in words if word not in table]
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        texts = [word.decode() for word in new]
+        for word, found in zip(new, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             table[word] = np.array(found.ids, np.int32).tobytes()
         ids = [table[word] for word in words]
         yield pa.record_batch(

@@ -1,7 +1,9 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers.normalizers import Prepend
 
 from flowcast.llm import bpe, queries
 from flowcast.llm.token_counts import count_tokens, join_fields, load_encoding, paragraphs
@@ -61,9 +63,27 @@ def test_decoding_uses_the_decoder_and_skips_unknown_ids(spark, byte_bpe):
     )
 
 
-def test_a_tokenizer_that_encodes_spaces_is_refused(spark, byte_bpe):
+def test_byte_level_ids_match_the_library_and_decode_to_the_very_text(spark):
+    tokenizer = bpe.load_tokenizer(vocabulary_file("byte_bpe_50k.json"))
+    dice = random.Random(1)
+    parts = [*"   \n\t\xa0\u2003\u3000aàя日1.", "'s", "word", "<|endoftext|>"]
+    rows = [row[:2] for row in odd_documents()]
+    rows += [(n, "".join(dice.choices(parts, k=n % 12))) for n in range(100, 2100)]
+    encoded = bpe.encode(documents(spark, rows), tokenizer, block_bytes=5000)
+    expected = [(i, tokenizer.encode(text or "").ids, text or "") for i, text in rows]
+    assert_same_rows(bpe.decode(encoded, tokenizer, ["doc_id", "ids"]), expected)
+
+
+def test_a_block_of_empty_texts_has_no_byte_level_ids(spark, byte_bpe):
+    encoded = bpe.encode(documents(spark, [(1, None), (2, "")]), byte_bpe)
+    assert_same_rows(encoded, [(1, []), (2, [])])
+
+
+def test_a_tokenizer_that_looks_across_white_space_is_refused(spark):
+    marks_the_start = bpe.load_tokenizer(vocabulary_file("byte_bpe_50k.json"))
+    marks_the_start.normalizer = Prepend("^")
     with pytest.raises(ValueError, match="white space"):
-        bpe.encode(documents(spark, []), byte_bpe)
+        bpe.encode(documents(spark, []), marks_the_start)
 
 
 def allocate(offsets, owners, rule):
