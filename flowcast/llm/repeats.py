@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,13 @@ from flowcast.llm.joins import salted_join, shuffle_partitions, split_by_keys
 from flowcast.llm.suffix_array import Repeat, Segment, cut_at_anchors, maximal_repeats
 from flowcast.workspace import materialize
 
+FLANK_GROWTH = 8
 SLICE_BYTES = 1 << 22
 SPANS = "array<struct<start: int, end: int>>"
 
 _SEGMENT = ["anchor", "digest"]
+# The part of a repeat that one bucket sees.
+_PIECE = ["anchor", "repeat"]
 # For one distinct segment: the repeat's number in its bucket, its offset and its length.
 Finding = tuple[Segment, int, int, int]
 
@@ -78,40 +82,93 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Maximal repeats with all their occurrences, one row per occurrence.
 
-    The columns are `group_id`, `length`, `occurrences`, `doc_id` and `start`. The pieces of a
-    repeat that spans several anchors are joined again. Only where it encloses a more frequent
-    repeat may it be listed as its parts on either side. The groups cover just what `remove_repeats`
-    removes.
+    The columns are `group_id`, `length`, `occurrences`, `doc_id` and `start`. No group can be
+    extended by a byte on either side, and one may enclose a more frequent one. A repeat that merely
+    strings together more frequent ones, which overlap by `min_length - 1` bytes or more, may be
+    represented by those alone. The groups cover just what `remove_repeats` removes.
+    """
+    texts = _texts(docs)
+    pieces = materialize(_occurrences(texts, settings, _members))
+    chains = materialize(_chains(pieces, settings.min_length))
+    places = salted_join(pieces, chains.drop("origin", "layout"), _PIECE, "occurrences")
+    grown = chains.join(_common_margins(texts, places, settings.min_length), _PIECE)
+    # Chains on either side of a more frequent repeat grow into the same group.
+    length = (F.col("before") + F.col("length") + F.col("after")).alias("length")
+    groups = materialize(
+        grown.groupBy("origin.doc", "layout", F.col("origin.start") - F.col("before"))
+        .agg(F.min(F.struct(*_PIECE, "occurrences", "before", length)).alias("group"))
+        .select("group.*")
+    )
+    return salted_join(pieces, groups, _PIECE, "occurrences").select(
+        F.format_string("%016x-%d", *_PIECE).alias("group_id"),
+        "length",
+        "occurrences",
+        "doc.doc_id",
+        (F.col("start") - F.col("before")).alias("start"),
+    )
+
+
+def _chains(pieces: DataFrame, min_length: int) -> DataFrame:
+    """The first of each run of pieces that overlap in all their occurrences, with its `length`.
+
+    `origin` is the first occurrence, and `layout` a digest of how the others lie relative to it.
     """
-    pieces = materialize(_occurrences(_texts(docs), settings, _members))
-    piece = ["anchor", "repeat"]
     origin = F.min(F.struct("doc", "start", "end")).alias("origin")
-    origins = materialize(pieces.groupBy(*piece).agg(origin, F.count("*").alias("occurrences")))
-    placed = salted_join(pieces, origins, piece, "occurrences")
+    origins = materialize(pieces.groupBy(*_PIECE).agg(origin, F.count("*").alias("occurrences")))
+    placed = salted_join(pieces, origins, _PIECE, "occurrences")
 
-    # Pieces of one repeat overlap, and their occurrences lie alike relative to the first one.
     place = F.xxhash64("doc", F.col("start") - F.col("origin.start")).cast("decimal(20)")
-    layouts = placed.groupBy(*piece, "origin", "occurrences").agg(F.sum(place).alias("layout"))
+    layouts = placed.groupBy(*_PIECE, "origin", "occurrences").agg(F.sum(place).alias("layout"))
     alike = Window.partitionBy("origin.doc", "layout").orderBy("origin.start")
     reached = F.max("origin.end").over(alike.rowsBetween(Window.unboundedPreceding, -1))
-    continues = reached - F.col("origin.start") >= settings.min_length - 1
+    continues = reached - F.col("origin.start") >= min_length - 1
     head = F.max(F.when(~continues.eqNullSafe(True), F.col("origin.start")))
-    chains = layouts.withColumn("reached", reached).withColumn("head", head.over(alike))
+    linked = layouts.withColumn("reached", reached).withColumn("head", head.over(alike))
     end = F.max("origin.end").over(Window.partitionBy("origin.doc", "layout", "head"))
-    heads = materialize(
-        chains.withColumn("length", end - F.col("head"))
+    return (
+        linked.withColumn("length", end - F.col("head"))
         .where(F.col("head") == F.col("origin.start"))
-        .select(*piece, "length", "occurrences")
-    )
-    return salted_join(pieces, heads, piece, "occurrences").select(
-        F.format_string("%016x-%d", *piece).alias("group_id"),
-        "length",
-        "occurrences",
-        "doc.doc_id",
-        "start",
+        .select(*_PIECE, "origin", "layout", "length", "occurrences")
     )
 
 
+def _common_margins(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """Per piece, how many bytes `before` and `after` all of its `places` are the same.
+
+    Flanks are read outwards. What all of them share is what the smallest and the largest share, so
+    any number of occurrences is pre-aggregated. Flanks that agree throughout are read again, wider.
+    """
+
+    @F.arrow_udf("int")
+    def common_bytes(first: pa.Array, last: pa.Array) -> pa.Array:
+        hex_pairs = zip(first.to_pylist(), last.to_pylist())
+        return pa.array([len(commonprefix(pair)) // 2 for pair in hex_pairs], pa.int32())
+
+    flank, is_left, start = [*_PIECE, "is_left"], F.col("is_left"), F.col("start")
+    outwards = F.when(is_left, F.reverse(F.hex("content"))).otherwise(F.hex("content"))
+    settled, flanks = [], places.withColumn("is_left", F.explode(F.lit([True, False])))
+    while True:
+        flanks = materialize(flanks)
+        size = F.when(is_left, F.least(start, F.lit(width))).otherwise(width)
+        at = F.when(is_left, start - size).otherwise(start + F.col("length"))
+        wanted = flanks.drop("end").withColumns({"start": at, "length": size})
+        margins = materialize(
+            _fetch(texts, wanted)
+            .groupBy(*flank, "occurrences")
+            .agg(F.min(outwards).alias("first"), F.max(outwards).alias("last"))
+            .select(*flank, "occurrences", common_bytes("first", "last").alias("margin"))
+        )
+        settled.append(margins.where(F.col("margin") < width))
+        agreeing = margins.where(F.col("margin") == width).drop("margin")
+        if agreeing.isEmpty():
+            break
+        flanks = salted_join(flanks.drop("occurrences"), agreeing, flank, "occurrences")
+        width = min(width * FLANK_GROWTH, 2**31 - 1)
+    sides = {"before": is_left, "after": ~is_left}
+    by_side = [F.max(F.when(side, F.col("margin"))).alias(name) for name, side in sides.items()]
+    return reduce(DataFrame.union, settled).groupBy(*_PIECE).agg(*by_side)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), text_bytes().alias("content"))
 
