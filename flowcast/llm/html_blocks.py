@@ -63,11 +63,6 @@ class Element(NamedTuple):
     lineage: tuple[int, ...] = (0,) * 5
     unread: bool = False
 
-    @property
-    def container(self) -> int:
-        """The element that holds this one's block and its siblings."""
-        return self.lineage[1]
-
 
 class Block(NamedTuple):
     """The text between two block borders, the element it lies in and the share of it in links."""
@@ -99,40 +94,6 @@ def without_landmarks(blocks: list[Block]) -> list[Block]:
     return [block._replace(element=plain(block.element)) for block in blocks]
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of the ancestor and text features that each block has."""
-    has_article = any(block.element.region == ARTICLE for block in blocks)
-    link_blocks = Counter(block.element.container for block in blocks if block.link_share > 0.5)
-    prose: Counter[int] = Counter()
-    titled: set[int] = set()
-    for text, element, link_share in blocks:
-        if element.region in (None, ARTICLE):
-            prose[element.container] += len(text) * (1 - link_share)
-        if element.block_tag == "h1":
-            titled = {element.lineage[2 if "header" in element.ancestors else 1]}
-    heaviest = max(prose, key=prose.get, default=None)
-
-    features = []
-    for number, (text, element, link_share) in enumerate(blocks):
-        region = element.region or ("outside" if has_article else "unmarked")
-        looks = [
-            *(f"in={tag}" for tag in sorted(element.ancestors)),
-            f"block={element.block_tag}",
-            f"words={min(text.count(' ').bit_length(), 5)}",
-            f"links={round(2 * link_share)},among={min(link_blocks[element.container], 2)}",
-            f"sentence={text[-1] in '.!?'}",
-            f"copyright={'©' in text}",
-            f"with_most_prose={heaviest in element.lineage}",
-            f"with_title={not titled.isdisjoint(element.lineage) if titled else None}",
-            f"first={number == 0},last={number == len(blocks) - 1}",
-        ]
-        # Looks get weights of their own where the markup says nothing.
-        if region == "unmarked":
-            looks = [f"unmarked,{look}" for look in looks]
-        features.append([f"region={region}", *looks])
-    return features
-
-
 class _BlockParser(HTMLParser):
     """Keeps the open elements, forgiving missing and stray end tags, and gathers text by block."""
 

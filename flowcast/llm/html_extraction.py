@@ -14,13 +14,8 @@ from pyspark.sql import functions as F
 from flowcast.llm.batches import Batches, by_size
 from flowcast.llm.crf import ChainCRF, fit_crf
 from flowcast.llm.documents import valid_text
-from flowcast.llm.html_blocks import (
-    ARTICLE,
-    Block,
-    block_features,
-    leaf_blocks,
-    without_landmarks,
-)
+from flowcast.llm.html_blocks import ARTICLE, Block, leaf_blocks, without_landmarks
+from flowcast.llm.html_features import block_features
 
 BLOCK_SEPARATOR = "\n\n"
 SLICE_BYTES = 1 << 22

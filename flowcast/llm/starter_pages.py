@@ -8,6 +8,8 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcast.llm.html_features import STOCK_PHRASES
+
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 # The opening tags with which each part of a page may be marked.
 _OPENINGS = {
@@ -58,6 +60,12 @@ def _page(dice: random.Random) -> tuple[str, str]:
         opening = "div" if dice.random() < anonymous else dice.choice(_OPENINGS[part])
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
+    def announced(part: str, inner: str) -> str:
+        if part not in STOCK_PHRASES or dice.random() < 0.6:
+            return inner
+        phrase = dice.choice(STOCK_PHRASES[part]).capitalize()
+        return f"<h3>{phrase}</h3>{inner}" if inner.startswith("<") else f"{phrase}: {inner}"
+
     def clutter(parts: str, chance: float, anonymous: float = 0) -> str:
         remark = dice.choice(["{}.", "<p>{}.</p>"]).format(words(25))
         reply = dice.choice(["<article><p>{}.</p></article>", "<p>{}.</p>"])
@@ -70,7 +78,8 @@ def _page(dice: random.Random) -> tuple[str, str]:
             "footer": f"{dice.choice([links(), remark, ''])}<p>&copy; {words(8)}</p>",
         }
         chosen = [part for part in parts.split() if dice.random() < chance]
-        return "".join(marked(part, inner.get(part, remark), anonymous) for part in chosen)
+        filled = [(part, announced(part, inner.get(part, remark))) for part in chosen]
+        return "".join(marked(part, content, anonymous) for part, content in filled)
 
     is_fragment = dice.random() < 0.2
     texts, body = [], ""
@@ -78,7 +87,8 @@ def _page(dice: random.Random) -> tuple[str, str]:
         texts.append(words(10))
         body += dice.choice(["<h1>{}</h1>", "<header><h1>{}</h1></header>"]).format(texts[-1])
     for _ in range(dice.choice([1, 2] if is_fragment else [1, 3, 6, 12])):
-        texts.append(words(dice.choice([3, 30, 120])) + dice.choice([".", ".", ".", ""]))
+        topic = f" {dice.choice(STOCK_PHRASES['notice'])}" if dice.random() < 0.04 else ""
+        texts.append(words(dice.choice([3, 30, 120])) + topic + dice.choice([".", ".", ".", ""]))
         body += dice.choice(_ARTICLE_BLOCKS).format(texts[-1]) + clutter("advert sidebar", 0.04)
     if is_fragment:
         return body if len(texts) > 1 else dice.choice([body, texts[0]]), "\n\n".join(texts)
