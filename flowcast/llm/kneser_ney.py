@@ -33,23 +33,32 @@ _WORD_BYTES = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(
 
 
 class Pieces(NamedTuple):
-    """Texts as one sequence of `codes` into `vocabulary`, which holds hashes of pieces."""
+    """Texts as one sequence of `codes` into `vocabulary`, which holds hashes of pieces.
+
+    Codes from `first_word` on are whole words, and those below are stems.
+    """
 
     vocabulary: np.ndarray
     codes: np.ndarray
     bounds: np.ndarray
+    first_word: int
 
     def contexts(self) -> np.ndarray:
         """The code before each code."""
         return np.roll(self.codes, 1)
 
+    def forms(self) -> np.ndarray:
+        """The code of the whole word that each code belongs to."""
+        following = np.roll(self.codes, -1)
+        return np.where(following >= self.first_word, following, self.codes)
+
 
 class Counts(NamedTuple):
-    """Per n-gram: its count in each class, in both together, and the documents of each class."""
+    """Per n-gram: its count in each class, in both together, and its sightings in each class."""
 
     own: np.ndarray
     pooled: np.ndarray
-    documents: np.ndarray
+    sightings: np.ndarray
 
 
 class Tables(NamedTuple):
@@ -97,7 +106,8 @@ def split_pieces(texts: pa.Array) -> Pieces:
     codes = np.insert(codes, 2 * bounds_of(words.value_lengths().to_numpy())[1:], 0)
     codes = codes[codes >= 0]
     ends = np.flatnonzero(codes == 0) + 1
-    return Pieces(np.array(vocabulary, np.uint64).view(np.int64), codes, np.append(0, ends))
+    hashes = np.array(vocabulary, np.uint64).view(np.int64)
+    return Pieces(hashes, codes, np.append(0, ends), word_codes[:, 0].max(initial=0) + 1)
 
 
 def estimate(
@@ -120,9 +130,9 @@ def estimate(
     context, piece = index.get_indexer(pairs[0]), index.get_indexer(pairs[1])
     shares = (class_uses / class_uses.sum())[:, None]
     tested = len(pieces) + len(piece)
-    piece_trust = _evidence(continuations.documents, tested)
+    piece_trust = _evidence(continuations.sightings, tested)
     pair_trust = np.maximum.reduce(
-        [_evidence(pair_counts.documents, tested), piece_trust[context], piece_trust[piece]]
+        [_evidence(pair_counts.sightings, tested), piece_trust[context], piece_trust[piece]]
     )
 
     everywhere = np.zeros(len(pieces), np.int64)
@@ -137,16 +147,17 @@ def estimate(
     )
 
 
-def _evidence(documents: np.ndarray, tested: int) -> np.ndarray:
+def _evidence(sightings: np.ndarray, tested: int) -> np.ndarray:
     """The probability that each of `tested` n-grams is more common in toxic text.
 
-    It rests on numbers of documents, because repeats within one document prove little. The test is
-    one-sided, so that quoting a common harmless passage cannot outweigh an insult.
+    A document gives one sighting of an n-gram, because repeats within it prove little, but one of a
+    stem for each different word with that stem. The test is one-sided, so that quoting a common
+    harmless passage cannot outweigh an insult.
     """
-    class_sizes = documents.sum(axis=1, keepdims=True) + 1
-    expected = documents.sum(axis=0) * class_sizes / class_sizes.sum()
-    log_ratio = (documents * np.log(np.maximum(documents, 1) / expected)).sum(axis=0)
-    return sigmoid(log_ratio + np.log(EXPECTED_TELLING / tested)) * (documents[1] > expected[1])
+    class_sizes = sightings.sum(axis=1, keepdims=True) + 1
+    expected = sightings.sum(axis=0) * class_sizes / class_sizes.sum()
+    log_ratio = (sightings * np.log(np.maximum(sightings, 1) / expected)).sum(axis=0)
+    return sigmoid(log_ratio + np.log(EXPECTED_TELLING / tested)) * (sightings[1] > expected[1])
 
 
 def _discount(
