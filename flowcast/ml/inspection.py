@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.ml.bundle import ModelBundle
+from flowcast.ml.forest import LargeForest
 from flowcast.ml.training import Selection
 from flowcast.operators.evaluation import select_best
 from flowcast.operators.frames import small_table
@@ -10,7 +11,10 @@ from flowcast.operators.frames import small_table
 
 def feature_importance(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
     """Each feature's share of the squared error that the model's splits remove, and its rank."""
-    shares = bundle.model.stages[-1].featureImportances.toArray().tolist()
+    if isinstance(bundle.model, LargeForest):
+        shares = [gain / (sum(bundle.model.gains) or 1) for gain in bundle.model.gains]
+    else:
+        shares = bundle.regressor.featureImportances.toArray().tolist()
     ranking = sorted(range(len(shares)), key=lambda i: (-shares[i], i))
     rows = [(bundle.space.names[i], i + 1, shares[i], rank) for rank, i in enumerate(ranking, 1)]
     return small_table(
