@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from flowcast.functions import metrics
-from flowcast.ml import candidates
+from flowcast.ml import candidates, forest
 from flowcast.ml.bundle import load_model
 from flowcast.plans.layout import RunFolder
 from flowcast.queries import features_sql, models
@@ -143,3 +143,18 @@ def test_versions_follow_the_degraded_weeks(spark, awkward_dir):
     weeks = models.retrain_on_degradation(spark, awkward_dir).toPandas()
     assert list(weeks.degraded) == list(weeks.mae > weeks.threshold)
     assert list(weeks.model_version) == [1, *(1 + weeks.degraded.cumsum())[:-1]]
+
+
+@pytest.fixture
+def only_a_large_forest(monkeypatch):
+    """The full-size forest as the only candidate, fitted as on a long history."""
+    alone = {"random_forest": candidates.random_forest()}
+    monkeypatch.setattr(forest, "MLLIB_RESAMPLED_ROWS", 0)
+    monkeypatch.setattr(candidates, "standard_candidates", lambda **_: alone)
+
+
+def test_the_whole_run_validates_a_large_forest(spark, awkward_dir, only_a_large_forest, tmp_path):
+    (summary,) = models.run_forecast(spark, awkward_dir, str(tmp_path)).collect()
+    saved = load_model(spark, RunFolder.at(str(tmp_path)).model)
+    assert len(saved.model.crowns) == 100
+    assert summary.test_mae == saved.test_mae and np.isfinite(summary.mae)
