@@ -158,3 +158,11 @@ def test_the_whole_run_validates_a_large_forest(spark, awkward_dir, only_a_large
     saved = load_model(spark, RunFolder.at(str(tmp_path)).model)
     assert len(saved.model.crowns) == 100
     assert summary.test_mae == saved.test_mae and np.isfinite(summary.mae)
+
+
+def test_a_large_forest_finds_the_commuting_pattern(
+    spark, learning_dir, history, only_a_large_forest
+):
+    (board,) = models.train_and_select(spark, learning_dir).collect()
+    assert board.history_rows == len(history)
+    assert board.mae < 0.9 * history.flow.abs().mean()
