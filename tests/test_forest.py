@@ -1,11 +1,12 @@
 """Forests beyond MLlib's reach, with their bounds lowered so that few rows take every step."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flowcast.ml import candidates, forest, inspection, training
+from flowcast.ml import candidates, forest, inspection, training, trees
 from flowcast.ml.binning import Binning
 from flowcast.ml.bundle import load_model, save_model
 from tests.compare import rows_of
@@ -109,3 +110,29 @@ def test_a_large_forest_is_selected_saved_and_inspected(spark, history, tmp_path
     shares = dict(rows_of(ranked.select("feature", "importance")))
     assert shares["a"] > 0.9 and shares["constant"] == 0
     assert sum(shares.values()) == pytest.approx(1)
+
+
+def test_branches_grow_down_to_single_rows():
+    random = np.random.default_rng(3)
+    bins = random.integers(0, 32, (6, 300)).astype(np.uint8)
+    label, weight = random.permutation(300).astype(float), random.integers(1, 4, 300)
+    root, start = trees.leaves(0, [weight.sum()], [weight @ label], 30), np.zeros(300, int)
+    tree = trees.finish(trees.grow(root, bins, start, weight, label, 1))
+    assert list(tree["value"][trees.route(tree, bins, np.arange(300), start)]) == list(label)
+
+
+def test_a_forest_too_large_to_broadcast_is_joined_with_the_same_result(spark, monkeypatch):
+    rows, *_ = random_rows(spark, 3 * forest.PART_ROWS)
+    settings = candidates.random_forest(numTrees=2, maxDepth=candidates.FULL_DEPTH)
+    fitted = forest.fit_forest(rows, 3 * forest.PART_ROWS, settings)
+    assert fitted.branches.count() >= 4
+    asked, *_ = random_rows(spark, 2000)
+
+    def scored(df):
+        return fitted.transform(df, F.col("features")).drop("features").sort("draw").toPandas()
+
+    expected = scored(asked)
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    monkeypatch.setitem(vars(fitted), "_broadcast_scorer", None)
+    pd.testing.assert_frame_equal(scored(asked), expected, rtol=1e-12)
+    assert scored(asked.limit(0)).empty
