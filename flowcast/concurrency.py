@@ -14,13 +14,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_JOBS_AT_ONCE = 6
+# Each fit caches its own copy of its rows, at a few hundred bytes a row.
+CACHED_ROWS_PER_CORE = 400_000
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], rows_each: int = 0
 ) -> list[Result]:
-    """`work` for each item, in order. The jobs keep the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
+    """`work` for each item, in order. The jobs keep the caller's job group and scheduler pool.
+
+    Work that caches `rows_each` rows runs only as many at once as fit in memory together. Work that
+    is too large to share the cluster keeps it busy alone.
+    """
+    fitting = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(rows_each, 1)
+    with ThreadPoolExecutor(min(max(fitting, 1), MAX_JOBS_AT_ONCE)) as pool:
         # Wrapping per item gives each thread its own copy of the caller's local properties.
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in started]

@@ -93,7 +93,7 @@ class TrainingSet:
             model = Pipeline(stages=[candidates[name].copy()]).fit(matrix)
             return ModelBundle(name, model, self.space, self.offset)
 
-        return side_by_side(self.rows.sparkSession, fit_one, candidates)
+        return side_by_side(self.rows.sparkSession, fit_one, candidates, self.row_count)
 
     def _label(self) -> Column:
         return metrics.shift_target(F.col("flow"), self.offset).cast("double").alias("label")

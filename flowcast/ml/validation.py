@@ -51,8 +51,8 @@ def tune_boosted_trees(
         errors = [mae(F.col("flow"), forecast) for forecast in forecasts.values()]
         return scored.agg(*errors).first()
 
-    by_setting = zip(*side_by_side(spark, errors_on, range(folds)), strict=True)
     size = rows.count()
+    by_setting = zip(*side_by_side(spark, errors_on, range(folds), size * len(grid)), strict=True)
     results = [
         (*setting, size, trees, list(errors))
         for setting, errors in zip(grid, by_setting, strict=True)
