@@ -35,10 +35,12 @@ def feature_ranges(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     """Each feature's `value_count`, `mean`, `lowest` and `highest`; nothing for an empty table.
 
     Four aggregates over one long column run three times as fast as four for each of many columns,
-    whose generated code is too large for the JVM to compile.
+    whose generated code is too large for the JVM to compile. Features get their names only after
+    that, since a number is cheaper to group by.
     """
+    values = ", ".join(map(number_sql, features))
     return (
-        _one_value_per_row(rows, features)
+        rows.selectExpr(f"posexplode(array({values})) AS (feature, value)")
         .groupBy("feature")
         .agg(
             F.count("value").alias("value_count"),
@@ -46,6 +48,7 @@ def feature_ranges(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataF
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
         )
+        .withColumn("feature", F.get(F.lit(list(features)), "feature"))
     )
 
 

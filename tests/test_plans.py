@@ -17,6 +17,7 @@ from flowcast.operators.flows import (
     hourly_net_flow,
     join_stations,
 )
+from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import Period, holdout_range, on_days_of, store_by_time
 from flowcast.plans import preparation
 from flowcast.plans.layout import RunFolder
@@ -172,3 +173,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_feature_ranges_name_their_features_only_after_aggregating(spark):
+    ranges = feature_ranges(spark.range(4).selectExpr("id AS a", "id > 0 AS b"), ["a", "b"])
+    assert_same_rows(ranges, [("a", 4, 1.5, 0.0, 3.0), ("b", 4, 0.75, 0.0, 1.0)])
+    plan = ranges._jdf.queryExecution().optimizedPlan().toString()
+    assert "[a,b]" in plan.splitlines()[0]
