@@ -11,6 +11,7 @@ from flowcast.functions.columns import column
 from flowcast.functions.times import day_key, hour_bucket, wall_clock
 from flowcast.operators.features import add_day_features
 from flowcast.operators.flows import COUNT_KEYS, add_flow, flow_series, station_visits, sum_counts
+from flowcast.operators.frames import deal_by_key, last_rows
 from flowcast.operators.lags import add_next_lags
 from flowcast.operators.splits import Period, history_before, holdout_range
 from flowcast.operators.weather import fill_events, join_latest_weather, weather_reports
@@ -34,7 +35,8 @@ def point_in_time_features(
     flow = materialize(flow_series(sum_counts(holdout_range(loads, period))))
     reports = fill_events(weather_reports(weather)).withColumn("date", F.date_add("date", 1))
     rows = join_latest_weather(flow, reports).withColumnRenamed("row_no", "weather_row_no")
-    rows = rows.join(_known_lags(flow, _versions(loads, period)), list(STATION_HOUR), "left")
+    versions = _versions(_within_reach(loads, period), period)
+    rows = rows.join(_known_lags(flow, versions), list(STATION_HOUR), "left")
     has_weather = F.isnotnull("weather_row_no")
     indicators = {name: F.when(has_weather, column(name)) for name in EVENT_FEATURES}
     return add_day_features(rows, EVENTS).withColumns(indicators).drop("weather_day", "age_days")
@@ -47,10 +49,22 @@ def _counts_by_load_time(trips: DataFrame, stations: DataFrame, period: Period)
     known = F.greatest("date", loaded_in) + F.expr("INTERVAL 1 HOUR")
     known = F.least(F.greatest(known, wall_clock(period.start)), wall_clock(period.end))
     totals = [F.sum(side).alias(side) for side in ("departures", "arrivals")]
-    needed = history_before(visits, period.end)
+    needed = deal_by_key(history_before(visits, period.end), COUNT_KEYS)
     return needed.groupBy(*COUNT_KEYS, known.alias("known")).agg(*totals)
 
 
+def _within_reach(loads: DataFrame, period: Period) -> DataFrame:
+    """`loads` without the hours that five later ones had pushed out of the lags before `period`."""
+    at_start = add_flow(loads.where(F.col("known") == wall_clock(period.start)))
+    oldest = (
+        last_rows(at_start.select(*STATION_HOUR), ["station"], "date", max(LAGS))
+        .groupBy("station")
+        .agg(F.when(F.count("*") == max(LAGS), F.min("date")).alias("oldest"))
+    )
+    marked = loads.join(materialize(oldest), "station", "left")
+    return marked.where("oldest IS NULL OR date >= oldest").drop("oldest")
+
+
 def _versions(loads: DataFrame, period: Period) -> DataFrame:
     """Each value of an hour's flow, `known` from one time and possibly a lag `until` another."""
     end = wall_clock(period.end)

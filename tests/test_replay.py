@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from flowcast.ml.bundle import load_model
 from flowcast.ml.scoring import score_table
 from flowcast.operators.calendar import add_calendar_parts, add_day_type
 from flowcast.operators.frames import small_table
+from flowcast.operators.replay import _within_reach
+from flowcast.operators.splits import DEFAULT_HOLDOUT
 from flowcast.queries.models import point_in_time_forecast
 from flowcast.schema import EVENT_FEATURES, EVENTS, FEED_MEASURES, LAG_FEATURES, LAGS, NO_EVENT
 from tests import made_up
@@ -62,3 +64,15 @@ def test_each_hour_is_forecast_from_what_was_known_then(spark, awkward_model, tm
     found = point_in_time_forecast(spark, str(tmp_path), awkward_model)
     expected = score_table(features, load_model(spark, awkward_model)).select(*found.columns)
     assert_same_rows(found, rows_of(expected))
+
+
+def test_hours_that_can_never_be_lags_are_left_out_early(spark):
+    start, late = datetime(2015, 8, 1), datetime(2015, 8, 9)
+    days = {day: datetime(2015, 7, day) for day in range(1, 10)}
+    pushed_out = [(1, days[1], start, 1, 1), (1, days[2], late, 1, 1)]
+    kept = [(1, days[day], start, 1, 1) for day in range(3, 8)]
+    kept += [(1, days[8], start, 1, None), (1, days[9], late, 1, 1)]
+    kept += [(2, days[1], late, 1, 1), (2, days[2], start, 1, 1)]
+    columns = "station long, date timestamp_ntz, known timestamp_ntz, departures int, arrivals int"
+    loads = small_table(spark, pushed_out + kept, columns)
+    assert_same_rows(_within_reach(loads, DEFAULT_HOLDOUT), kept)
