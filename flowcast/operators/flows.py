@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.metrics import net_flow
 from flowcast.functions.times import day_key
 from flowcast.operators.calendar import day_of, hour_of
-from flowcast.operators.frames import compute_once, normalize_columns, project_columns
+from flowcast.operators.frames import compute_once, deal_by_key, normalize_columns, project_columns
 
 COUNT_KEYS = ("station", "date", "zip")
 
@@ -114,9 +114,12 @@ def station_visits(
 
 
 def sum_counts(counts: DataFrame, *also: Column) -> DataFrame:
-    """Add up partial counts per station and hour, along with any further aggregates."""
+    """Add up partial counts per station and hour, along with any further aggregates.
+
+    A larger table gets more tasks rather than larger ones. A busy station is divided by its hours.
+    """
     totals = [F.sum(side).alias(side) for side in ("departures", "arrivals")]
-    return counts.groupBy(*COUNT_KEYS).agg(*totals, *also)
+    return deal_by_key(counts, COUNT_KEYS).groupBy(*COUNT_KEYS).agg(*totals, *also)
 
 
 def add_flow(counts: DataFrame, how: str = "inner") -> DataFrame:
