@@ -9,6 +9,7 @@ from flowcast.queries import flows, flows_sql, streams, streams_sql, updates, up
 from tests.compare import assert_matches_sql, rows_of
 
 STATED = [
+    (updates.merge_late_trips, updates_sql.MERGE_LATE_TRIPS),
 ]
 
 
