@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, rows_of
 STATED = [
     (updates.merge_late_trips, updates_sql.MERGE_LATE_TRIPS),
     (flows.net_flow_by_arrival_time, flows_sql.NET_FLOW_BY_ARRIVAL_TIME),
+    (flows.net_flow_with_one_sided_hours, flows_sql.NET_FLOW_WITH_ONE_SIDED_HOURS),
 ]
 
 
