@@ -14,6 +14,7 @@ STATED = [
     (flows.net_flow_with_one_sided_hours, flows_sql.NET_FLOW_WITH_ONE_SIDED_HOURS),
     (flows.sorted_flow_export, flows_sql.SORTED_FLOW_EXPORT),
     (flows.hourly_net_flow, flows_sql.HOURLY_NET_FLOW),
+    (streams.stream_hourly_net_flow, streams_sql.STREAM_HOURLY_NET_FLOW),
 ]
 
 
