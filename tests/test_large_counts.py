@@ -15,6 +15,7 @@ STATED = [
     (flows.sorted_flow_export, flows_sql.SORTED_FLOW_EXPORT),
     (flows.hourly_net_flow, flows_sql.HOURLY_NET_FLOW),
     (streams.stream_hourly_net_flow, streams_sql.STREAM_HOURLY_NET_FLOW),
+    (flows.flow_clock_lags, flows_sql.FLOW_CLOCK_LAGS),
 ]
 
 
