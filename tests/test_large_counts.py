@@ -16,6 +16,7 @@ STATED = [
     (flows.hourly_net_flow, flows_sql.HOURLY_NET_FLOW),
     (streams.stream_hourly_net_flow, streams_sql.STREAM_HOURLY_NET_FLOW),
     (flows.flow_clock_lags, flows_sql.FLOW_CLOCK_LAGS),
+    (flows.flow_lag_ages, flows_sql.FLOW_LAG_AGES),
 ]
 
 
