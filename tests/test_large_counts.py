@@ -17,6 +17,7 @@ STATED = [
     (streams.stream_hourly_net_flow, streams_sql.STREAM_HOURLY_NET_FLOW),
     (flows.flow_clock_lags, flows_sql.FLOW_CLOCK_LAGS),
     (flows.flow_lag_ages, flows_sql.FLOW_LAG_AGES),
+    (flows.flow_lags, flows_sql.FLOW_LAGS),
 ]
 
 
