@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowcast.functions.times import wall_clock
 from flowcast.operators.calendar import hour_of
-from flowcast.operators.flows import flow_series, hourly_counts, sum_counts
+from flowcast.operators.flows import COUNT_KEYS, flow_series, station_visits, sum_counts
 from flowcast.operators.frames import compute_once
 from flowcast.plans.flow_store import COUNT_COLUMNS, FLOW_COLUMNS
 from flowcast.schema import STATION_HOUR, TRIPS
@@ -52,7 +52,7 @@ class ClosedHours:
         is_late = self._is_late(F.col("_hour"))
         store_batch(timed.where(is_late).drop("_hour"), f"{self.out_dir}/late", batch)
         on_time = timed.where(~is_late).withColumn("start_date", F.col("_hour"))
-        added = hourly_counts(on_time, self.stations)
+        added = station_visits(on_time, self.stations).dropna(subset=COUNT_KEYS)
         clock = trips.agg(F.max("loaded_at")).first()[0]
         # An hour that closes exactly now stays open: more trips may share this load time.
         before = clock - self.wait if clock else datetime.min

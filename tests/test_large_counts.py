@@ -18,6 +18,7 @@ STATED = [
     (flows.flow_clock_lags, flows_sql.FLOW_CLOCK_LAGS),
     (flows.flow_lag_ages, flows_sql.FLOW_LAG_AGES),
     (flows.flow_lags, flows_sql.FLOW_LAGS),
+    (streams.stream_closed_hour_flow, streams_sql.STREAM_CLOSED_HOUR_FLOW),
 ]
 
 
