@@ -6,7 +6,7 @@ import pytest
 
 from flowcast.operators import frames
 from flowcast.queries import flows, flows_sql, streams, streams_sql, updates, updates_sql
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 STATED = [
     (updates.merge_late_trips, updates_sql.MERGE_LATE_TRIPS),
@@ -48,4 +48,4 @@ def test_more_trips_are_counted_by_more_tasks(spark, sample_dir, learning_dir, m
     assert tasks(learning_dir) > 5 * tasks(sample_dir)
     monkeypatch.setattr(frames, "MAX_TASKS", 3)
     found = flows.approx_flow_quantiles(spark, sample_dir)
-    assert rows_of(found.drop("p05", "p50", "p95")) == expected
+    assert_same_rows(found.drop("p05", "p50", "p95"), expected)
