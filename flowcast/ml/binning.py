@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowcast.functions.packing import pack, unpack
+
 # A feature's distinct values are summarized in so many groups, each this much finer than its bins.
 _SHARDS = 16
 _FINENESS = 8
@@ -22,6 +24,11 @@ class Binning:
     @classmethod
     def fit(cls, rows: DataFrame, max_bins: int) -> "Binning":
         """Bins of about equally many rows, from counts of all values in the arrays `features`."""
+        return cls.fit_packed(packed_rows(rows.select("features")), max_bins)
+
+    @classmethod
+    def fit_packed(cls, pieces: DataFrame, max_bins: int) -> "Binning":
+        """`fit` for rows that went through `packed_rows`."""
 
         def summarize(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("value")
@@ -32,7 +39,7 @@ class Binning:
 
         schema = "feature long, value double, rows long"
         summary = (
-            rows.select("features")
+            pieces.select("size", "features")
             .mapInArrow(_count_values, schema)
             .groupBy("feature", "value")
             .agg(F.sum("rows").alias("rows"))
@@ -59,7 +66,11 @@ class Binning:
 
     def bins(self, features: pa.Array) -> np.ndarray:
         """Arrays of feature values as bins, with a line per feature and a column per row."""
-        pairs = zip(self.thresholds, _by_feature(features), strict=True)
+        return self.bins_of_lines(_by_feature(features))
+
+    def bins_of_lines(self, lines: np.ndarray) -> np.ndarray:
+        """`bins` for values that have a line per feature already."""
+        pairs = zip(self.thresholds, lines, strict=True)
         return np.array([np.searchsorted(cuts, values) for cuts, values in pairs], self.dtype)
 
     def encode(self, features: Column) -> Column:
@@ -79,16 +90,38 @@ class Binning:
         return np.ascontiguousarray(cells.reshape(-1, len(self.thresholds)).T)
 
 
+def packed_rows(rows: DataFrame) -> DataFrame:
+    """A piece per batch of `rows`: its `size`, and `features` and all other columns packed.
+
+    Pieces are far cheaper to read again than single rows, which Spark converts value by value.
+    """
+    others = [name for name in rows.columns if name != "features"]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            lines = np.ascontiguousarray(_by_feature(batch["features"]), float)
+            rest = {name: [pack(batch[name].to_numpy())] for name in others}
+            yield pa.record_batch({"size": [len(batch)], "features": [pack(lines)], **rest})
+
+    columns = ", ".join(f"{name} binary" for name in ("features", *others))
+    return rows.mapInArrow(pieces, f"size long, {columns}")
+
+
+def feature_lines(piece: dict) -> np.ndarray:
+    """The features in one of the `packed_rows`, with a line per feature and a column per row."""
+    return unpack(piece["features"], float).reshape(-1, piece["size"])
+
+
 def _by_feature(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1).T
 
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        for feature, values in enumerate(_by_feature(batch["features"])):
-            distinct, rows = np.unique(values, return_counts=True)
-            feature_of = np.full(len(rows), feature)
-            yield pa.record_batch({"feature": feature_of, "value": distinct, "rows": rows})
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        values, rows = zip(*(np.unique(line, return_counts=True) for line in feature_lines(piece)))
+        feature = np.repeat(np.arange(len(rows)), list(map(len, rows)))
+        counted = {"value": np.concatenate(values), "rows": np.concatenate(rows)}
+        yield pa.record_batch({"feature": feature, **counted})
 
 
 def _bin_ends(so_far: np.ndarray, bins: int) -> np.ndarray:

@@ -8,6 +8,7 @@ tree and *part*, and each group, which is of bounded size, grows its *branches*
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions.packing import pack, unpack
 from flowcast.ml import trees
-from flowcast.ml.binning import Binning
+from flowcast.ml.binning import Binning, feature_lines, packed_rows
 from flowcast.operators.frames import small_table
 from flowcast.sources import files
 from flowcast.workspace import cached, materialize
@@ -185,13 +186,9 @@ class LargeForest:
 def fit_forest(rows: DataFrame, row_count: int, settings: RandomForestRegressor) -> LargeForest:
     """Fit the forest that `settings` describe on `features`, `label` and `draw`, a row's hash.
 
-    `rows` is read twice. The forest depends on neither their order nor their partitions.
+    `rows` is read once. The forest depends on neither their order nor their partitions.
     """
-    binning = Binning.fit(rows, settings.getMaxBins())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(row_count / (cores * TASK_ROWS))
-    binned = rows.select(binning.encode(F.col("features")).alias("bins"), "label", "draw")
-    with cached(binned.repartition(tasks, "draw")) as matrix:
+    with binned_blocks(rows, row_count, settings.getMaxBins()) as (binning, matrix), cached(matrix):
         crowns = _grow_crowns(matrix, binning, settings)
         branches = materialize(_grow_branches(matrix, binning, settings, crowns))
     features = len(binning.thresholds)
@@ -202,6 +199,56 @@ def fit_forest(rows: DataFrame, row_count: int, settings: RandomForestRegressor)
     return LargeForest(binning, crowns, branches, len(nodes) + size, gains.tolist())
 
 
+@contextmanager
+def binned_blocks(
+    rows: DataFrame, row_count: int, max_bins: int
+) -> Iterator[tuple[Binning, DataFrame]]:
+    """From one scan of `rows`: their binning, and blocks of them in parts of bounded size.
+
+    A block has the `bins`, `label` and `draw` of about `BLOCK_ROWS` rows packed, so that a pass
+    converts no single rows.
+    """
+
+    def block(*arrays: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[pack(each)] for each in arrays], ["bins", "label", "draw"])
+
+    def cut(batches: Batches) -> Batches:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            bins = pack(binning.bins_of_lines(feature_lines(piece)))
+            yield from _batch([{"bins": bins, "label": piece["label"], "draw": piece["draw"]}])
+
+    def join(batches: Batches) -> Batches:
+        held = []
+        for piece in labelled_blocks(batches, binning):
+            held.append(piece)
+            if sum(len(label) for _, label, _ in held) >= BLOCK_ROWS:
+                yield block(*map(np.hstack, zip(*held)))
+                held = []
+        if held:
+            yield block(*map(np.hstack, zip(*held)))
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(row_count / (cores * TASK_ROWS))
+    schema = "bins binary, label binary, draw binary"
+    typed = rows.select("features", F.col("label").cast("double"), "draw")
+    with cached(packed_rows(typed)) as pieces:
+        binning = Binning.fit_packed(pieces, max_bins)
+        yield binning, pieces.mapInArrow(cut, schema).repartition(tasks).mapInArrow(join, schema)
+
+
+def labelled_blocks(batches: Batches, binning: Binning) -> Iterator[tuple[np.ndarray, ...]]:
+    """The bins, labels and draws of each of the `binned_blocks`."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            yield unpack_block(block, binning)
+
+
+def unpack_block(block: dict | Row, binning: Binning) -> tuple[np.ndarray, ...]:
+    """The bins, labels and draws of one of the `binned_blocks`."""
+    bins = unpack(block["bins"], binning.dtype).reshape(len(binning.thresholds), -1)
+    return bins, unpack(block["label"], float), unpack(block["draw"], np.int64)
+
+
 def resample(draws: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often the rows with these 64-bit hashes are in the resample of a tree."""
     factor = np.random.SeedSequence([seed % 2**64, tree]).generate_state(1, np.uint64)
@@ -239,7 +286,7 @@ def _grow_level(
     features, width = len(binning.thresholds), binning.width
 
     def count(batches: Batches) -> Batches:
-        blocks = list(_labelled_blocks(batches, binning))
+        blocks = list(labelled_blocks(batches, binning))
         for tree, (crown, nodes) in shared.value.items():
             sums = np.zeros((features, 2, len(nodes), width))
             for bins, label, draws in blocks:
@@ -300,7 +347,7 @@ def _grow_branches(
     seed, min_rows = settings.getSeed(), settings.getMinInstancesPerNode()
 
     def deal(batches: Batches) -> Batches:
-        for bins, label, draws in _labelled_blocks(batches, binning):
+        for bins, label, draws in labelled_blocks(batches, binning):
             for tree, crown in shared.value.items():
                 weight = resample(draws, seed, tree)
                 yield from _batch(
@@ -362,11 +409,6 @@ def _blocks(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _labelled_blocks(batches: Batches, binning: Binning) -> Iterator[tuple[np.ndarray, ...]]:
-    for block in _blocks(batches):
-        yield binning.decode(block["bins"]), block["label"].to_numpy(), block["draw"].to_numpy()
-
-
 def _stacked_bins(pieces: pa.Table | pa.RecordBatch, binning: Binning) -> np.ndarray:
     each = [unpack(packed, binning.dtype) for packed in pieces["bins"].to_pylist()]
     return np.hstack([cells.reshape(len(binning.thresholds), -1) for cells in each])
