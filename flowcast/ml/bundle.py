@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import quoted
 from flowcast.functions.metrics import unshift_prediction
+from flowcast.ml.boosting import BoostedTrees
 from flowcast.ml.forest import LargeForest
 from flowcast.ml.matrix import FeatureSpace
 from flowcast.sources import files
 
 _MANIFEST = "manifest.json"
 
+# The models that are grown from binned rows, and read arrays instead of MLlib's vectors.
+BinnedModel = LargeForest | BoostedTrees
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -25,22 +29,22 @@ class ModelBundle:
     """
 
     name: str
-    model: PipelineModel | LargeForest
+    model: PipelineModel | BinnedModel
     space: FeatureSpace
     offset: int
     test_mae: float | None = None
 
     @property
-    def regressor(self) -> Transformer | LargeForest:
+    def regressor(self) -> Transformer | BinnedModel:
         """The part of the model that makes the predictions."""
-        return self.model if isinstance(self.model, LargeForest) else self.model.stages[-1]
+        return self.model if isinstance(self.model, BinnedModel) else self.model.stages[-1]
 
     def predict(self, df: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
         """Add `raw_prediction`, the model's output, and `flow_pred`, that minus the offset.
 
         The features are the columns of their names, unless `sources` gives SQL for each.
         """
-        if isinstance(self.model, LargeForest):
+        if isinstance(self.model, BinnedModel):
             scored = self.model.transform(df, self.space.values(sources))
         else:
             scored = self.model.transform(df.select("*", self.space.vector(sources)))
@@ -67,6 +71,9 @@ def save_model(spark: SparkSession, bundle: ModelBundle, path: str) -> None:
     if isinstance(bundle.model, LargeForest):
         manifest["forest"] = f"forest-{uuid.uuid4().hex}"
         bundle.model.save(f"{path}/{manifest['forest']}")
+    elif isinstance(bundle.model, BoostedTrees):
+        manifest["boosted"] = "boosted.json"
+        bundle.model.save(spark, f"{path}/{manifest['boosted']}")
     else:
         bundle.model.write().overwrite().save(f"{path}/regressor")
     files.write_json(spark, f"{path}/{_MANIFEST}", manifest)
@@ -85,6 +92,8 @@ def load_model(spark: SparkSession, path: str) -> ModelBundle:
     manifest = files.read_json(spark, f"{path}/{_MANIFEST}")
     if "forest" in manifest:
         model = LargeForest.load(spark, f"{path}/{manifest['forest']}")
+    elif "boosted" in manifest:
+        model = BoostedTrees.load(spark, f"{path}/{manifest['boosted']}")
     else:
         model = PipelineModel.load(f"{path}/regressor")
     return ModelBundle(

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowcast.ml.bundle import ModelBundle
-from flowcast.ml.forest import LargeForest
+from flowcast.ml.bundle import BinnedModel, ModelBundle
 from flowcast.ml.training import Selection
 from flowcast.operators.evaluation import select_best
 from flowcast.operators.frames import small_table
@@ -11,7 +10,7 @@ from flowcast.operators.frames import small_table
 
 def feature_importance(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
     """Each feature's share of the squared error that the model's splits remove, and its rank."""
-    if isinstance(bundle.model, LargeForest):
+    if isinstance(bundle.model, BinnedModel):
         shares = [gain / (sum(bundle.model.gains) or 1) for gain in bundle.model.gains]
     else:
         shares = bundle.regressor.featureImportances.toArray().tolist()

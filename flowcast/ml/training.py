@@ -1,7 +1,7 @@
 """Fitting candidates on the same rows and selecting the best."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Pipeline
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from flowcast.concurrency import side_by_side
 from flowcast.functions import metrics
+from flowcast.ml import boosting, forest
 from flowcast.ml.bundle import ModelBundle
 from flowcast.ml.candidates import Candidates, standard_candidates
-from flowcast.ml.forest import fit_forest, outgrows_mllib
 from flowcast.ml.matrix import FeatureSpace
 from flowcast.operators.evaluation import leaderboard
 from flowcast.operators.features import feature_names
@@ -59,23 +59,27 @@ class TrainingSet:
         """Any feature rows as MLlib takes them: `features` and the shifted `label`."""
         return rows.select(self.space.vector(), self._label())
 
+    def labelled_arrays(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """Like `labelled`, with `features` as a plain array, after the columns in `keep`."""
+        features = self.space.values().alias("features")
+        return rows.select(*keep, features, self._label())
+
     def fit(self, candidates: Candidates) -> list[ModelBundle]:
-        """Fit all candidates on the same rows, by MLlib unless one is too large a forest for it."""
-        fitted = {
-            name: self._fit_large_forest(name, candidate)
-            for name, candidate in candidates.items()
-            if outgrows_mllib(candidate, self.row_count)
-        }
+        """Fit all candidates on the same rows, by MLlib unless an ensemble is too large for it."""
+        fitted = {}
+        for name, candidate in candidates.items():
+            if forest.outgrows_mllib(candidate, self.row_count):
+                fitted[name] = self._fit_binned(name, forest.fit_forest, candidate)
+            elif boosting.outgrows_mllib(candidate, self.row_count):
+                fitted[name] = self._fit_binned(name, boosting.fit_boosting, candidate)
         if others := {name: each for name, each in candidates.items() if name not in fitted}:
             fitted |= {bundle.name: bundle for bundle in self._fit_with_mllib(others)}
         return [fitted[name] for name in candidates]
 
-    def _fit_large_forest(self, name: str, settings: Estimator) -> ModelBundle:
-        key = self._key()
-        rows = self.rows.select(*key, self.space.values().alias("features"), self._label())
+    def _fit_binned(self, name: str, fit: Callable, settings: Estimator) -> ModelBundle:
+        rows = self.labelled_arrays(self.rows, *self._key())
         drawn = rows.select("features", "label", F.xxhash64(*rows.columns).alias("draw"))
-        forest = fit_forest(drawn, self.row_count, settings)
-        return ModelBundle(name, forest, self.space, self.offset)
+        return ModelBundle(name, fit(drawn, self.row_count, settings), self.space, self.offset)
 
     def _fit_with_mllib(self, candidates: Candidates) -> list[ModelBundle]:
         """Fit all candidates side by side on one checkpoint of the rows, in parts of equal size.

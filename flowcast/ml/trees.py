@@ -11,6 +11,8 @@ import numpy as np
 
 # The `cut` of a leaf. No bin exceeds it and a leaf is its own `left`, so rows stay there.
 LEAF = 2**16 - 1
+# Two features are counted together if their pairs of bins make at most so many cells.
+PAIRED_CELLS = 2**14
 
 _LINKS = [("feature", "<u2"), ("cut", "<u2"), ("left", "<i4")]
 # `total` is the sum of the node's labels, and `spare` the levels that may still grow below it.
@@ -35,6 +37,31 @@ def route(tree: np.ndarray, bins: np.ndarray, rows: np.ndarray, node: np.ndarray
     return np.broadcast_to(node, rows.shape)
 
 
+def reached(tree: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The leaf of every row.
+
+    While a node's number fits in a byte, testing each split on whole lines beats following rows.
+    """
+    if len(tree) > 256:
+        return route(tree, bins, np.arange(bins.shape[1]), np.zeros(1, np.intp))
+    below = {}
+    for node, (feature, cut, left, *_) in reversed(list(enumerate(tree.tolist()))):
+        if cut == LEAF:
+            below[node] = np.uint8(node)
+        else:
+            goes_right = (bins[feature] > cut).view(np.uint8)
+            below[node] = below[left] ^ goes_right * (below[left] ^ below[left + 1])
+    return np.broadcast_to(below[0], bins.shape[1])
+
+
+def total_value(finished: Iterable[np.ndarray], bins: np.ndarray) -> np.ndarray:
+    """Every row's leaf values, added up over `finished` trees."""
+    total = np.zeros(bins.shape[1])
+    for tree in finished:
+        total += tree["value"].take(reached(tree, bins))
+    return total
+
+
 def slots(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """For every node of `tree` its place in `nodes`, or -1."""
     places = np.full(len(tree), -1)
@@ -58,6 +85,25 @@ def histograms(
         yield [np.bincount(cell, amount, shape[0] * shape[1]).reshape(shape) for amount in amounts]
 
 
+def plain_histograms(
+    bins: np.ndarray, label: np.ndarray, slot: np.ndarray, shape: tuple[int, int]
+) -> np.ndarray:
+    """The `histograms` of all rows, each of weight 1. Few nodes get two features from one count."""
+    nodes, width = shape
+    cells = nodes * width * width
+    if cells > PAIRED_CELLS:
+        every = np.arange(len(slot))
+        return np.array(list(histograms(bins, every, slot, np.ones(len(slot)), label, shape)))
+    sums, first = np.empty((len(bins), 2, *shape)), (slot * width).astype(np.uint16)
+    for one in range(0, len(bins), 2):
+        other = min(one + 1, len(bins) - 1)
+        cell = ((first + bins[one]) * width + bins[other]).astype(np.intp)
+        for kind, amount in enumerate((None, label)):
+            both = np.bincount(cell, amount, cells).reshape(nodes, width, width)
+            sums[one, kind], sums[other, kind] = both.sum(axis=2), both.sum(axis=1)
+    return sums
+
+
 def split(tree: np.ndarray, nodes: np.ndarray, counted: Iterable, min_rows: int) -> np.ndarray:
     """`tree` with each of the leaves `nodes` split where that lowers the squared error most.
 
