@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.packing import pack, unpack
 from flowcast.ml import trees
 from flowcast.ml.binning import Binning
-from flowcast.ml.forest import binned_blocks, unpack_block
+from flowcast.ml.forest import Batches, binned_blocks, unpack_block
 from flowcast.sources import files
 
 # Up to so many rows MLlib is as fast, since its passes cost less to start.
@@ -76,6 +76,24 @@ class BoostedTrees:
 
         return df.withColumn("prediction", prediction(features))
 
+    def errors_by_round(self, rows: DataFrame, power: int) -> list[float]:
+        """The mean of |error| to that `power` after each tree, for `features` and `label`."""
+
+        def add_up(batches: Batches) -> Batches:
+            totals, count = np.zeros(len(self.rounds)), 0
+            for batch in filter(len, batches):
+                bins, left = self.binning.bins(batch["features"]), batch["label"].to_numpy()
+                count += len(batch)
+                for number, tree in enumerate(self.rounds):
+                    left = left - trees.total_value([tree], bins)
+                    totals[number] += (np.abs(left) ** power).sum()
+            numbers, counts = np.arange(len(totals)), np.full(len(totals), count)
+            yield pa.record_batch({"round": numbers, "total": totals, "count": counts})
+
+        sums = rows.mapInArrow(add_up, "round long, total double, count long")
+        means = sums.groupBy("round").agg(F.try_divide(F.sum("total"), F.sum("count")))
+        return [mean for _, mean in sorted(means.collect())]
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees as one JSON file."""
         rounds = [tree.tolist() for tree in self.rounds]

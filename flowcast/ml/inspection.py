@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowcast.ml.boosting import BoostedTrees
 from flowcast.ml.bundle import BinnedModel, ModelBundle
 from flowcast.ml.training import Selection
 from flowcast.operators.evaluation import select_best
@@ -26,13 +27,20 @@ def boosting_curve(selection: Selection) -> DataFrame:
 
     `best` marks the cut with the lowest test error. Each curve takes one pass over its rows.
     """
-    model, training = selection.winner.model.stages[-1], selection.training
+    model, training = selection.winner.regressor, selection.training
+
+    def curve(rows: DataFrame, loss: str) -> list[float]:
+        if isinstance(model, BoostedTrees):
+            power = {"absolute": 1, "squared": 2}[loss]
+            return model.errors_by_round(training.labelled_arrays(rows), power)
+        return model.evaluateEachIteration(training.labelled(rows), loss)
+
     test = selection.rows.where("split = 'test'")
     test_rows = test.count()
-    train_mse = model.evaluateEachIteration(training.labelled(training.rows), "squared")
+    train_mse = curve(training.rows, "squared")
     test_mae = [None] * len(train_mse)
     if test_rows:
-        test_mae = model.evaluateEachIteration(training.labelled(test), "absolute")
+        test_mae = curve(test, "absolute")
     rows = [
         (trees, training.row_count + test_rows, *errors)
         for trees, errors in enumerate(zip(train_mse, test_mae, strict=True), start=1)

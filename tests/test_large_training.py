@@ -29,6 +29,15 @@ def few_large_rounds(monkeypatch):
     return {"boosted_trees": candidates.boosted_trees()}
 
 
+def test_the_curve_of_large_boosting_ends_at_the_errors_of_the_model(history, few_large_rounds):
+    selection = training.train_and_select(history, few_large_rounds, FEATURES)
+    curve = inspection.boosting_curve(selection).sort("round").toPandas()
+    assert isinstance(selection.winner.model, boosting.BoostedTrees)
+    assert len(curve) == 3 and curve.train_mse.is_monotonic_decreasing
+    assert curve.test_mae[2] == pytest.approx(selection.winner.test_mae)
+    assert curve.train_mse[2] == pytest.approx(training.training_errors(selection).first()[1])
+
+
 def test_a_large_forest_reads_its_rows_once(spark):
     rows, *_ = random_rows(spark, 500)
     seen = spark.sparkContext.accumulator(0)
