@@ -16,7 +16,7 @@ from flowcast.ml.candidates import Candidates, standard_candidates
 from flowcast.ml.matrix import FeatureSpace
 from flowcast.operators.evaluation import leaderboard
 from flowcast.operators.features import feature_names
-from flowcast.operators.frames import small_table
+from flowcast.operators.frames import compile_apart, small_table
 from flowcast.operators.profiles import feature_ranges
 from flowcast.operators.splits import random_split
 from flowcast.schema import STATION_HOUR
@@ -62,7 +62,7 @@ class TrainingSet:
     def labelled_arrays(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Like `labelled`, with `features` as a plain array, after the columns in `keep`."""
         features = self.space.values().alias("features")
-        return rows.select(*keep, features, self._label())
+        return compile_apart(rows).select(*keep, features, self._label())
 
     def fit(self, candidates: Candidates) -> list[ModelBundle]:
         """Fit all candidates on the same rows, by MLlib unless an ensemble is too large for it."""

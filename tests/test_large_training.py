@@ -29,6 +29,18 @@ def few_large_rounds(monkeypatch):
     return {"boosted_trees": candidates.boosted_trees()}
 
 
+def test_the_whole_run_validates_large_boosting(
+    spark, awkward_dir, few_large_rounds, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(candidates, "standard_candidates", lambda **_: few_large_rounds)
+    (summary,) = models.run_forecast(spark, awkward_dir, str(tmp_path)).collect()
+    saved = load_model(spark, RunFolder.at(str(tmp_path)).model)
+    assert len(saved.model.rounds) == 3
+    assert summary.test_mae == saved.test_mae and np.isfinite(summary.mae)
+    shares = inspection.feature_importance(spark, saved).toPandas().importance
+    assert shares.sum() == pytest.approx(1)
+
+
 def test_the_curve_of_large_boosting_ends_at_the_errors_of_the_model(history, few_large_rounds):
     selection = training.train_and_select(history, few_large_rounds, FEATURES)
     curve = inspection.boosting_curve(selection).sort("round").toPandas()
