@@ -136,3 +136,14 @@ def test_a_forest_too_large_to_broadcast_is_joined_with_the_same_result(spark, m
     monkeypatch.setitem(vars(fitted), "_broadcast_scorer", None)
     pd.testing.assert_frame_equal(scored(asked), expected, rtol=1e-12)
     assert scored(asked.limit(0)).empty
+
+
+@pytest.mark.parametrize(("width", "min_rows"), [(32, 1), (32, 5), (2, 1), (20_000, 1)])
+def test_small_nodes_are_sorted_into_the_same_tree(monkeypatch, width, min_rows):
+    random = np.random.default_rng(5)
+    bins = random.integers(0, width, (6, 2500)).astype(np.min_scalar_type(width - 1))
+    label, weight = random.integers(0, 9, 2500).astype(float), random.integers(1, 4, 2500)
+    root, start = trees.leaves(0, [weight.sum()], [weight @ label], 30), np.zeros(2500, int)
+    by_sorting = trees.grow(root, bins, start, weight, label, min_rows)
+    monkeypatch.setattr(trees, "SORTED_ROWS_PER_BIN", 0)
+    assert np.array_equal(by_sorting, trees.grow(root, bins, start, weight, label, min_rows))
