@@ -27,7 +27,7 @@ from flowcast.sources import files
 from flowcast.workspace import cached, materialize
 
 # MLlib fits a forest that can have only so many leaves, or has only so many rows in all resamples.
-MLLIB_LEAVES = 2**15
+MLLIB_LEAVES = 2**13
 MLLIB_RESAMPLED_ROWS = 2_000_000
 
 # A leaf with more rows stays in the crown. A part has at most twice as many.

@@ -62,3 +62,13 @@ def test_a_large_forest_reads_its_rows_once(spark):
     settings = candidates.random_forest(numTrees=2, maxDepth=2)
     forest.fit_forest(rows.mapInArrow(counted, rows.schema), 500, settings)
     assert seen.value == 500
+
+
+def test_the_backtest_forest_leaves_mllib_on_a_long_history(spark, history, monkeypatch):
+    settings = candidates.random_forest(numTrees=20, maxDepth=9, minInstancesPerNode=5)
+    assert forest.outgrows_mllib(settings, 400_000)
+    monkeypatch.setattr(forest, "MLLIB_RESAMPLED_ROWS", 0)
+    july = Period(date(2015, 7, 1), date(2015, 8, 1))
+    (month,) = validation.rolling_backtest(history, [july], {"forest": settings}).collect()
+    assert month.history_rows + month.holdout_rows == history.count()
+    assert np.isfinite(month.mae)
