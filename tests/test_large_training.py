@@ -72,3 +72,18 @@ def test_the_backtest_forest_leaves_mllib_on_a_long_history(spark, history, monk
     (month,) = validation.rolling_backtest(history, [july], {"forest": settings}).collect()
     assert month.history_rows + month.holdout_rows == history.count()
     assert np.isfinite(month.mae)
+
+
+def test_the_live_forecast_stores_only_the_history_for_training(
+    spark, awkward_dir, history, monkeypatch
+):
+    class Stored(Exception):
+        pass
+
+    def stop_once_stored(flow, weather):
+        raise Stored(models.stored_features(flow, weather))
+
+    monkeypatch.setattr(streams, "stored_features", stop_once_stored)
+    with pytest.raises(Stored) as stopped:
+        streams.stream_trips_to_forecast(spark, awkward_dir)
+    assert_same_rows(stopped.value.args[0], rows_of(history))
