@@ -184,3 +184,13 @@ def test_deliveries_may_come_in_any_order_and_more_than_once(spark, awkward_dir,
     store.add_deliveries(deliveries.where("file_id < 8"))
     assert store.version() == 3
     assert_same_rows(store.current(), expected_weather(awkward_dir))
+
+
+def test_lookups_fold_only_partitions_with_several_layers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TOTALS, ["day"], by_period("day", "month"))
+    table.upsert(small_table(spark, [(JUNE, 1), (JULY, 2)], TOTALS), 0)
+    table.upsert(small_table(spark, [(JULY, 3)], TOTALS), 1)
+    june = table.lookup(small_table(spark, [(JUNE,)], "day date"))
+    assert "Window" not in june._jdf.queryExecution().executedPlan().toString()
+    both = table.lookup(small_table(spark, [(JUNE,), (JULY,)], "day date"))
+    assert_same_rows(both, [(JUNE, 1), (JULY, 3)])
