@@ -29,6 +29,8 @@ from flowcast.workspace import cached, materialize
 # MLlib fits a forest that can have only so many leaves, or has only so many rows in all resamples.
 MLLIB_LEAVES = 2**13
 MLLIB_RESAMPLED_ROWS = 2_000_000
+# With more rows in all resamples, a forest is too large for MLlib however few leaves it has.
+MLLIB_MOST_RESAMPLED_ROWS = 10_000_000
 
 # A leaf with more rows stays in the crown. A part has at most twice as many.
 PART_ROWS = 150_000
@@ -57,8 +59,7 @@ def outgrows_mllib(candidate: Estimator, row_count: int) -> bool:
     """Whether `candidate` is a large forest, all of whose settings `fit_forest` honours."""
     return (
         type(candidate) is RandomForestRegressor
-        and candidate.getNumTrees() * 2 ** candidate.getMaxDepth() > MLLIB_LEAVES
-        and candidate.getNumTrees() * row_count > MLLIB_RESAMPLED_ROWS
+        and candidate.getNumTrees() * row_count > _mllib_resampled_rows(candidate)
         and candidate.getFeatureSubsetStrategy() == "all"
         and candidate.getBootstrap()
         and candidate.getSubsamplingRate() == 1
@@ -68,6 +69,11 @@ def outgrows_mllib(candidate: Estimator, row_count: int) -> bool:
     )
 
 
+def _mllib_resampled_rows(settings: RandomForestRegressor) -> int:
+    leaves = settings.getNumTrees() * 2 ** settings.getMaxDepth()
+    return MLLIB_RESAMPLED_ROWS if leaves > MLLIB_LEAVES else MLLIB_MOST_RESAMPLED_ROWS
+
+
 @dataclass(frozen=True, eq=False)
 class LargeForest:
     """The crowns by tree, and a table of the branches below them.

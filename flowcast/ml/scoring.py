@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import number_sql
 from flowcast.functions.json_text import response_json
-from flowcast.ml.bundle import ModelBundle
+from flowcast.ml.bundle import BinnedModel, ModelBundle
 from flowcast.operators.frames import compute_once
 from flowcast.operators.requests import check_requests, error_message, export_json_records
 from flowcast.schema import LAG_FEATURES, LAGS
+from flowcast.workspace import materialize
+
+# A model that scores in Python needs a worker for each step that a task takes.
+PYTHON_STEPS_PER_STAGE = 3
 
 _LAG_OF = dict(zip(LAG_FEATURES, LAGS, strict=True))
 
@@ -67,7 +71,7 @@ def forecast_ahead(rows: DataFrame, bundle: ModelBundle, horizon: int = 12) -> D
     """Forecast each station's first `horizon` rows, feeding predictions back in as lags.
 
     Only lags that reach before the first row keep their true value. A station's steps are gathered
-    into one row, so that all steps run in one stage without a shuffle between them.
+    into one row, so that they run without a shuffle between them.
     """
     step = F.row_number().over(Window.partitionBy("station").orderBy("date", "row_no"))
     inputs = f"array({', '.join(map(number_sql, bundle.space.names))}) AS inputs"
@@ -80,6 +84,8 @@ def forecast_ahead(rows: DataFrame, bundle: ModelBundle, horizon: int = 12) -> D
         .selectExpr("*", "CAST(array() AS array<double>) AS predicted")
     )
     for done in range(horizon):
+        if isinstance(bundle.model, BinnedModel) and done and done % PYTHON_STEPS_PER_STAGE == 0:
+            stations = materialize(stations)
         sources = [_step_input(name, i, done) for i, name in enumerate(bundle.space.names)]
         scored = bundle.predict(stations, sources).withColumnRenamed("predicted", "earlier")
         extended = compute_once(scored, predicted=F.expr("concat(earlier, array(flow_pred))"))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import quoted
-from flowcast.functions.times import wall_clock
+from flowcast.functions.times import day_key, wall_clock
 from flowcast.operators.calendar import add_calendar_parts, add_day_type
 from flowcast.operators.encoding import find_categories, indicator_names, one_hot
 from flowcast.operators.flows import COUNT_KEYS, hourly_net_flow
-from flowcast.operators.frames import project_columns
+from flowcast.operators.frames import last_rows, project_columns
 from flowcast.operators.lags import add_lags, add_next_lags, recent_flows
 from flowcast.operators.splits import TIME_PARTITIONS, history_before
 from flowcast.operators.weather import (
@@ -93,11 +93,14 @@ def upcoming_features(
     `weather_day`. What a station lacks is null.
     """
     earlier = history_before(flow, hour).select(*COUNT_KEYS, "flow")
-    paired = join_weather(earlier, weather.select("zip", "date"))
-    series = paired.unionByName(earlier.join(paired, "station", "left_anti"))
-    lags = add_next_lags(recent_flows(series)).drop("zip", "recent")
+    # Both tables are cut down to their last rows first, so that the joins see none of the history.
+    paired = recent_flows(join_weather(earlier, weather.select("zip", "date")))
+    recent = paired.unionByName(recent_flows(earlier).join(paired, "station", "left_anti"))
+    lags = add_next_lags(recent).drop("zip", "recent")
+    known = weather.where(F.col("date") <= day_key(wall_clock(hour)))
+    newest = last_rows(known.withColumn("_place", F.struct("date", "row_no")), ["zip"], "_place", 1)
     places = stations.select(F.col("id").alias("station"), "zip", wall_clock(hour).alias("date"))
-    rows = join_latest_weather(places, weather).join(lags, "station", "left")
+    rows = join_latest_weather(places, newest.drop("_place")).join(lags, "station", "left")
     return with_standard_features(add_day_features(rows, EVENTS))
 
 

@@ -4,6 +4,7 @@ A zip should report once a day, but nothing here assumes so: days may be absent
 `row_no`, the position in the feed, orders the repeats.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,11 @@ from flowcast.schema import NO_EVENT
 
 REPORT_KEYS = ("row_no", "date", "zip")
 
+# A report's day and `row_no` as one number, in the same order.
+_PLACE = "unix_date(date) * 100000000000000000000BD + coalesce(row_no, -10000000000000000000BD)"
+# The gaps of so many measures are the bits of one number.
+_GAP_BITS = 63
+
 
 def weather_reports(raw: DataFrame) -> DataFrame:
     """The feed's rows that have a zip and a readable date, with `date` as a calendar day."""
@@ -79,25 +85,31 @@ def _inspect_zips(reports: DataFrame, measures: Sequence[str]) -> tuple[list[str
     """The measures that cannot be filled, whether a value is infinite, and whether a zip is long.
 
     Among finite values a gap stays open exactly if it touches a zip's first or last row, so only
-    those are looked at.
+    those are looked at. Plain numbers in place of structs and arrays spare the aggregation a sort.
     """
     values = [f"double({quoted(name)})" for name in measures]
-    gaps = ", ".join(f"isnull(nanvl({value}, NULL))" for value in values)
+    bits = [(i // _GAP_BITS, 1 << i % _GAP_BITS) for i in range(len(measures))]
+    gaps = defaultdict(list)
+    for value, (word, bit) in zip(values, bits, strict=True):
+        gaps[word].append(f"if(isnull(nanvl({value}, NULL)), {bit}L, 0L)")
     infinite = " OR ".join(f"abs({value}) = double('inf')" for value in values) or "false"
     flagged = reports.selectExpr(
-        "zip", "struct(date, row_no) AS place", f"array({gaps}) AS gaps", f"{infinite} AS infinite"
+        "zip",
+        f"{_PLACE} AS place",
+        f"{infinite} AS infinite",
+        *[f"{' | '.join(terms)} AS gaps_{word}" for word, terms in gaps.items()],
     )
+    at_ends = "min_by(gaps_{0}, place) | max_by(gaps_{0}, place) AS gaps_{0}"
     zips = flagged.groupBy("zip").agg(
         F.count("*").alias("reports"),
-        F.min_by("gaps", "place").alias("first_gaps"),
-        F.max_by("gaps", "place").alias("last_gaps"),
         F.bool_or("infinite").alias("infinite"),
+        *[F.expr(at_ends.format(word)) for word in gaps],
     )
     longest, total, has_infinity, *open_ended = zips.selectExpr(
         "coalesce(max(reports), 0)",
         "coalesce(sum(reports), 0)",
         "bool_or(infinite)",
-        *[f"bool_or(first_gaps[{i}] OR last_gaps[{i}])" for i in range(len(measures))],
+        *[f"bool_or((gaps_{word} & {bit}L) > 0)" for word, bit in bits],
     ).first()
     unfillable = [name for name, is_open in zip(measures, open_ended, strict=True) if is_open]
     return unfillable, bool(has_infinity), series.is_long(reports.sparkSession, longest, total)

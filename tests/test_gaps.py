@@ -122,3 +122,15 @@ def test_one_open_gap_drops_a_column_for_every_zip(spark):
     assert cleaned.columns == ["row_no", "date", "zip", "max_heat", "events"]
     expected = [(1, 1, "sunny"), (2, 3, "Fog"), (3, 2, "sunny"), (4, 7, "")]
     assert_same_rows(cleaned.drop("date", "zip"), expected)
+
+
+def test_gaps_at_either_end_are_found_among_more_measures_than_a_number_has_bits(spark):
+    gaps = {2: 0, 62: 2, 63: 1, 64: 2}
+    raw = spark.range(3).selectExpr(
+        "array(9223372036854775807L, -9223372036854775807L, 5L)[id] AS row_no",
+        "if(id = 0, '31/12/1969', '1/1/1970') AS date",
+        "1L AS zip",
+        "'Rain' AS events",
+        *[f"if(id = {gaps.get(i, -1)}, NULL, 1D) AS m{i}" for i in range(66)],
+    )
+    assert set(raw.columns) - set(clean_weather(raw).columns) == {"m2", "m62", "m64"}

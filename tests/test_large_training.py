@@ -74,6 +74,27 @@ def test_the_backtest_forest_leaves_mllib_on_a_long_history(spark, history, monk
     assert np.isfinite(month.mae)
 
 
+def test_a_compact_forest_of_many_rows_serves_streams_and_steps_ahead(
+    spark, awkward_dir, history, monkeypatch
+):
+    assert forest.outgrows_mllib(candidates.compact_forest()["random_forest"], 2_000_000)
+    monkeypatch.setattr(forest, "MLLIB_MOST_RESAMPLED_ROWS", 0)
+    path = models.save_compact_model(history)
+    bundle = load_model(spark, path)
+    assert len(bundle.model.crowns) == 10
+
+    answers = scoring.score_records(read_table(spark, awkward_dir, "score_requests"), bundle)
+    expected = rows_of(answers.where("status = 'ok'").select("request_id", "flow_pred").distinct())
+    for query in (streams.stream_request_outcomes, streams.score_stream):
+        served = query(spark, awkward_dir, model_path=path).select("request_id", "flow_pred")
+        assert_same_rows(served.dropna().distinct(), expected)
+
+    ahead = scoring.forecast_ahead(history, bundle, horizon=4)
+    assert ahead._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    monkeypatch.setattr(scoring, "PYTHON_STEPS_PER_STAGE", 4)
+    assert_same_rows(ahead, rows_of(scoring.forecast_ahead(history, bundle, horizon=4)))
+
+
 def test_the_live_forecast_stores_only_the_history_for_training(
     spark, awkward_dir, history, monkeypatch
 ):
