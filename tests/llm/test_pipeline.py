@@ -1,9 +1,10 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from flowcast.llm import bpe, queries
+from flowcast.llm import batches, bpe, queries
 from flowcast.llm.vocabularies import vocabulary_file
 from flowcast.workspace import materialize
 from tests.compare import assert_same_rows, rows_of
@@ -53,3 +54,21 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark, settings):
+    def sizes(arriving):
+        for batch in arriving:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("repeat(string(id % 10), 4000)")
+    with settings({batches.BATCH_SETTING: "64m"}):
+        corpus_pipeline.tokenize(spark, documents(spark, []), "")
+        found = [size for (size,) in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 8_000_000 and max(found) < 1.1 * batches.BATCH_BYTES
+
+
+def test_small_batches_are_joined_into_blocks():
+    texts = ["ab", "cd", "", "ef", "too long", "g"]
+    joined = batches.filled_to((pa.record_batch({"text": [text]}) for text in texts), "text", 5)
+    assert [batch["text"].to_pylist() for batch in joined] == [texts[:3], ["ef"], [texts[4]], ["g"]]
