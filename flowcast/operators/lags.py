@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.times import hour_number
-from flowcast.operators.frames import last_rows
+from flowcast.operators.frames import deal_by_key, last_rows
 from flowcast.schema import LAGS
 
 
@@ -49,13 +49,16 @@ def lag_ages(flow: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
 
 
 def add_clock_lags(flow: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Add `flow_<k>h_ago`: the flow exactly k clock hours earlier, 0 if that hour was idle."""
+    """Add `flow_<k>h_ago`: the flow exactly k clock hours earlier, 0 if that hour was idle.
+
+    A task sorts the hours of all its stations together, so a larger table gets more tasks.
+    """
     by_clock = Window.partitionBy("station").orderBy("_hour")
 
     def hours_ago(lag: int) -> Column:
         return F.coalesce(F.sum("flow").over(by_clock.rangeBetween(-lag, -lag)), F.lit(0))
 
-    numbered = flow.withColumn("_hour", hour_number(F.col("date")))
+    numbered = deal_by_key(flow, ["station"]).withColumn("_hour", hour_number(F.col("date")))
     return numbered.withColumns({f"flow_{lag}h_ago": hours_ago(lag) for lag in lags}).drop("_hour")
 
 
