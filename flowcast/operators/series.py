@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowcast.operators.frames import deal_by_key
 from flowcast.workspace import materialize
 
 BLOCK = "_block"
@@ -69,7 +70,7 @@ def number_across_blocks(
     sizes = blocks.groupBy(*keys, BLOCK).count()
     offsets = sizes.select(*keys, BLOCK, F.sum("count").over(earlier).alias("_offset"))
     place = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order_by))
-    numbered = attach_to_blocks(blocks, offsets, keys)
+    numbered = attach_to_blocks(deal_by_key(blocks, [*keys, BLOCK]), offsets, keys)
     return numbered.withColumn(name, place + F.coalesce("_offset", F.lit(0))).drop("_offset")
 
 

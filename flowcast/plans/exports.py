@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.operators.audits import COUNTED, count_outcomes, trip_outcomes
-from flowcast.operators.frames import sort_series
+from flowcast.operators.frames import deal_by_range, sort_series
 from flowcast.operators.series import BLOCK, number_across_blocks
 from flowcast.sources.csv_files import read_dataset, write_dataset
 from flowcast.sources.outputs import store
@@ -17,9 +17,10 @@ def export_sorted(df: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Write CSV files that, taken in name order, hold the rows in the order of `keys`.
 
     Returns the rows as read back with their `position` in that order. Each file is numbered on its
-    own and shifted by the sizes of the files before it, so no task sees the whole table.
+    own and shifted by the sizes of the files before it, so no task sees the whole table. A larger
+    table gets more files rather than larger ones.
     """
-    write_dataset(sort_series(df, keys), path)
+    write_dataset(sort_series(deal_by_range(df, keys), keys), path)
     by_file = read_dataset(df.sparkSession, path).withColumn(BLOCK, F.col("_metadata.file_name"))
     return number_across_blocks(by_file, [], keys, "position").select("position", *df.columns)
 
