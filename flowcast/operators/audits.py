@@ -34,7 +34,7 @@ def trip_outcomes(trips: DataFrame, stations: DataFrame) -> DataFrame:
     timed = trips.withColumn("_start", hour_of(trips, "start_date"))
     cases = " ".join(f"WHEN {condition} THEN '{loss}'" for loss, condition in _LOSSES.items())
     outcome = F.expr(f"CASE {cases} ELSE '{COUNTED}' END").alias("outcome")
-    return join_stations(timed, stations, "left").select(*trips.columns, outcome)
+    return join_stations(timed, stations, "left", ["zip"]).select(*trips.columns, outcome)
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:

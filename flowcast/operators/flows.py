@@ -4,6 +4,8 @@ A trip counts only if both its stations are known. A trip without a `trip_id` ad
 count, but still makes the count exist. A station without a zip has no counts.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from flowcast.functions.metrics import net_flow
 from flowcast.functions.times import day_key
 from flowcast.operators.calendar import day_of, hour_of
 from flowcast.operators.frames import compute_once, deal_by_key, normalize_columns, project_columns
+from flowcast.operators.lookups import look_up
 
 COUNT_KEYS = ("station", "date", "zip")
 
@@ -28,19 +31,26 @@ STATION_DETAILS = {
 }
 
 
-def join_stations(trips: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the details of each trip's start and end station.
+def join_stations(
+    trips: DataFrame,
+    stations: DataFrame,
+    how: str = "inner",
+    details: Collection[str] = tuple(STATION_DETAILS),
+) -> DataFrame:
+    """Add the id and the other `details` of each trip's start and end station.
 
     The station table grows with the network, so there is no broadcast hint. Spark broadcasts it
-    while its size allows; beyond that it shuffles, and splits the trips of busy stations.
+    while the size of `details` allows. Beyond that the trips are shuffled: more trips get more
+    tasks, and those of busy stations are split.
     """
-    joined = normalize_columns(trips)
-    stations = normalize_columns(stations)
+    trips, stations = normalize_columns(trips), normalize_columns(stations)
+    wanted = [source for source in STATION_DETAILS if source == "id" or source in details]
+    sides = {}
     for side in ("start", "end"):
-        names = {source: f"{side}_{name}" for source, name in STATION_DETAILS.items()}
-        details = project_columns(stations, list(names), names)
-        joined = joined.join(details, F.col(f"{side}_station") == F.col(f"{side}_id"), how)
-    return joined
+        names = {source: f"{side}_{STATION_DETAILS[source]}" for source in wanted}
+        sides[f"{side}_station"] = project_columns(stations, wanted, names)
+    ride = F.hash(*[name for name in COUNTED_COLUMNS if name in trips.columns])
+    return look_up(trips, sides, ride, how)
 
 
 def _count_side(joined: DataFrame, side: str, time_col: str, name: str) -> DataFrame:
@@ -110,7 +120,7 @@ def station_visits(
     both = F.array(
         visit("start", "start_date", counted, absent), visit("end", arrival_time, absent, counted)
     )
-    return join_stations(slim, stations).select(F.inline(both), *keep)
+    return join_stations(slim, stations, details=["zip"]).select(F.inline(both), *keep)
 
 
 def sum_counts(counts: DataFrame, *also: Column) -> DataFrame:

@@ -71,9 +71,10 @@ def stage_shapes(inputs: Inputs, holdout: Period = DEFAULT_HOLDOUT) -> DataFrame
 def _count_trips(inputs: Inputs, stage: str) -> tuple[DataFrame, DataFrame]:
     """From one pass over the trips: their hourly counts, and their shape with stations joined."""
     tallied = materialize(tallied_counts(inputs.trips, inputs.stations))
+    columns = join_stations(inputs.trips.limit(0), inputs.stations).columns
     shape = tallied.agg(
         F.lit(stage).alias("stage"),
         F.coalesce(F.sum("trips"), F.lit(0)).alias("row_count"),
-        F.lit(len(join_stations(inputs.trips, inputs.stations).columns)).alias("column_count"),
+        F.lit(len(columns)).alias("column_count"),
     )
     return tallied.dropna(subset=COUNT_KEYS).drop("trips"), shape

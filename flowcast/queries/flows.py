@@ -41,17 +41,20 @@ def trip_calendar(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips leaving each station in each hour."""
-    return flows.hourly_departures(flows.join_stations(*read_network(spark, data_dir)))
+    joined = flows.join_stations(*read_network(spark, data_dir), details=["zip"])
+    return flows.hourly_departures(joined)
 
 
 def hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips bound for each station, by the hour in which they started."""
-    return flows.hourly_arrivals(flows.join_stations(*read_network(spark, data_dir)))
+    joined = flows.join_stations(*read_network(spark, data_dir), details=["zip"])
+    return flows.hourly_arrivals(joined)
 
 
 def daily_station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips leaving each station on each day."""
-    return flows.daily_departures(flows.join_stations(*read_network(spark, data_dir)))
+    joined = flows.join_stations(*read_network(spark, data_dir), details=[])
+    return flows.daily_departures(joined)
 
 
 def hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
