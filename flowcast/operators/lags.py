@@ -21,9 +21,12 @@ def add_lags(
     order_by: Sequence[str] = ("date",),
     lags: Sequence[int] = LAGS,
 ) -> DataFrame:
-    """Add `last_<k>_<col>`: the value k rows, not hours, earlier. The first k rows get null."""
+    """Add `last_<k>_<col>`: the value k rows, not hours, earlier. The first k rows get null.
+
+    A task sorts the rows of all its series together, so a larger table gets more tasks.
+    """
     in_order = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumns(
+    return deal_by_key(df, partition_by).withColumns(
         {f"last_{lag}_{col}": F.lag(col, lag).over(in_order).cast("double") for lag in lags}
     )
 

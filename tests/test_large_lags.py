@@ -1,7 +1,7 @@
-"""Clock lags as on large tables, where the number of tasks follows the size of the input."""
+"""Lags as on large tables, where the number of tasks follows the size of the input."""
 
 from flowcast.operators import frames
-from flowcast.operators.lags import add_clock_lags
+from flowcast.operators.lags import add_clock_lags, add_lags
 from tests.compare import assert_same_rows
 
 
@@ -20,3 +20,23 @@ def test_more_stations_get_their_clock_lags_from_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(frames, "BYTES_PER_TASK", 160)
     few = spark.sparkContext.defaultParallelism + 1
     assert (tasks(20 * few), tasks(60 * few)) == (few, 3 * few)
+
+
+def every_other_hour(spark, size):
+    """Four flows for each station, two hours apart."""
+    return spark.range(size).selectExpr(
+        "id div 4 AS station",
+        "timestampadd(HOUR, id % 4 * 2, TIMESTAMP_NTZ '2015-06-01 22:00:00') AS date",
+        "id AS flow",
+    )
+
+
+def test_more_stations_get_their_row_lags_from_more_tasks(spark, monkeypatch):
+    def tasks(size):
+        lagged = add_lags(every_other_hour(spark, size), lags=[2]).select("flow", "last_2_flow")
+        assert_same_rows(lagged, [(n, n - 2 if n % 4 >= 2 else None) for n in range(size)])
+        return lagged.rdd.getNumPartitions()
+
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", 160)
+    few = spark.sparkContext.defaultParallelism + 1
+    assert (tasks(20 * few), tasks(60 * few)) == (few, 3 * few)
