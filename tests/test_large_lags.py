@@ -1,7 +1,9 @@
 """Lags as on large tables, where the number of tasks follows the size of the input."""
 
+import re
+
 from flowcast.operators import frames
-from flowcast.operators.lags import add_clock_lags, add_lags
+from flowcast.operators.lags import add_clock_lags, add_lags, lag_ages
 from tests.compare import assert_same_rows
 
 
@@ -40,3 +42,15 @@ def test_more_stations_get_their_row_lags_from_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(frames, "BYTES_PER_TASK", 160)
     few = spark.sparkContext.defaultParallelism + 1
     assert (tasks(20 * few), tasks(60 * few)) == (few, 3 * few)
+
+
+def test_more_stations_get_their_lag_ages_from_more_tasks(spark, monkeypatch):
+    def tasks(size):
+        ages = lag_ages(every_other_hour(spark, size), lags=[2])
+        assert_same_rows(ages, [(2, size // 2, 0.0, 4.0, 4)])
+        plan = ages._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(station#\w+, (\d+)\)", plan)[1])
+
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", 160)
+    few = spark.sparkContext.defaultParallelism + 1
+    assert (tasks(20 * few), tasks(60 * few)) == (few, 3 * few)
